@@ -61,7 +61,7 @@ def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: floa
                  .select(F.explode(F.array(*bloom_positions(F.col("k"), m, k))).alias("pos")))
     per_word = (positions
                 .select((F.col("pos") / 64).cast("long").alias("word"),
-                        F.shiftleft(F.lit(1).cast("long"), (F.col("pos") % 64).cast("int")).alias("bit"))
+                        F.expr("shiftleft(1L, CAST(pos % 64 AS INT))").alias("bit"))
                 .groupBy("word").agg(F.bit_or("bit").alias("bits")))
     by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
     dense = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(words - 1).cast("long")),

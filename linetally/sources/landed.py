@@ -49,7 +49,9 @@ def landed_stream(spark: SparkSession, source_dir: str, table: str,
     reader = spark.readStream.schema(LANDED_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landed_path(source_dir, table))
+    # The table may be one Parquet file or a folder of them.  A one-choice
+    # glob names exactly that path and lets the file source accept a file.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{table}.parquet}}")
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
