@@ -4,6 +4,11 @@ A line is a row when it is exactly one well-formed XML element named ``row``
 (surrounding white space aside).  Attribute values come back entity-decoded
 and trimmed; an attribute that is absent is NULL and one that is present but
 empty is the empty string, so callers can tell the two apart.
+
+Parsing uses Spark's own ``from_xml``.  Each line is parsed exactly once: the
+parse sits behind a generator, which the optimizer does not inline into
+later filters and projections, so reading eight attributes and testing the
+result does not parse the line nine times.
 """
 
 from __future__ import annotations
@@ -20,42 +25,38 @@ _ONE_ROW_ELEMENT = r"\A\s*<row(\s[^<]*)?(/>|>[^<]*</row\s*>)\s*\z"
 _XML_DECLARATION = r"\A\s*<\?xml[^<]*\?>\s*\z"
 _BLANK = r"\A\s*\z"
 
-_CORRUPT = "_malformed"
+_MALFORMED = "_malformed"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_xml_row(line: str | Column, attributes: Sequence[str]) -> Column:
-    """A struct of the named attributes (as strings), or NULL if the line is not a row.
+def parse_xml_rows(lines: DataFrame, attributes: Sequence[str], line_col: str = "line",
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """``keep…, is_row, attributes…`` for every line.
 
-    The struct also carries ``is_row``.  Fields are named after the
-    attributes; the parser is Spark's own ``from_xml``.
+    ``is_row`` tells whether the line is a row; the attribute columns are
+    NULL for lines that are not.
     """
-    text = _col(line)
-    schema = ", ".join([f"`_{a}` string" for a in attributes] + [f"`{_CORRUPT}` string"])
-    parsed = F.from_xml(text, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    schema = ", ".join([f"`_{a}` string" for a in attributes] + [f"`{_MALFORMED}` string"])
+    options = {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"}
+    shaped = lines.select(*keep, F.col(line_col).alias("_line"),
+                          F.col(line_col).rlike(_ONE_ROW_ELEMENT).alias("_shaped"))
+    parse = F.when(F.col("_shaped"), F.from_xml(F.col("_line"), schema, options))
+    parsed = shaped.select(*keep, "_shaped", F.explode(F.array(parse)).alias("_x"))
     # from_xml gives NULL for a row with none of the requested attributes,
     # and fills the malformed column for text that is not well-formed XML.
-    well_formed = F.coalesce(parsed[_CORRUPT].isNull(), F.lit(True))
-    is_row = text.rlike(_ONE_ROW_ELEMENT) & well_formed
-    return F.when(is_row, F.struct(F.lit(True).alias("is_row"),
-                                   *[parsed[f"_{a}"].alias(a) for a in attributes]))
+    is_row = F.col("_shaped") & F.coalesce(F.col("_x")[_MALFORMED].isNull(), F.lit(True))
+    return parsed.select(*keep, is_row.alias("is_row"),
+                         *[F.when(is_row, F.col("_x")[f"_{a}"]).alias(a) for a in attributes])
 
 
 def scan_xml_rows(lines: DataFrame, attributes: Sequence[str], line_col: str = "line",
                   keep: Sequence[str] = ()) -> DataFrame:
-    """Rows of an XML dump as a table of the requested attributes.
-
-    Lines that are not rows (declaration, wrapper tags, blank, cut or stray
-    lines) are left out; see :func:`is_structure` and :func:`scan_rejected`
-    for those.
-    """
-    row = parse_xml_row(line_col, attributes)
-    return (lines.select(*keep, row.alias("_row"))
-            .where(F.col("_row").isNotNull())
-            .select(*keep, *[F.col("_row")[a].alias(a) for a in attributes]))
+    """Rows of an XML dump as a table of the requested attributes; other lines are left out."""
+    return (parse_xml_rows(lines, attributes, line_col, keep)
+            .where(F.col("is_row")).select(*keep, *attributes))
 
 
 def is_structure(line: str | Column) -> Column:

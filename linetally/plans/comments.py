@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import key_value_line
 from linetally.functions.times import format_summary, format_timestamp, parse_timestamp
-from linetally.functions.xmlrows import is_structure, parse_xml_row
+from linetally.functions.xmlrows import is_structure, parse_xml_rows, scan_xml_rows
 from linetally.operators.aggregates import min_max_count, top_k
-from linetally.sources.landed import COMMENT_DUMPS, read_landed
+from linetally.sources.landed import COMMENT_DUMPS, read_landed, spread
 from linetally.sources.sinks import write_lines
 
 # Attributes of a comment row, in the order the typed table lists them.
@@ -30,14 +30,12 @@ TOP_K = 100
 def comment_lines(spark: SparkSession, source_dir: str, with_landed: bool = False) -> DataFrame:
     """``file, offset, line[, landed_at]`` of every dump line."""
     cols = ["file", "offset", "line"] + (["landed_at"] if with_landed else [])
-    return read_landed(spark, source_dir, COMMENT_DUMPS, cols)
+    return spread(read_landed(spark, source_dir, COMMENT_DUMPS, cols))
 
 
 def rows_from_lines(lines: DataFrame, attributes: list[str], keep: tuple[str, ...] = ("file", "offset")) -> DataFrame:
     """``keep…, attributes…`` for every comment row; absent attributes are NULL, empty ones ''."""
-    row = parse_xml_row("line", attributes)
-    return (lines.select(*keep, row.alias("_row")).where(F.col("_row").isNotNull())
-            .select(*keep, *[F.col("_row")[a].alias(a) for a in attributes]))
+    return scan_xml_rows(lines, attributes, "line", keep)
 
 
 def _nonempty(col: str):
@@ -61,9 +59,8 @@ def typed_comments(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``file, offset, line`` of lines that are neither dump structure nor a comment row."""
-    row = parse_xml_row("line", ["Id"])
-    return (lines.where(~is_structure("line") & row.isNull())
-            .select("file", "offset", "line"))
+    flagged = parse_xml_rows(lines.where(~is_structure("line")), [], "line", ("file", "offset", "line"))
+    return flagged.where(~F.col("is_row")).select("file", "offset", "line")
 
 
 def comment_dump_to_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,6 +43,21 @@ def read_landed(spark: SparkSession, source_dir: str, table: str,
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster when a scan yields fewer tasks than cores.
+
+    A landed table stored as a few large row groups scans in a few tasks,
+    which leaves CPU-heavy per-line parsing on a handful of cores.  Inputs
+    that already split into at least as many tasks as the cluster has cores,
+    as any large table does, are returned unchanged, so no shuffle is added
+    at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landed_stream(spark: SparkSession, source_dir: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream: every new Parquet file is new lines."""
