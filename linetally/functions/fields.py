@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from linetally.sources.landed import _literal_regex
 
-# A value passes the capital rule when its first character is an ASCII capital.
-CAPITALIZED = r"\A[A-Z]"
 # A base-10 integer, optionally signed, with white space allowed around it.
 INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
 # Blank means empty or only white space.
@@ -44,7 +42,8 @@ def is_capitalized(value: str | Column) -> Column:
     Empty, lower-case, space-led and non-ASCII-initial values fail, and so
     does NULL (the result is then false, not NULL).
     """
-    return F.coalesce(_col(value).rlike(CAPITALIZED), F.lit(False))
+    initial = F.substring(_col(value), 1, 1)
+    return F.coalesce(initial.between(F.lit("A"), F.lit("Z")), F.lit(False))
 
 
 def parse_int(value: str | Column) -> Column:

@@ -60,8 +60,8 @@ def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: floa
     positions = (keys.select(key_col.alias("k")).where(F.col("k").isNotNull())
                  .select(F.explode(F.array(*bloom_positions(F.col("k"), m, k))).alias("pos")))
     per_word = (positions
-                .select((F.col("pos") / 64).cast("long").alias("word"),
-                        F.expr("shiftleft(1L, CAST(pos % 64 AS INT))").alias("bit"))
+                .select(F.shiftright("pos", 6).alias("word"),
+                        F.expr("shiftleft(1L, CAST(pos & 63 AS INT))").alias("bit"))
                 .groupBy("word").agg(F.bit_or("bit").alias("bits")))
     by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
     dense = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(words - 1).cast("long")),
@@ -100,7 +100,7 @@ def might_contain(key: str | Column, bloom: DataFrame) -> Column:
     m, k = _filter_shape(bloom)
     bits = bloom.select("bits").scalar()
     key_col = (F.col(key) if isinstance(key, str) else key).cast("string")
-    tests = [F.getbit(F.get(bits, (p / 64).cast("int")), (p % 64).cast("int")) == 1
+    tests = [F.getbit(F.get(bits, F.shiftright(p, 6).cast("int")), p.bitwiseAND(F.lit(63)).cast("int")) == 1
              for p in bloom_positions(key_col, m, k)]
     out = tests[0]
     for t in tests[1:]:

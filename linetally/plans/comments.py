@@ -147,6 +147,12 @@ def user_activity_top_k(spark: SparkSession, source_dir: str, k: int = TOP_K) ->
     return top_k(summary, k, [F.col("n").desc(), F.col("user_id").asc()])
 
 
+def post_activity_top_k(spark: SparkSession, source_dir: str, k: int = TOP_K) -> DataFrame:
+    """``rank, post_id, n, min_ts, max_ts``: the k most commented posts, ties by post_id bytes."""
+    summary = post_activity_summary(spark, source_dir).select("post_id", "n", "min_ts", "max_ts")
+    return top_k(summary, k, [F.col("n").desc(), F.col("post_id").asc()])
+
+
 def user_activity_report_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """``line``: ``user<TAB>min<TAB>max<TAB>n`` per user, times in UTC, NULL times empty."""
     summary = user_activity_summary(spark, source_dir)
@@ -215,6 +221,12 @@ FROM ({USER_ACTIVITY_SUMMARY_SQL})
 ORDER BY n DESC, user_id LIMIT {TOP_K}
 """
 
+POST_ACTIVITY_TOP_K_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, post_id) AS INTEGER) AS rank, post_id, n, min_ts, max_ts
+FROM ({POST_ACTIVITY_SUMMARY_SQL})
+ORDER BY n DESC, post_id LIMIT {TOP_K}
+"""
+
 USER_ACTIVITY_REPORT_LINES_SQL = f"""
 SELECT user_id || chr(9) || coalesce(strftime(min_ts, '%Y-%m-%dT%H:%M:%S.%g'), '') || chr(9)
        || coalesce(strftime(max_ts, '%Y-%m-%dT%H:%M:%S.%g'), '') || chr(9) || CAST(n AS VARCHAR) AS line
