@@ -71,6 +71,19 @@ def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: floa
                     F.lit(HASH_FAMILY).alias("hash"), dense.alias("bits")))
 
 
+def materialize(bloom: DataFrame) -> DataFrame:
+    """Compute a filter once and keep it in the session's checkpoint folder.
+
+    A freshly built filter is read several times (its shape, the coverage
+    check, the probe); the checkpoint makes those reads share one build and
+    cuts its lineage.
+    """
+    from linetally.session import checkpoint_root
+
+    checkpoint_root(bloom.sparkSession)
+    return bloom.checkpoint(eager=True)
+
+
 def save_bloom(bloom: DataFrame, path: str) -> None:
     """Save a filter as a one-row Parquet table; fails if ``path`` exists."""
     bloom.coalesce(1).write.mode("errorifexists").parquet(path)
@@ -133,10 +146,15 @@ def bloom_join_count(facts: DataFrame, dim: DataFrame, key: str, bloom: DataFram
     from linetally.operators.joins import repartition_join_count
 
     if bloom is None:
-        bloom = bloom_build(dim, key, expected_items, fpp)
-    check_covers(dim, key, bloom)
+        bloom = materialize(bloom_build(dim, key, expected_items, fpp))
+    # A dimension key the filter rejects means a stale filter; fail in the
+    # same job rather than return zero counts for it.
+    stale = F.raise_error(F.concat(F.lit("the Bloom filter does not cover the dimension; missing key "),
+                                   F.col(key).cast("string")))
+    checked = dim.where(F.col(key).isNotNull()).withColumn(
+        key, F.when(might_contain(key, bloom), F.col(key)).otherwise(stale))
     pruned = bloom_filter_rows(facts.select(key), key, bloom)
-    return repartition_join_count(pruned, dim, key)
+    return repartition_join_count(pruned, checked, key)
 
 
 def join_pruning_report(facts: DataFrame, dim: DataFrame, key: str, bloom: DataFrame) -> DataFrame:

@@ -76,3 +76,25 @@ def repartition_join_count(facts: DataFrame, dim: DataFrame, key: str,
 def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Plain equi-join: duplicates on either side multiply, NULL keys match nothing."""
     return left.join(right, left[left_key] == right[right_key], "inner")
+
+
+def hinted_join_count(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                      replicate: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``left_key, n``: inner-join pairs per left key, with the side the caller names replicated.
+
+    The named side is broadcast only if its row count is within the limit;
+    otherwise the hint is dropped.  The rows are the same either way.  The
+    right side is counted per key before the join, so the pairs are never
+    materialized.
+    """
+    if replicate not in ("left", "right"):
+        raise ValueError(f"replicate must be 'left' or 'right', got {replicate!r}")
+    counts = (right.where(F.col(right_key).isNotNull())
+              .groupBy(F.col(right_key).alias("_right_key")).agg(F.count(F.lit(1)).alias("_pairs")))
+    left_side = left.select(left_key).where(F.col(left_key).isNotNull())
+    if replicate == "left":
+        left_side, _ = bounded_broadcast(left_side, max_broadcast_rows)
+    else:
+        counts, _ = bounded_broadcast(counts, max_broadcast_rows)
+    joined = left_side.join(counts, F.col(left_key) == F.col("_right_key"), "inner")
+    return joined.groupBy(left_key).agg(F.sum("_pairs").cast("long").alias("n"))

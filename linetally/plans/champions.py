@@ -20,6 +20,7 @@ from linetally.functions.text import CHAMPION_LABEL, format_label
 from linetally.operators import bloom as bloom_ops
 from linetally.operators.joins import broadcast_semi_join_count, repartition_join_count
 from linetally.operators.ordering import number_lines
+from linetally.operators.rows import project_keyed_int
 from linetally.operators.sets import tagged_union
 from linetally.plans.squads import facts_from_lines, squad_facts, squad_lines
 from linetally.sources.landed import CHAMPION_FILES, read_landed
@@ -41,14 +42,7 @@ def dimension_from_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` a line that is not a dimension line raises instead of
     being dropped (checked when the result is computed).
     """
-    parts = fields("line")
-    typed = lines.select("file", "offset", "line", F.get(parts, 0).alias("country"),
-                         parse_int(F.get(parts, 1)).alias("wins"))
-    if strict:
-        typed = typed.withColumn("wins", F.when(
-            F.col("wins").isNotNull(), F.col("wins")).otherwise(
-            F.raise_error(F.concat(F.lit("not a dimension line: "), F.col("line"))).cast("int")))
-    return typed.where(F.col("wins").isNotNull()).select("file", "offset", "country", "wins")
+    return project_keyed_int(lines, "country", "wins", strict=strict, keep=("file", "offset"))
 
 
 def champion_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +110,7 @@ def save_champion_bloom(spark: SparkSession, source_dir: str, path: str) -> None
 def _filter(spark: SparkSession, source_dir: str, bloom_path: str | None) -> DataFrame:
     if bloom_path:
         return bloom_ops.load_bloom(spark, bloom_path)
-    return champion_bloom_build(spark, source_dir)
+    return bloom_ops.materialize(champion_bloom_build(spark, source_dir))
 
 
 def champion_players_bloom_join(spark: SparkSession, source_dir: str,

@@ -32,9 +32,17 @@ def squad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, source_dir, SQUAD_FILES, ["file", "offset", "line"])
 
 
-def facts_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep…, nationality`` for every fact line (see the module doc)."""
+def facts_from_lines(lines: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+    """``keep…, nationality`` for every fact line (see the module doc).
+
+    Lines too short to hold a nationality are dropped; with ``strict`` they
+    fail the job instead.  Blank lines are never facts and never fail.
+    """
     nationality = F.get(fields("line"), NATIONALITY_FIELD)
+    if strict:
+        short = (field_count("line") <= NATIONALITY_FIELD) & ~is_blank("line")
+        nationality = F.when(~short, nationality).otherwise(
+            F.raise_error(F.concat(F.lit("short squad line: "), F.col("line"))).cast("string"))
     return (lines.select(*keep, nationality.alias("nationality"))
             .where(is_capitalized("nationality")))
 

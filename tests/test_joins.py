@@ -47,8 +47,10 @@ def test_bloom_join_equals_outer_join(spark):
 def test_stale_filter_raises(spark):
     facts, dim = _inputs(spark)
     stale = bloom.bloom_build(dim.where("country <> 'Aa'"), "country")
-    with pytest.raises(ValueError, match="does not cover"):
+    with pytest.raises(Exception, match="does not cover"):
         bloom.bloom_join_count(facts, dim, "country", stale).collect()
+    with pytest.raises(ValueError, match="does not cover"):
+        bloom.check_covers(dim, "country", stale)
 
 
 def test_sql_style_inner_join_multiplies(spark):
@@ -61,5 +63,5 @@ def test_sql_style_inner_join_multiplies(spark):
 
 def test_strict_dimension_raises(spark):
     lines = spark.createDataFrame([("c", 0, "Aa,1"), ("c", 1, "Ff,x")], "file string, offset bigint, line string")
-    with pytest.raises(Exception, match="not a dimension line"):
+    with pytest.raises(Exception, match="not a key,number line"):
         dimension_from_lines(lines, strict=True).collect()
