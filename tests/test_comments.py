@@ -31,7 +31,7 @@ def ts(s):
     return dt.datetime.fromisoformat(s)
 
 
-def test_user_activity_fixture(spark):
+def test_user_activity_of_a_small_dump(spark):
     got = {r.user_id: (r.min_ts, r.max_ts, r.n) for r in user_activity_from_lines(_lines(spark)).collect()}
     assert got == {
         "10": (ts("2021-06-30T23:59:59.999"), ts("2021-06-30T23:59:59.999"), 2),
