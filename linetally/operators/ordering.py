@@ -39,11 +39,29 @@ def file_for_initial(key: str | Column, files: int = 2) -> Column:
 
 def number_lines(df: DataFrame, order: Sequence[str | Column], within: Sequence[str] = (),
                  name: str = "line_no") -> DataFrame:
-    """Add a 1-based line number by ``order`` within each ``within`` group.
+    """Add a 1-based line number by ``order`` within each ``within`` group (or over all rows).
 
-    Each group is numbered in one task, so use it where a group is one output
-    file or a bounded report, not an unbounded key.
+    No group is gathered into one task.  Rows are range-partitioned and
+    sorted by ``(within, order)``; each partition numbers its rows in sorted
+    order, and a small table of per-partition group sizes gives every
+    partition the number of rows of its groups that precede it.  Rows that
+    tie on ``order`` get distinct numbers in no promised order.
     """
-    w = Window.partitionBy(*within).orderBy(*[_col(c) for c in order]) if within \
-        else Window.orderBy(*[_col(c) for c in order])
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    keys = [F.col(c) for c in within] + [_col(c) for c in order]
+    # An explicit partition count keeps adaptive execution from coalescing
+    # the two reads of this shuffle differently, so partition ids agree.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # Within a task, monotonically_increasing_id counts rows in the order
+    # they flow, offset by the partition number in the upper bits.
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_row"))
+    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
+    tagged = tagged.withColumn("_local", local).drop("_row")
+    sizes = tagged.groupBy("_part", *within).agg(F.min("_local").alias("_start"),
+                                                 F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    numbered = tagged.join(offsets.select("_part", *within, "_start", "_before"), ["_part", *within])
+    line_no = (F.col("_before") + F.col("_local") - F.col("_start") + 1).cast("int")
+    return numbered.select(*df.columns, line_no.alias(name))

@@ -66,3 +66,17 @@ def test_sort_and_limit(spark):
     assert [r.k for r in sort_by_key(df, "k").collect()] == ["10", "2", "a", "b"]
     assert [r.k for r in limit_rows(df, 2, ["k"]).collect()] == ["10", "2"]
     assert limit_rows(df, 3).count() == 3
+
+
+def test_number_lines_matches_sorted_positions(spark):
+    from pyspark.sql import functions as F
+
+    from linetally.operators.ordering import number_lines
+
+    df = spark.range(2000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).cast("int").alias("f"))
+    got = {(r.f, r.k): r.line_no for r in number_lines(df.repartition(7), ["k"], within=["f"]).collect()}
+    for f in range(3):
+        keys = sorted(k for (g, k) in got if g == f)
+        assert [got[(f, k)] for k in keys] == list(range(1, len(keys) + 1))
+    overall = {r.k: r.line_no for r in number_lines(df, ["k"]).collect()}
+    assert [overall[k] for k in sorted(overall)] == list(range(1, 2001))
