@@ -1,8 +1,9 @@
 """Catalog tables of delimited text: managed and external.
 
-Rows are stored as comma-delimited text with no quoting and with white space
-kept, so a stored field is exactly the text it was loaded from.  Loading
-appends, as a repeated load of the same file would.
+Rows are stored as comma-delimited text with white space kept.  A value that
+holds a comma, a quote or a carriage return is written in double quotes
+(quotes doubled), which the reader undoes, so a field reads back exactly as
+it was loaded.  Loading appends, as a repeated load of the same file would.
 """
 
 from __future__ import annotations
@@ -11,20 +12,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Storage options of the delimited-text tables: plain commas, no quotes, no trimming.
+# Storage options of the delimited-text tables: commas, standard quoting, no trimming.
 TEXT_TABLE_OPTIONS = {
     "sep": ",",
-    "quote": "\u0000",
-    "escape": "\u0000",
+    "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    "lineSep": "\n",
 }
 
 
 def _options_sql() -> str:
     def lit(v: str) -> str:
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
     return ", ".join(f"{lit(k)} {lit(v)}" for k, v in TEXT_TABLE_OPTIONS.items())
 
 

@@ -34,5 +34,11 @@ def test_external_table_needs_location_and_outlives_drop(spark, tmp_path):
     spark.sql(f"DROP TABLE `{db}`.`ext`")
     assert any(p.startswith("part-") for p in os.listdir(loc))
     spark.sql(f"CREATE TABLE `{db}`.`ext2` (x STRING, y STRING) USING csv "
-              f"OPTIONS ('sep' ',', 'quote' '\\u0000') LOCATION '{loc}'")
+              f"OPTIONS ('sep' ',', 'escape' '\"') LOCATION '{loc}'")
     assert sorted(tuple(r) for r in spark.table(f"`{db}`.`ext2`").collect()) == [("a", "b"), ("c", "d")]
+
+
+def test_carriage_return_stays_inside_a_value(spark):
+    rows = _rows(spark, ["a\rb,c", "d,e\r"], ["x", "y"])
+    got = sorted(tuple(r) for r in load_managed_table(spark, rows, fresh_name("t"), "cr", ["x", "y"]).collect())
+    assert got == [("a\rb", "c"), ("d", "e\r")]
