@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The one accepted text form of a time: date, 'T', time, exactly three fraction digits.
 TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -28,12 +29,22 @@ def parse_timestamp(value: str | Column) -> Column:
 
 
 def format_timestamp(ts: str | Column) -> Column:
-    """Render a time as ``yyyy-MM-ddTHH:mm:ss.SSS``; NULL stays NULL.
+    """Render a time in UTC as ``yyyy-MM-ddTHH:mm:ss.SSS``; NULL stays NULL.
 
-    Rendering follows the session time zone, which :func:`linetally.session.build_session`
-    pins to UTC.
+    The text is built from the instant's microseconds since the epoch, so
+    neither the session time zone nor its daylight-saving rules can shift it.
     """
-    return F.date_format(_col(ts), TIMESTAMP_PATTERN)
+    micros = F.unix_micros(_col(ts))
+    day = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    millis = F.floor(of_day / F.lit(1000)).cast("long")
+    date_text = F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd")
+    time_text = F.format_string("%02d:%02d:%02d.%03d",
+                                F.floor(millis / 3_600_000).cast("int"),
+                                F.pmod(F.floor(millis / 60_000), F.lit(60)).cast("int"),
+                                F.pmod(F.floor(millis / 1000), F.lit(60)).cast("int"),
+                                F.pmod(millis, F.lit(1000)).cast("int"))
+    return F.when(micros.isNotNull(), F.concat(date_text, F.lit("T"), time_text))
 
 
 def format_summary(min_ts: str | Column, max_ts: str | Column, n: str | Column) -> Column:
