@@ -141,6 +141,28 @@ def comment_reexport_report(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def comment_late_rows_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``file, landed_at, month, rows, dated_rows, late_rows, earliest``: how late each dump's comments are.
+
+    ``month`` is the ``YYYY-MM`` folder of the dump file's path (NULL if the
+    path has none); a row is late when its time lies before the first day of
+    that month.  ``rows`` counts comment rows, ``dated_rows`` those with a
+    valid time, and ``earliest`` is the file's earliest valid time.
+    """
+    lines = comment_lines(spark, source_dir, with_landed=True)
+    rows = rows_from_lines(lines, ["CreationDate"], keep=("file", "landed_at"))
+    month = F.regexp_extract("file", r"(?:\A|/)([0-9]{4}-[0-9]{2})/", 1)
+    month_start = F.try_to_timestamp(F.concat(F.nullif(month, F.lit("")), F.lit("-01T00:00:00Z")),
+                                     F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    timed = rows.select("file", "landed_at", F.nullif(month, F.lit("")).alias("month"),
+                        month_start.alias("month_start"), parse_timestamp("CreationDate").alias("t"))
+    return timed.groupBy("file").agg(
+        F.min("landed_at").alias("landed_at"), F.first("month").alias("month"),
+        F.count(F.lit(1)).alias("rows"), F.count("t").alias("dated_rows"),
+        F.count_if(F.col("t") < F.col("month_start")).cast("long").alias("late_rows"),
+        F.min("t").alias("earliest"))
+
+
 def user_activity_top_k(spark: SparkSession, source_dir: str, k: int = TOP_K) -> DataFrame:
     """``rank, user_id, n, min_ts, max_ts``: the k users with the most rows, ties by user_id bytes."""
     summary = user_activity_summary(spark, source_dir).select("user_id", "n", "min_ts", "max_ts")
@@ -227,6 +249,15 @@ FROM ({POST_ACTIVITY_SUMMARY_SQL})
 ORDER BY n DESC, post_id LIMIT {TOP_K}
 """
 
+COMMENT_LATE_ROWS_BY_FILE_SQL = f"""
+SELECT file, min(landed_at) AS landed_at, min(m) AS month, count(*) AS rows, count(t) AS dated_rows,
+       count(*) FILTER (WHERE t < CAST(m || '-01' AS TIMESTAMP)) AS late_rows, min(t) AS earliest
+FROM (SELECT file, landed_at, nullif(regexp_extract(file, '(?:^|/)([0-9]{{4}}-[0-9]{{2}})/', 1), '') AS m,
+             {_TS_SQL.format(d='d')} AS t
+      FROM (SELECT file, landed_at, {_attr_sql('CreationDate')} AS d FROM ({_ROW_LINES_SQL})))
+GROUP BY file
+"""
+
 USER_ACTIVITY_REPORT_LINES_SQL = f"""
 SELECT user_id || chr(9) || coalesce(strftime(min_ts, '%Y-%m-%dT%H:%M:%S.%g'), '') || chr(9)
        || coalesce(strftime(max_ts, '%Y-%m-%dT%H:%M:%S.%g'), '') || chr(9) || CAST(n AS VARCHAR) AS line

@@ -37,6 +37,14 @@ def write_tag_token_count(spark: SparkSession, source_dir: str, path: str) -> No
     write_key_values(tag_token_count(spark, source_dir), path, "token", ["n"])
 
 
+def tag_token_count_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``month, token, n``: token occurrences per landing month (UTC) of the tag files."""
+    lines = read_landed(spark, source_dir, TAG_FILES, ["line", "landed_at"])
+    tokens = explode_tokens(lines.withColumn("month", F.date_format(
+        F.date_trunc("month", "landed_at"), "yyyy-MM")), "line", keep=["month"])
+    return tokens.groupBy("month", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
 def tag_token_top_k(spark: SparkSession, source_dir: str, k: int = TOP_K) -> DataFrame:
     """``rank, token, n``: the k most frequent tokens, ties broken by token bytes."""
     return top_k(tag_token_count(spark, source_dir), k, [F.col("n").desc(), F.col("token").asc()])
@@ -68,3 +76,9 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, toke
 FROM ({TAG_TOKEN_COUNT_SQL})
 ORDER BY n DESC, token LIMIT {TOP_K}
 """
+
+TAG_TOKEN_COUNT_PER_MONTH_SQL = f"""
+SELECT strftime(date_trunc('month', t.landed_at), '%Y-%m') AS month, k.token, count(*) AS n
+FROM ({_TOKENS_SQL}) k JOIN tag_files t ON k.file = t.file AND k."offset" = t."offset"
+GROUP BY 1, 2
+"""
