@@ -24,7 +24,7 @@ from linetally.operators.rows import project_keyed_int
 from linetally.operators.sets import tagged_union
 from linetally.plans.squads import facts_from_lines, squad_facts, squad_lines
 from linetally.sources.landed import CHAMPION_FILES, read_landed
-from linetally.sources.sinks import write_lines
+from linetally.sources.sinks import write_key_values, write_lines
 
 # Sizing of the title-holder filter: expected keys and false-positive rate.
 BLOOM_EXPECTED_ITEMS = 1000
@@ -76,6 +76,11 @@ def champion_players_map_side(spark: SparkSession, source_dir: str) -> DataFrame
     return broadcast_semi_join_count(facts, dim, "country")
 
 
+def write_champion_players_map_side(spark: SparkSession, source_dir: str, path: str) -> None:
+    """Write ``country<TAB>n`` lines of the semi join ordered by country bytes; fails if ``path`` exists."""
+    write_key_values(champion_players_map_side(spark, source_dir), path, "country", ["n"])
+
+
 def champion_players_reduce_side(spark: SparkSession, source_dir: str) -> DataFrame:
     """``country, wins, n``: every title-holder country, its largest wins and its fact count, zero included."""
     facts, dim = _facts_and_dimension(spark, source_dir)
@@ -125,6 +130,12 @@ def champion_players_bloom_join(spark: SparkSession, source_dir: str,
     return bloom_ops.bloom_join_count(facts, dim, "country", bloom)
 
 
+def write_champion_players_bloom_join(spark: SparkSession, source_dir: str, path: str,
+                                      bloom_path: str | None = None) -> None:
+    """Write ``country<TAB>n`` lines of the Bloom-pruned join ordered by country bytes."""
+    write_key_values(champion_players_bloom_join(spark, source_dir, bloom_path), path, "country", ["n"])
+
+
 def join_pruning_report(spark: SparkSession, source_dir: str, bloom_path: str | None = None) -> DataFrame:
     """One row of fact and key counts: all, passing the filter, truly matching, false positives."""
     facts, dim = _facts_and_dimension(spark, source_dir)
