@@ -9,21 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linetally.sources.landed import _literal_regex
-
 # A base-10 integer, optionally signed, with white space allowed around it.
 INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
 # Blank means empty or only white space.
 BLANK = r"\A\s*\z"
 
 
+def literal_regex(sep: str) -> str:
+    """Escape a separator so that ``split`` treats it as literal text."""
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def fields(line: str | Column, sep: str = ",") -> Column:
     """All fields of a line; an empty line has one empty field."""
-    return F.split(_col(line), _literal_regex(sep), -1)
+    return F.split(_col(line), literal_regex(sep), -1)
 
 
 def field_count(line: str | Column, sep: str = ",") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.sources.landed import _literal_regex
+from linetally.functions.fields import literal_regex
 
 # Characters from U+0000 to U+0020 at either end of a token.
 _EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
@@ -24,7 +24,7 @@ def _col(c: str | Column) -> Column:
 
 def line_tokens(line: str | Column, sep: str = ",") -> Column:
     """The raw tokens of a line as an array (empty for a line of only separators)."""
-    s = _literal_regex(sep)
+    s = literal_regex(sep)
     text = _col(line)
     only_separators = text.rlike(rf"\A({s})+\z")
     stripped = F.regexp_replace(text, rf"({s})+\z", "")

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.text import key_value_line
-from linetally.functions.times import format_summary, format_timestamp, parse_timestamp
+from linetally.functions.times import format_summary, parse_timestamp
 from linetally.functions.xmlrows import is_structure, parse_xml_rows, scan_xml_rows
 from linetally.operators.aggregates import min_max_count, top_k
 from linetally.sources.landed import COMMENT_DUMPS, read_landed, spread

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linetally.functions.fields import fields
+
 # Landed tables and the columns each one carries.
 COMMENT_DUMPS = "comment_dumps"
 SQUAD_FILES = "squad_files"
@@ -102,11 +104,6 @@ def lines_to_columns(lines: DataFrame, columns: Sequence[str], line_col: str = "
     fields past the last column are dropped.  This is how delimited lines
     already landed as rows become table rows without writing them out first.
     """
-    parts = F.split(F.col(line_col), _literal_regex(sep), -1)
+    parts = fields(line_col, sep)
     return lines.select(*[F.nullif(F.get(parts, i), F.lit("")).alias(c)
                           for i, c in enumerate(columns)])
-
-
-def _literal_regex(sep: str) -> str:
-    """Escape a separator so that ``split`` treats it as literal text."""
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
