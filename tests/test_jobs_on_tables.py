@@ -80,6 +80,13 @@ def test_pruning_report_counts(spark, sf001):
     assert (r.matched_rows, r.matched_keys) == matched[0]
     assert r.false_rows == r.passed_rows - r.matched_rows
     assert r.false_keys == r.passed_keys - r.matched_keys
+    # With about 20 filter keys a non-member passes with probability far below
+    # 1e-9, so the passing facts are exactly those whose key is a filter key.
+    _, passed = duck_rows(sf001, """
+        SELECT count(*), count(DISTINCT f[12]) FROM (SELECT string_split(line, ',') f FROM squad_files)
+        WHERE len(f) >= 12 AND regexp_matches(f[12], '^[A-Z]')
+          AND f[12] IN (SELECT string_split(line, ',')[1] FROM champion_files)""")
+    assert (r.passed_rows, r.passed_keys) == passed[0]
 
 
 def test_bloom_probe_keeps_every_member(spark, sf001):
