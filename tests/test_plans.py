@@ -1,6 +1,6 @@
 """The physical plans take the intended strategies and stay inside the JVM."""
 
-from linetally.plans import champions, comments, tags
+from linetally.plans import catalog_sql, champions, comments, tags
 
 
 def _plan(df) -> str:
@@ -23,12 +23,35 @@ def test_outer_join_is_sort_merge_after_partial_counts(spark, sf001):
     assert "partial_count" in plan
 
 
+def _indent(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-*()0123456789"))
+
+
 def test_bloom_prunes_before_the_shuffle(spark, sf001):
-    df = champions.champion_players_bloom_join(spark, sf001)
-    plan = _plan(df)
-    scan_side = plan.split("Exchange hashpartitioning")[-1]
-    assert "getbit" in plan
-    assert "getbit" in scan_side or plan.index("getbit") > plan.index("Exchange")
+    lines = _final_plan(champions.champion_players_bloom_join(spark, sf001)).splitlines()
+    probe = next(i for i, line in enumerate(lines)
+                 if "Filter" in line and "getbit" in line and "-1)[11]" in line)
+    above = [i for i in range(probe) if "Exchange" in lines[i] and _indent(lines[i]) < _indent(lines[probe])]
+    assert above, "the filter probe should feed an exchange"
+    assert "hashpartitioning" in lines[above[-1]]
+    between = lines[above[-1] + 1:probe]
+    assert any("partial_count" in line for line in between)
+
+
+def test_sql_hint_replicates_the_named_table(spark, sf001):
+    plan = _final_plan(catalog_sql.champion_players_sql_hinted(spark, sf001, replicate="champions"))
+    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
+    plan = _final_plan(catalog_sql.champion_players_sql_hinted(spark, sf001, replicate="squad"))
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+
+
+def test_dataframe_hint_replicates_the_named_side(spark):
+    from linetally.operators.joins import hinted_join_count
+
+    dim = spark.createDataFrame([("Aa",), ("Bb",)], "country string")
+    facts = spark.range(1000).selectExpr("IF(id % 2 = 0, 'Aa', 'Zz') AS nationality")
+    plan = _final_plan(hinted_join_count(dim, facts, "country", "nationality", "left"))
+    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
 
 
 def test_no_python_in_any_plan(spark, sf001):
