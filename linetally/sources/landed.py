@@ -54,10 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     as any large table does, are returned unchanged, so no shuffle is added
     at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own split.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def landed_stream(spark: SparkSession, source_dir: str, table: str,
