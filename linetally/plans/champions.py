@@ -211,3 +211,33 @@ SELECT 'dimension' AS source, country AS key, wins AS value FROM ({_DIMENSION_SQ
 UNION ALL
 SELECT 'fact' AS source, nationality AS key, CAST(NULL AS INTEGER) AS value FROM ({_FACTS_SQL})
 """
+
+# The title-holder filter holds a few dozen keys in 9585 bits, so another key
+# passes it with odds far below one in a billion: the filter keys state the
+# probe and the report exactly.
+_FILTER_KEYS_SQL = """
+SELECT DISTINCT string_split(line, ',')[1] AS k FROM champion_files
+"""
+
+NATIONALITY_BLOOM_PROBE_SQL = f"""
+SELECT file, "offset", nationality
+FROM ({_FACTS_SQL})
+WHERE nationality IN ({_FILTER_KEYS_SQL})
+"""
+
+JOIN_PRUNING_REPORT_SQL = f"""
+WITH per_key AS (SELECT nationality AS k, count(*) AS n FROM ({_FACTS_SQL}) GROUP BY nationality),
+flagged AS (
+  SELECT n, k IN ({_FILTER_KEYS_SQL}) AS passed,
+         k IN (SELECT country FROM ({_DIMENSION_SQL})) AS matched
+  FROM per_key)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS fact_rows,
+       CAST(count(*) AS BIGINT) AS fact_keys,
+       CAST(coalesce(sum(CASE WHEN passed THEN n END), 0) AS BIGINT) AS passed_rows,
+       CAST(count(*) FILTER (WHERE passed) AS BIGINT) AS passed_keys,
+       CAST(coalesce(sum(CASE WHEN matched THEN n END), 0) AS BIGINT) AS matched_rows,
+       CAST(count(*) FILTER (WHERE matched) AS BIGINT) AS matched_keys,
+       CAST(coalesce(sum(CASE WHEN passed AND NOT matched THEN n END), 0) AS BIGINT) AS false_rows,
+       CAST(count(*) FILTER (WHERE passed AND NOT matched) AS BIGINT) AS false_keys
+FROM flagged
+"""

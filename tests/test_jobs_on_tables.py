@@ -30,6 +30,8 @@ CHECKS = [
     (champions.champion_players_reduce_side, champions.CHAMPION_PLAYERS_REDUCE_SIDE_SQL),
     (champions.champion_players_report_lines, champions.CHAMPION_PLAYERS_REPORT_LINES_SQL),
     (champions.champion_players_bloom_join, champions.CHAMPION_PLAYERS_BLOOM_JOIN_SQL),
+    (champions.join_pruning_report, champions.JOIN_PRUNING_REPORT_SQL),
+    (champions.nationality_bloom_probe, champions.NATIONALITY_BLOOM_PROBE_SQL),
     (champions.champion_tagged_union, champions.CHAMPION_TAGGED_UNION_SQL),
     (catalog_sql.champion_table_load, catalog_sql.CHAMPION_TABLE_LOAD_SQL),
     (catalog_sql.squad_table_load, catalog_sql.SQUAD_TABLE_LOAD_SQL),
