@@ -46,22 +46,31 @@ def number_lines(df: DataFrame, order: Sequence[str | Column], within: Sequence[
     order, and a small table of per-partition group sizes gives every
     partition the number of rows of its groups that precede it.  Rows that
     tie on ``order`` get distinct numbers in no promised order.
+
+    The sorted, locally numbered rows are checkpointed to the session's
+    checkpoint folder before the sizes are taken, so the sizes and the rows
+    come from one evaluation: a second evaluation could sample other range
+    bounds and place rows in other partitions, and would repeat all the
+    work upstream.
     """
+    from linetally.session import checkpoint_root
+
     keys = [F.col(c) for c in within] + [_col(c) for c in order]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the two reads of this shuffle differently, so partition ids agree.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     # Within a task, monotonically_increasing_id counts rows in the order
     # they flow, offset by the partition number in the upper bits.
-    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().alias("_row"))
-    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
-    tagged = tagged.withColumn("_local", local).drop("_row")
+    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    checkpoint_root(df.sparkSession)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"), local.alias("_local")).checkpoint(eager=True)
     sizes = tagged.groupBy("_part", *within).agg(F.min("_local").alias("_start"),
                                                  F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    numbered = tagged.join(offsets.select("_part", *within, "_start", "_before"), ["_part", *within])
+    offsets = offsets.select("_part", *within, "_start", "_before")
+    if not within:
+        # One row per partition: a bound fixed by the partition count.
+        offsets = F.broadcast(offsets)
+    numbered = tagged.join(offsets, ["_part", *within])
     line_no = (F.col("_before") + F.col("_local") - F.col("_start") + 1).cast("int")
     return numbered.select(*df.columns, line_no.alias(name))

@@ -80,3 +80,20 @@ def test_number_lines_matches_sorted_positions(spark):
         assert [got[(f, k)] for k in keys] == list(range(1, len(keys) + 1))
     overall = {r.k: r.line_no for r in number_lines(df, ["k"]).collect()}
     assert [overall[k] for k in sorted(overall)] == list(range(1, 2001))
+
+
+def test_number_lines_with_a_hot_key_and_ties(spark):
+    from pyspark.sql import functions as F
+
+    from linetally.operators.ordering import number_lines
+
+    # A third of the rows share one key; the rest tie in small groups.  The
+    # round-robin shuffle upstream gives no fixed row order within tasks.
+    df = (spark.range(3000)
+          .select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
+                  .otherwise((F.col("id") % 50).cast("string")).alias("k"), "id")
+          .repartition(9))
+    rows = number_lines(df, ["k"]).collect()
+    assert sorted(r.line_no for r in rows) == list(range(1, 3001))
+    by_line = [r.k for r in sorted(rows, key=lambda r: r.line_no)]
+    assert by_line == sorted(by_line)
