@@ -104,13 +104,14 @@ def _filter_shape(bloom: DataFrame) -> tuple[int, int]:
     return int(head["num_bits"]), int(head["num_hashes"])
 
 
-def might_contain(key: str | Column, bloom: DataFrame) -> Column:
+def might_contain(key: str | Column, bloom: DataFrame, shape: tuple[int, int] | None = None) -> Column:
     """True when the key passes the filter: all k of its bits are set.
 
     Members always pass; a non-member passes with the filter's false
     positive rate.  NULL keys give NULL, which a ``where`` drops.
+    ``shape`` is the filter's ``(m, k)`` when the caller has read it already.
     """
-    m, k = _filter_shape(bloom)
+    m, k = shape or _filter_shape(bloom)
     bits = bloom.select("bits").scalar()
     key_col = (F.col(key) if isinstance(key, str) else key).cast("string")
     tests = [F.getbit(F.get(bits, F.shiftright(p, 6).cast("int")), p.bitwiseAND(F.lit(63)).cast("int")) == 1
@@ -121,9 +122,10 @@ def might_contain(key: str | Column, bloom: DataFrame) -> Column:
     return out
 
 
-def bloom_filter_rows(df: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
+def bloom_filter_rows(df: DataFrame, key: str, bloom: DataFrame,
+                      shape: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose key passes the filter: an approximate semi join with no false negatives."""
-    return df.where(might_contain(key, bloom))
+    return df.where(might_contain(key, bloom, shape))
 
 
 def check_covers(dim: DataFrame, key: str, bloom: DataFrame) -> None:
@@ -147,13 +149,14 @@ def bloom_join_count(facts: DataFrame, dim: DataFrame, key: str, bloom: DataFram
 
     if bloom is None:
         bloom = materialize(bloom_build(dim, key, expected_items, fpp))
+    shape = _filter_shape(bloom)
     # A dimension key the filter rejects means a stale filter; fail in the
     # same job rather than return zero counts for it.
     stale = F.raise_error(F.concat(F.lit("the Bloom filter does not cover the dimension; missing key "),
                                    F.col(key).cast("string")))
     checked = dim.where(F.col(key).isNotNull()).withColumn(
-        key, F.when(might_contain(key, bloom), F.col(key)).otherwise(stale))
-    pruned = bloom_filter_rows(facts.select(key), key, bloom)
+        key, F.when(might_contain(key, bloom, shape), F.col(key)).otherwise(stale))
+    pruned = bloom_filter_rows(facts.select(key), key, bloom, shape)
     return repartition_join_count(pruned, checked, key)
 
 

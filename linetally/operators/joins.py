@@ -9,20 +9,52 @@ heavily skewed key from piling its rows into one join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count replicated to every task; at a few dozen bytes a row this
-# stays well inside the broadcast size Spark accepts.
+# Largest side replicated to every task: at most this many rows and this many
+# bytes in Spark's row format.  Each executor holds one hash table built from
+# it, so the byte bound, not the row count, is what keeps it in memory.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``(df marked for broadcast, True)`` if it has at most ``max_rows`` rows, else ``(df, False)``.
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes of each row in Spark's row format: null bits, 8 bytes a field, and variable-length values.
 
-    The check reads at most ``max_rows + 1`` rows.
+    Strings and binaries count their bytes rounded up to a whole word;
+    nested values count their JSON text, a close upper bound.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    fields = df.schema.fields
+    fixed = 8 * ((len(fields) + 63) // 64) + 8 * len(fields)
+    total = F.lit(fixed).cast("long")
+    for f in fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            size = F.octet_length(c)
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = F.octet_length(F.to_json(c))
+        else:
+            continue
+        total = total + F.coalesce(F.ceil(size / F.lit(8)) * 8, F.lit(0)).cast("long")
+    return total
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows taking at most ``max_bytes``.
+
+    One pass that reads at most ``max_rows + 1`` rows.
+    """
+    head = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")).first()
+    return head["rows"] <= max_rows and (head["bytes"] or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """``(df marked for broadcast, True)`` if it fits the row and byte bounds, else ``(df, False)``."""
+    if fits_broadcast(df, max_rows, max_bytes):
         return F.broadcast(df), True
     return df, False
 

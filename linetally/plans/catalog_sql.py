@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.fields import is_blank
-from linetally.operators.joins import MAX_BROADCAST_ROWS
+from linetally.operators.joins import fits_broadcast
 from linetally.plans.champions import champion_lines
 from linetally.plans.squads import SQUAD_COLUMNS, squad_lines
 from linetally.session import fresh_name
@@ -95,8 +95,8 @@ def champion_players_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 def champion_players_sql_hinted(spark: SparkSession, source_dir: str, replicate: str = "champions") -> DataFrame:
     """The same join with a ``BROADCAST`` hint on the table the caller names (``champions`` or ``squad``).
 
-    The named side is replicated only if its row count is within the
-    broadcast limit; otherwise the hint is left out and the rows are the same.
+    The named side is replicated only if its rows and bytes are within the
+    broadcast limits; otherwise the hint is left out and the rows are the same.
     """
     if replicate not in ("champions", "squad"):
         raise ValueError(f"replicate must be 'champions' or 'squad', got {replicate!r}")
@@ -104,8 +104,7 @@ def champion_players_sql_hinted(spark: SparkSession, source_dir: str, replicate:
     alias = "c" if replicate == "champions" else "p"
     side = (spark.table(champions) if replicate == "champions"
             else spark.table(squad).select("nationality").distinct())
-    within = side.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    hint = f"/*+ BROADCAST({alias}) */ " if within else ""
+    hint = f"/*+ BROADCAST({alias}) */ " if fits_broadcast(side) else ""
     return spark.sql(CHAMPION_PLAYERS_SQL_TEMPLATE.format(hint=hint, champions=champions, squad=squad))
 
 

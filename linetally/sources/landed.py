@@ -38,8 +38,12 @@ def landed_path(source_dir: str, table: str) -> str:
 
 def read_landed(spark: SparkSession, source_dir: str, table: str,
                 columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a landed line table, keeping only ``columns`` so the scan prunes the rest."""
-    df = spark.read.parquet(landed_path(source_dir, table))
+    """Read a landed line table, keeping only ``columns`` so the scan prunes the rest.
+
+    The table's schema is declared rather than inferred, so planning reads
+    no file footers however many files the table holds.
+    """
+    df = spark.read.schema(LANDED_SCHEMAS[table]).parquet(landed_path(source_dir, table))
     if columns is not None:
         df = df.select(*columns)
     return df

@@ -65,3 +65,20 @@ def test_strict_dimension_raises(spark):
     lines = spark.createDataFrame([("c", 0, "Aa,1"), ("c", 1, "Ff,x")], "file string, offset bigint, line string")
     with pytest.raises(Exception, match="not a key,number line"):
         dimension_from_lines(lines, strict=True).collect()
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    from pyspark.sql import functions as F
+
+    from linetally.operators.joins import bounded_broadcast, fits_broadcast, row_bytes
+
+    df = spark.createDataFrame([("a" * 9, 1), ("", 2), (None, 3)], "k string, v int")
+    # Two fields: one word of null bits and a word each, plus 9 bytes rounded to 16.
+    sizes = [r[0] for r in df.select(row_bytes(df)).collect()]
+    assert sizes == [24 + 16, 24, 24]
+    assert fits_broadcast(df, max_rows=3, max_bytes=88)
+    assert not fits_broadcast(df, max_rows=3, max_bytes=87)
+    assert not fits_broadcast(df, max_rows=2, max_bytes=10 ** 9)
+    assert fits_broadcast(df.where(F.lit(False)))
+    _, replicated = bounded_broadcast(df, max_rows=10, max_bytes=10)
+    assert not replicated
