@@ -137,17 +137,28 @@ def check_covers(dim: DataFrame, key: str, bloom: DataFrame) -> None:
                          + ", ".join(repr(r[0]) for r in rows))
 
 
+def fits_one_row(expected_items: int, fpp: float) -> bool:
+    """True if a filter for ``expected_items`` keys at rate ``fpp`` fits the one-row limit."""
+    return -expected_items * math.log(fpp) / (math.log(2) ** 2) <= MAX_BITS
+
+
 def bloom_join_count(facts: DataFrame, dim: DataFrame, key: str, bloom: DataFrame | None = None,
-                     expected_items: int = 1000, fpp: float = 0.01) -> DataFrame:
+                     expected_items: int | None = None, fpp: float = 0.01) -> DataFrame:
     """``key, n``: facts per dimension key, zero included, with facts pruned by the filter first.
 
-    Without a filter one is built from the dimension.  The counts equal the
-    unpruned join whatever false positives pass, because the join itself
-    still matches keys exactly.
+    Without a filter one is built from the dimension, sized for
+    ``expected_items`` keys or, when that is not given, for the dimension's
+    distinct key count.  A dimension too large for a one-row filter is
+    joined without pruning.  The counts equal the unpruned join whatever
+    false positives pass, because the join itself still matches keys exactly.
     """
-    from linetally.operators.joins import repartition_join_count
+    from linetally.operators.joins import dimension_keys, repartition_join_count
 
     if bloom is None:
+        if expected_items is None:
+            expected_items = max(1, dimension_keys(dim, key).count())
+        if not fits_one_row(expected_items, fpp):
+            return repartition_join_count(facts.select(key), dim, key)
         bloom = materialize(bloom_build(dim, key, expected_items, fpp))
     shape = _filter_shape(bloom)
     # A dimension key the filter rejects means a stale filter; fail in the
