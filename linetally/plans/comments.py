@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.times import format_summary, parse_timestamp
+from linetally.functions.times import format_summary, format_timestamp, parse_timestamp
 from linetally.functions.xmlrows import is_structure, parse_xml_rows, scan_xml_rows
 from linetally.operators.aggregates import min_max_count, top_k
 from linetally.sources.landed import COMMENT_DUMPS, read_landed, spread
@@ -162,6 +162,50 @@ def comment_late_rows_by_file(spark: SparkSession, source_dir: str) -> DataFrame
         F.min("t").alias("earliest"))
 
 
+def post_commenter_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``post_id, comments, commenters``: comment rows per post and how many distinct users wrote them.
+
+    Every comment row with a non-empty ``PostId`` counts in ``comments``;
+    ``commenters`` counts distinct non-empty ``UserId`` values.  Rows are
+    first counted per (post, user), so a post holding a large share of the
+    comments still aggregates map-side in both steps.
+    """
+    return post_commenters_from_lines(comment_lines(spark, source_dir))
+
+
+def post_commenters_from_lines(lines: DataFrame) -> DataFrame:
+    """``post_id, comments, commenters`` of a set of dump lines (see :func:`post_commenter_count`)."""
+    rows = rows_from_lines(lines, ["PostId", "UserId"], keep=())
+    per_user = (rows.where(F.col("PostId") != "")
+                .groupBy(F.col("PostId").alias("post_id"), _nonempty("UserId").alias("user_id"))
+                .agg(F.count(F.lit(1)).alias("c")))
+    return per_user.groupBy("post_id").agg(F.sum("c").cast("long").alias("comments"),
+                                           F.count("user_id").cast("long").alias("commenters"))
+
+
+def comment_activity_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``month, comments, users, posts`` per UTC month (``yyyy-MM``) of the comment time.
+
+    Only comment rows with a valid ``CreationDate`` count.  ``users`` and
+    ``posts`` are distinct non-empty ``UserId`` and ``PostId`` values.  Each
+    distinct count is taken over (month, value) pairs first, so a month
+    holding most of the rows is still aggregated map-side.
+    """
+    return activity_per_month_from_lines(comment_lines(spark, source_dir))
+
+
+def activity_per_month_from_lines(lines: DataFrame) -> DataFrame:
+    """``month, comments, users, posts`` of a set of dump lines (see :func:`comment_activity_per_month`)."""
+    rows = rows_from_lines(lines, ["PostId", "UserId", "CreationDate"], keep=())
+    dated = (rows.select(_nonempty("PostId").alias("post_id"), _nonempty("UserId").alias("user_id"),
+                         parse_timestamp("CreationDate").alias("t"))
+             .where(F.col("t").isNotNull())
+             .select(F.substring(format_timestamp("t"), 1, 7).alias("month"), "post_id", "user_id"))
+    return dated.groupBy("month").agg(F.count(F.lit(1)).alias("comments"),
+                                      F.count_distinct("user_id").alias("users"),
+                                      F.count_distinct("post_id").alias("posts"))
+
+
 def user_activity_top_k(spark: SparkSession, source_dir: str, k: int = TOP_K) -> DataFrame:
     """``rank, user_id, n, min_ts, max_ts``: the k users with the most rows, ties by user_id bytes."""
     summary = user_activity_summary(spark, source_dir).select("user_id", "n", "min_ts", "max_ts")
@@ -270,3 +314,20 @@ WHERE NOT regexp_full_match(line, '\\s*')
   AND trim(line) NOT IN ('<comments>', '</comments>')
   AND NOT regexp_full_match(line, '\\s*<row(\\s[^<]*)?(/>|>[^<]*</row\\s*>)\\s*')
 """
+
+POST_COMMENTER_COUNT_SQL = f"""
+SELECT p AS post_id, count(*) AS comments, count(DISTINCT nullif(u, '')) AS commenters
+FROM (SELECT {_attr_sql('PostId')} AS p, {_attr_sql('UserId')} AS u FROM ({_ROW_LINES_SQL}))
+WHERE p <> ''
+GROUP BY p
+"""
+
+COMMENT_ACTIVITY_PER_MONTH_SQL = f"""
+SELECT strftime(t, '%Y-%m') AS month, count(*) AS comments,
+       count(DISTINCT nullif(u, '')) AS users, count(DISTINCT nullif(p, '')) AS posts
+FROM (SELECT {_TS_SQL.format(d='d')} AS t, u, p
+      FROM (SELECT {_attr_sql('CreationDate')} AS d, {_attr_sql('UserId')} AS u, {_attr_sql('PostId')} AS p
+            FROM ({_ROW_LINES_SQL})))
+WHERE t IS NOT NULL
+GROUP BY month
+"""

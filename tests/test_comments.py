@@ -1,6 +1,12 @@
 import datetime as dt
 
-from linetally.plans.comments import rejected_lines, typed_comments, user_activity_from_lines
+from linetally.plans.comments import (
+    activity_per_month_from_lines,
+    post_commenters_from_lines,
+    rejected_lines,
+    typed_comments,
+    user_activity_from_lines,
+)
 
 # A made-up comment dump for this test: prolog, wrapper, rows with missing
 # attributes, an entity, a bad date, a cut-off row and stray text.
@@ -61,3 +67,27 @@ def test_rows_and_rejects_never_share_a_line(spark):
     rejected = {r.offset for r in rejected_lines(lines).collect()}
     assert not typed & rejected
     assert len(typed) + len(rejected) + 4 == len(DUMP)
+
+
+def test_commenters_per_post_of_a_small_dump(spark):
+    got = {r.post_id: (r.comments, r.commenters) for r in post_commenters_from_lines(_lines(spark)).collect()}
+    # Post 9's only row has user " 07 " (trimmed to "07"); the cut row of post 1 is no row.
+    assert got == {"9": (1, 1)}
+    extra = spark.createDataFrame(
+        [("e.xml", i, line) for i, line in enumerate([
+            '<row Id="1" PostId="5" UserId="2" />',
+            '<row Id="1" PostId="5" UserId="2" />',
+            '<row Id="2" PostId="5" UserId="" />',
+            '<row Id="3" PostId="5" />',
+            '<row Id="4" PostId="5" UserId="3" />',
+            '<row Id="5" PostId="" UserId="3" />'])],
+        "file string, offset bigint, line string")
+    got = {r.post_id: (r.comments, r.commenters) for r in post_commenters_from_lines(extra).collect()}
+    assert got == {"5": (5, 2)}
+
+
+def test_activity_per_month_of_a_small_dump(spark):
+    got = {r.month: (r.comments, r.users, r.posts) for r in activity_per_month_from_lines(_lines(spark)).collect()}
+    # Rows with a valid time only; the empty UserId of row 8 is no user.
+    assert got == {"2020-01": (1, 1, 0), "2020-02": (1, 0, 0), "2020-03": (1, 1, 0),
+                   "2020-05": (1, 0, 0), "2021-06": (1, 1, 0)}

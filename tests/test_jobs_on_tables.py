@@ -16,6 +16,8 @@ CHECKS = [
     (comments.user_activity_dedup, comments.USER_ACTIVITY_DEDUP_SQL),
     (comments.user_activity_top_k, comments.USER_ACTIVITY_TOP_K_SQL),
     (comments.post_activity_top_k, comments.POST_ACTIVITY_TOP_K_SQL),
+    (comments.post_commenter_count, comments.POST_COMMENTER_COUNT_SQL),
+    (comments.comment_activity_per_month, comments.COMMENT_ACTIVITY_PER_MONTH_SQL),
     (comments.user_activity_report_lines, comments.USER_ACTIVITY_REPORT_LINES_SQL),
     (comments.comment_rows_rejected, comments.COMMENT_ROWS_REJECTED_SQL),
     (comments.comment_reexport_report, comments.COMMENT_REEXPORT_REPORT_SQL),
