@@ -5,10 +5,17 @@ family used) and ``bits``, ``ceil(m / 64)`` 64-bit words in which bit ``j``
 of word ``w`` is position ``64 w + j``.
 
 Positions use double hashing (Kirsch and Mitzenmacher, "Less Hashing, Same
-Performance", 2006): with ``a = pmod(xxhash64(key), m)`` and
-``b = 1 + pmod(hash(key), max(m - 1, 1))`` the ``i``-th position is
-``pmod(a + i b, m)``.  Two hashes per key give all k positions, which keeps
-the probe cheap on every fact row.
+Performance", 2006): two hashes per key give all k positions, which keeps
+the probe cheap on every fact row.  Two families are offered:
+
+- ``xxhash64`` (the default): with ``a = pmod(xxhash64(key), m)`` and
+  ``b = 1 + pmod(hash(key), max(m - 1, 1))`` the ``i``-th position is
+  ``pmod(a + i b, m)``.
+- ``md5``: ``h1`` and ``h2`` are the first and second eight hex digits of
+  the key's MD5 digest read as unsigned integers, and the ``i``-th position
+  is ``(h1 + i h2) mod m``.  Any system with MD5 can recompute these bits.
+
+The filter row names its family, and a probe uses the family it was built with.
 
 Building explodes each key into its k positions and ORs them into words per
 word index, so the work is spread over the keys' partitions; only the
@@ -24,7 +31,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HASH_FAMILY = "xxhash64+murmur3 double hashing"
+# Names stored with a filter for each hash family.
+HASH_FAMILIES = {
+    "xxhash64": "xxhash64+murmur3 double hashing",
+    "md5": "md5 double hashing",
+}
+HASH_FAMILY = HASH_FAMILIES["xxhash64"]
 # Largest filter kept in one row: 2^26 bits, that is 1 Mi words or 8 MiB.
 MAX_BITS = 1 << 26
 
@@ -44,21 +56,37 @@ def bloom_size(expected_items: int, fpp: float) -> tuple[int, int]:
     return m, k
 
 
-def bloom_positions(key: Column, num_bits: int, num_hashes: int) -> list[Column]:
-    """The ``k`` bit positions of a string key (NULL for a NULL key)."""
+def _family(hash: str) -> str:
+    """The stored name of a hash family given by its short or stored name."""
+    if hash in HASH_FAMILIES:
+        return HASH_FAMILIES[hash]
+    if hash in HASH_FAMILIES.values():
+        return hash
+    raise ValueError(f"unknown hash family {hash!r}; expected one of {sorted(HASH_FAMILIES)}")
+
+
+def bloom_positions(key: Column, num_bits: int, num_hashes: int, hash: str = "xxhash64") -> list[Column]:
+    """The ``k`` bit positions of a string key (NULL for a NULL key) in the given hash family."""
     m = F.lit(num_bits).cast("long")
-    a = F.pmod(F.xxhash64(key), m)
-    b = F.pmod(F.hash(key).cast("long"), F.lit(max(num_bits - 1, 1)).cast("long")) + F.lit(1)
+    if _family(hash) == HASH_FAMILIES["md5"]:
+        digest = F.md5(key)
+        a = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+        b = F.conv(F.substring(digest, 9, 8), 16, 10).cast("long")
+    else:
+        a = F.pmod(F.xxhash64(key), m)
+        b = F.pmod(F.hash(key).cast("long"), F.lit(max(num_bits - 1, 1)).cast("long")) + F.lit(1)
     return [F.pmod(a + F.lit(i).cast("long") * b, m) for i in range(num_hashes)]
 
 
-def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: float = 0.01) -> DataFrame:
+def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: float = 0.01,
+                hash: str = "xxhash64") -> DataFrame:
     """Build a filter of the string form of ``keys[key]``; NULL keys are left out."""
+    family = _family(hash)
     m, k = bloom_size(expected_items, fpp)
     words = (m + 63) // 64
     key_col = F.col(key).cast("string")
     positions = (keys.select(key_col.alias("k")).where(F.col("k").isNotNull())
-                 .select(F.explode(F.array(*bloom_positions(F.col("k"), m, k))).alias("pos")))
+                 .select(F.explode(F.array(*bloom_positions(F.col("k"), m, k, family))).alias("pos")))
     per_word = (positions
                 .select(F.shiftright("pos", 6).alias("word"),
                         F.expr("shiftleft(1L, CAST(pos & 63 AS INT))").alias("bit"))
@@ -68,7 +96,7 @@ def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: floa
                         lambda w: F.coalesce(F.element_at(F.col("by_word"), w), F.lit(0).cast("long")))
     return (per_word.agg(by_word.alias("by_word"))
             .select(F.lit(m).cast("long").alias("num_bits"), F.lit(k).cast("int").alias("num_hashes"),
-                    F.lit(HASH_FAMILY).alias("hash"), dense.alias("bits")))
+                    F.lit(family).alias("hash"), dense.alias("bits")))
 
 
 def materialize(bloom: DataFrame) -> DataFrame:
@@ -94,28 +122,29 @@ def load_bloom(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILTER_SCHEMA).parquet(path)
 
 
-def _filter_shape(bloom: DataFrame) -> tuple[int, int]:
-    """``(m, k)`` of a filter, after checking it was built with this hash family."""
+def _filter_shape(bloom: DataFrame) -> tuple[int, int, str]:
+    """``(m, k, hash family)`` of a filter, after checking the family is known."""
     head = bloom.select("num_bits", "num_hashes", "hash").first()
     if head is None:
         raise ValueError("the Bloom filter table is empty")
-    if head["hash"] != HASH_FAMILY:
-        raise ValueError(f"filter built with hash {head['hash']!r}, expected {HASH_FAMILY!r}")
-    return int(head["num_bits"]), int(head["num_hashes"])
+    if head["hash"] not in HASH_FAMILIES.values():
+        raise ValueError(f"filter built with unknown hash {head['hash']!r}")
+    return int(head["num_bits"]), int(head["num_hashes"]), head["hash"]
 
 
-def might_contain(key: str | Column, bloom: DataFrame, shape: tuple[int, int] | None = None) -> Column:
+def might_contain(key: str | Column, bloom: DataFrame, shape: tuple[int, int, str] | None = None) -> Column:
     """True when the key passes the filter: all k of its bits are set.
 
     Members always pass; a non-member passes with the filter's false
     positive rate.  NULL keys give NULL, which a ``where`` drops.
-    ``shape`` is the filter's ``(m, k)`` when the caller has read it already.
+    ``shape`` is the filter's ``(m, k, hash family)`` when the caller has
+    read it already.
     """
-    m, k = shape or _filter_shape(bloom)
+    m, k, family = shape or _filter_shape(bloom)
     bits = bloom.select("bits").scalar()
     key_col = (F.col(key) if isinstance(key, str) else key).cast("string")
     tests = [F.getbit(F.get(bits, F.shiftright(p, 6).cast("int")), p.bitwiseAND(F.lit(63)).cast("int")) == 1
-             for p in bloom_positions(key_col, m, k)]
+             for p in bloom_positions(key_col, m, k, family)]
     out = tests[0]
     for t in tests[1:]:
         out = out & t
@@ -123,7 +152,7 @@ def might_contain(key: str | Column, bloom: DataFrame, shape: tuple[int, int] |
 
 
 def bloom_filter_rows(df: DataFrame, key: str, bloom: DataFrame,
-                      shape: tuple[int, int] | None = None) -> DataFrame:
+                      shape: tuple[int, int, str] | None = None) -> DataFrame:
     """Rows whose key passes the filter: an approximate semi join with no false negatives."""
     return df.where(might_contain(key, bloom, shape))
 

@@ -101,10 +101,11 @@ def write_champion_players_report(spark: SparkSession, source_dir: str, path: st
 
 
 def champion_bloom_build(spark: SparkSession, source_dir: str,
-                         expected_items: int = BLOOM_EXPECTED_ITEMS, fpp: float = BLOOM_FPP) -> DataFrame:
+                         expected_items: int = BLOOM_EXPECTED_ITEMS, fpp: float = BLOOM_FPP,
+                         hash: str = "xxhash64") -> DataFrame:
     """The title-holder filter: keys are field 0 of every champion line."""
     keys = champion_lines(spark, source_dir).select(F.get(fields("line"), 0).alias("country"))
-    return bloom_ops.bloom_build(keys, "country", expected_items, fpp)
+    return bloom_ops.bloom_build(keys, "country", expected_items, fpp, hash)
 
 
 def save_champion_bloom(spark: SparkSession, source_dir: str, path: str) -> None:

@@ -70,3 +70,31 @@ def test_foreign_hash_family_is_refused(spark):
     keys = spark.createDataFrame([("a",)], "key string")
     with pytest.raises(ValueError, match="hash"):
         bloom.bloom_filter_rows(keys, "key", other)
+
+
+def _md5_positions(key: str, m: int, k: int) -> set[int]:
+    import hashlib
+
+    digest = hashlib.md5(key.encode("utf-8")).hexdigest()
+    h1, h2 = int(digest[:8], 16), int(digest[8:16], 16)
+    return {(h1 + i * h2) % m for i in range(k)}
+
+
+def test_md5_filter_sets_exactly_the_brute_force_bits(spark):
+    keys = ["Spain", "Brazil", "", " Italy", "Côte d'Ivoire", "Brazil", "x" * 300]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "country string")
+    f = bloom.bloom_build(df, "country", expected_items=50, fpp=0.001, hash="md5").first()
+    assert f.hash == bloom.HASH_FAMILIES["md5"]
+    m, k = f.num_bits, f.num_hashes
+    want = set().union(*[_md5_positions(key, m, k) for key in set(keys)])
+    got = {64 * w + j for w, word in enumerate(f.bits) for j in range(64) if (word >> j) & 1}
+    assert got == want
+    probe = spark.createDataFrame([(k,) for k in keys + ["Narnia"]], "country string")
+    kept = {r.country for r in bloom.bloom_filter_rows(probe, "country", spark.createDataFrame([f])).collect()}
+    assert set(keys) <= kept
+
+
+def test_unknown_hash_family_is_refused(spark):
+    df = spark.createDataFrame([("a",)], "country string")
+    with pytest.raises(ValueError, match="unknown hash family"):
+        bloom.bloom_build(df, "country", hash="crc32")
