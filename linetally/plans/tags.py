@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.tokens import explode_tokens
+from linetally.functions.times import format_timestamp
+from linetally.functions.tokens import explode_tokens, line_tokens, normalize_token
 from linetally.operators.aggregates import top_k, word_count
 from linetally.sources.landed import TAG_FILES, read_landed
 from linetally.sources.sinks import write_key_values
@@ -40,11 +41,36 @@ def write_tag_token_count(spark: SparkSession, source_dir: str, path: str) -> No
 def tag_token_count_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """``month, token, n``: token occurrences per landing month (UTC) of the tag files."""
     lines = read_landed(spark, source_dir, TAG_FILES, ["line", "landed_at"])
-    tokens = explode_tokens(lines.withColumn("month", F.date_format(
-        F.date_trunc("month", "landed_at"), "yyyy-MM")), "line", keep=["month"])
+    # The UTC rendering of the time, so the session time zone cannot move a file across months.
+    month = F.substring(format_timestamp("landed_at"), 1, 7)
+    tokens = explode_tokens(lines.withColumn("month", month), "line", keep=["month"])
     return tokens.groupBy("month", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def tag_token_line_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``token, n, lines, files``: occurrences of each token and how many lines and files hold it.
+
+    A line is one ``(file, offset)``; a token repeated within a line counts
+    once in ``lines``.  Each line's tokens are sorted so that equal tokens sit
+    together, and the first of each run is marked; this finds a line's
+    distinct tokens without a shuffle per line.  Counts are then taken per
+    (token, file), which aggregates map-side because a file holds many lines,
+    and per token, so a token found on most lines still moves only partial
+    counts.
+    """
+    lines = tag_lines(spark, source_dir)
+    tokens = F.transform(line_tokens("line"), normalize_token)
+    sorted_tokens = lines.select("file", F.array_sort(tokens).alias("s"))
+    marks = F.transform("s", lambda x, i: F.struct(
+        x.alias("token"), ((i == 0) | (x != F.get(F.col("s"), i - 1))).alias("first")))
+    marked = sorted_tokens.select("file", F.explode(marks).alias("t"))
+    per_file = marked.groupBy(F.col("t.token").alias("token"), "file").agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(F.col("t.first")).alias("l"))
+    return per_file.groupBy("token").agg(F.sum("c").cast("long").alias("n"),
+                                         F.sum("l").cast("long").alias("lines"),
+                                         F.count(F.lit(1)).cast("long").alias("files"))
+
+
 def tag_token_top_k(spark: SparkSession, source_dir: str, k: int = TOP_K) -> DataFrame:
     """``rank, token, n``: the k most frequent tokens, ties broken by token bytes."""
     return top_k(tag_token_count(spark, source_dir), k, [F.col("n").desc(), F.col("token").asc()])
@@ -82,3 +108,8 @@ SELECT strftime(date_trunc('month', t.landed_at), '%Y-%m') AS month, k.token, co
 FROM ({_TOKENS_SQL}) k JOIN tag_files t ON k.file = t.file AND k."offset" = t."offset"
 GROUP BY 1, 2
 """
+
+TAG_TOKEN_LINE_COUNT_SQL = f"""
+SELECT token, count(*) AS n, count(DISTINCT (file, "offset")) AS lines, count(DISTINCT file) AS files
+FROM ({_TOKENS_SQL}) GROUP BY token
+"""

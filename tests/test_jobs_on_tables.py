@@ -10,6 +10,7 @@ CHECKS = [
     (tags.tag_token_count, tags.TAG_TOKEN_COUNT_SQL),
     (tags.tag_token_top_k, tags.TAG_TOKEN_TOP_K_SQL),
     (tags.tag_token_count_per_month, tags.TAG_TOKEN_COUNT_PER_MONTH_SQL),
+    (tags.tag_token_line_count, tags.TAG_TOKEN_LINE_COUNT_SQL),
     (comments.comment_late_rows_by_file, comments.COMMENT_LATE_ROWS_BY_FILE_SQL),
     (comments.user_activity_summary, comments.USER_ACTIVITY_SUMMARY_SQL),
     (comments.post_activity_summary, comments.POST_ACTIVITY_SUMMARY_SQL),
