@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from linetally.functions.times import format_timestamp
 from linetally.functions.tokens import explode_tokens, line_tokens, normalize_token
 from linetally.operators.aggregates import top_k, word_count
-from linetally.sources.landed import TAG_FILES, read_landed
+from linetally.sources.landed import TAG_FILES, read_landed, spread
 from linetally.sources.sinks import write_key_values
 
 TOP_K = 100
 
 
 def tag_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``file, offset, line`` of every landed tag line."""
-    return read_landed(spark, source_dir, TAG_FILES, ["file", "offset", "line"])
+    """``file, offset, line`` of every landed tag line, spread over the cluster if under-split."""
+    return spread(read_landed(spark, source_dir, TAG_FILES, ["file", "offset", "line"]))
 
 
 def tag_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def write_tag_token_count(spark: SparkSession, source_dir: str, path: str) -> No
 
 def tag_token_count_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """``month, token, n``: token occurrences per landing month (UTC) of the tag files."""
-    lines = read_landed(spark, source_dir, TAG_FILES, ["line", "landed_at"])
+    lines = spread(read_landed(spark, source_dir, TAG_FILES, ["line", "landed_at"]))
     # The UTC rendering of the time, so the session time zone cannot move a file across months.
     month = F.substring(format_timestamp("landed_at"), 1, 7)
     tokens = explode_tokens(lines.withColumn("month", month), "line", keep=["month"])
