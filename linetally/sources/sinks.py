@@ -31,7 +31,8 @@ def write_by_initial(df: DataFrame, path: str, key: str, values: Sequence[str],
 
     A to K go to part ``1 % files``, L to Z to ``2 % files``, anything else
     to part 0; lines are ordered by key bytes inside each file.  The part
-    number is the file number: ``part-0000N`` holds file N.
+    number is the file number: ``part-0000N`` holds file N.  Spark writes no
+    part for a file number without keys, so a missing part is an empty file.
     """
     file_no = file_for_initial(key, files)
     (df.repartitionById(files, file_no)
