@@ -66,3 +66,18 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in plan
     plan = _plan(comments.user_activity_summary(spark, sf001))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_token_line_count_shuffles_twice_without_a_per_line_group(spark, sf001):
+    plan = _plan(tags.tag_token_line_count(spark, sf001))
+    hashed = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(hashed) == 2
+    assert not any("offset" in line for line in hashed)
+
+
+def test_line_numbers_read_one_checkpointed_copy(spark, sf001):
+    plan = _plan(champions.champion_players_report_lines(spark, sf001))
+    # Both the numbered rows and the partition sizes come from the checkpoint.
+    assert plan.count("Scan ExistingRDD") == 2
+    assert "FileScan" not in plan
+    assert "BroadcastHashJoin" in plan
