@@ -45,9 +45,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True if ``df`` has at most ``max_rows`` rows taking at most ``max_bytes``.
 
-    One pass that reads at most ``max_rows + 1`` rows.
+    Each task keeps only its first ``max_rows + 1`` rows (the lower 33 bits
+    of ``monotonically_increasing_id`` number a task's rows) and counts them
+    before the exchange, so one partial row per task reaches the final
+    count, however large the side.  The capped sum stays within
+    ``max_rows`` exactly when the whole side does, and then it counts every
+    row, so the byte total is exact too.
     """
-    head = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")).first()
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    capped = df.select(row_bytes(df).alias("_bytes"), row_in_task.alias("_row")).where(F.col("_row") <= max_rows)
+    head = capped.agg(F.count(F.lit(1)).alias("rows"), F.sum("_bytes").alias("bytes")).first()
     return head["rows"] <= max_rows and (head["bytes"] or 0) <= max_bytes
 
 

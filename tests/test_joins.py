@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from linetally.operators import bloom
 from linetally.operators.joins import broadcast_semi_join_count, inner_join, repartition_join_count
@@ -94,3 +95,15 @@ def test_broadcast_bound_counts_rows_and_bytes(spark):
     assert fits_broadcast(df.where(F.lit(False)))
     _, replicated = bounded_broadcast(df, max_rows=10, max_bytes=10)
     assert not replicated
+
+
+def test_broadcast_bound_is_exact_over_many_partitions(spark):
+    from linetally.operators.joins import fits_broadcast
+
+    df = spark.range(1000).repartition(7)
+    assert fits_broadcast(df, max_rows=1000)
+    assert not fits_broadcast(df, max_rows=999)
+    # Every row in one partition of eight: the cap still sees the 1001st row.
+    skewed = spark.range(1001).repartition(8, F.lit(1))
+    assert not fits_broadcast(skewed, max_rows=1000)
+    assert fits_broadcast(skewed, max_rows=1001)
