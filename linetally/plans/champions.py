@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from linetally.functions.fields import field_count, fields, parse_int
 from linetally.functions.text import CHAMPION_LABEL, format_label
 from linetally.operators import bloom as bloom_ops
-from linetally.operators.joins import broadcast_semi_join_count, repartition_join_count
+from linetally.operators.joins import (
+    bounded_broadcast,
+    broadcast_semi_join_count,
+    dimension_keys,
+    repartition_join_count,
+)
 from linetally.operators.ordering import number_lines
 from linetally.operators.rows import project_keyed_int
 from linetally.operators.sets import tagged_union
@@ -150,6 +155,24 @@ def nationality_bloom_probe(spark: SparkSession, source_dir: str, bloom_path: st
     return bloom_ops.bloom_filter_rows(squad_facts(spark, source_dir), "nationality", bloom)
 
 
+def champion_players_per_club(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``club, n, countries``: per club, its facts from title-holder countries and how many such countries.
+
+    ``club`` is field 1 of the fact line, unchanged.  Facts are counted per
+    (club, nationality) before the semi join, so a nationality holding a
+    large share of all players reaches the join as one row per club; the
+    title-holder keys are replicated only behind the size check.
+    """
+    lines = squad_lines(spark, source_dir).withColumn("club", F.get(fields("line"), 1))
+    pairs = (facts_from_lines(lines, ("club",))
+             .groupBy("club", F.col("nationality").alias("country")).agg(F.count(F.lit(1)).alias("n")))
+    dim = champion_dimension(spark, source_dir)
+    keys, _ = bounded_broadcast(dimension_keys(dim, "country"))
+    matched = pairs.join(keys, "country", "left_semi")
+    return matched.groupBy("club").agg(F.sum("n").cast("long").alias("n"),
+                                       F.count(F.lit(1)).cast("long").alias("countries"))
+
+
 def champion_tagged_union(spark: SparkSession, source_dir: str) -> DataFrame:
     """``source, key, value``: dimension lines (value = wins) and facts (value NULL) in one bag."""
     dim = champion_dimension(spark, source_dir).select(
@@ -242,3 +265,12 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS fact_rows,
        CAST(count(*) FILTER (WHERE passed AND NOT matched) AS BIGINT) AS false_keys
 FROM flagged
 """
+
+CHAMPION_PLAYERS_PER_CLUB_SQL = f"""
+SELECT club, CAST(sum(n) AS BIGINT) AS n, count(*) AS countries
+FROM (SELECT string_split(line, ',')[2] AS club, f.nationality, count(*) AS n
+      FROM ({_FACTS_SQL}) f JOIN squad_files s ON f.file = s.file AND f."offset" = s."offset"
+      WHERE f.nationality IN (SELECT country FROM ({_DIMENSION_SQL}))
+      GROUP BY 1, 2)
+GROUP BY club
+"""

@@ -36,6 +36,7 @@ CHECKS = [
     (champions.join_pruning_report, champions.JOIN_PRUNING_REPORT_SQL),
     (champions.nationality_bloom_probe, champions.NATIONALITY_BLOOM_PROBE_SQL),
     (champions.champion_tagged_union, champions.CHAMPION_TAGGED_UNION_SQL),
+    (champions.champion_players_per_club, champions.CHAMPION_PLAYERS_PER_CLUB_SQL),
     (catalog_sql.champion_table_load, catalog_sql.CHAMPION_TABLE_LOAD_SQL),
     (catalog_sql.squad_table_load, catalog_sql.SQUAD_TABLE_LOAD_SQL),
     (catalog_sql.champion_players_sql, catalog_sql.CHAMPION_PLAYERS_SQL),

@@ -107,3 +107,23 @@ def test_broadcast_bound_is_exact_over_many_partitions(spark):
     skewed = spark.range(1001).repartition(8, F.lit(1))
     assert not fits_broadcast(skewed, max_rows=1000)
     assert fits_broadcast(skewed, max_rows=1001)
+
+
+def test_champion_players_per_club(spark, tmp_path):
+    from linetally.plans.champions import champion_players_per_club
+
+    def squad(club, nat):
+        return ",".join(["p", club] + ["0"] * 9 + [nat] + ["0"] * 5)
+
+    # Made-up squads: one nationality on most lines, an empty club name, a
+    # lower-case nationality, a short line, and a country without titles.
+    squads = [squad("Reds", "Spain")] * 5 + [squad("Reds", "Italy"), squad("Blues", "Spain"),
+                                             squad("", "Spain"), squad("Blues", "spain"),
+                                             squad("Greens", "Narnia"), "short,line"]
+    champs = ["Spain,1", "Italy,4", "Italy,4", "Chile,x"]
+    spark.createDataFrame([("s", i, l) for i, l in enumerate(squads)], "file string, offset bigint, line string") \
+        .write.parquet(str(tmp_path / "squad_files.parquet"))
+    spark.createDataFrame([("c", i, l) for i, l in enumerate(champs)], "file string, offset bigint, line string") \
+        .write.parquet(str(tmp_path / "champion_files.parquet"))
+    got = {r.club: (r.n, r.countries) for r in champion_players_per_club(spark, str(tmp_path)).collect()}
+    assert got == {"Reds": (6, 2), "Blues": (1, 1), "": (1, 1)}
