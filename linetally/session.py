@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "linetally",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Checkpoints this application writes (Bloom filters, numbered rows) are
+        # removed by Spark once nothing refers to them; streams keep their own.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (per user, per token) lives in RocksDB, off the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
