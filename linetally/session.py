@@ -37,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "linetally",
         # Streaming state (per user, per token) lives in RocksDB, off the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Each micro-batch checkpoints only the state rows it changed.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
