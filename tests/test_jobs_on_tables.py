@@ -1,5 +1,7 @@
 """Every job over the landed tables equals its DuckDB statement."""
 
+import os
+
 import pytest
 
 from linetally.plans import catalog_sql, champions, comments, squads, tags
@@ -46,9 +48,12 @@ CHECKS = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CHECKS, ids=[j.__name__ for j, _ in CHECKS])
-def test_job_equals_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+def test_job_equals_sql(spark, data_root, folder, job, sql):
+    # "odd" holds the same tables with nulls, repeated rows and repeated keys.
+    source = os.path.join(data_root, folder)
+    assert_same(job(spark, source), source, sql)
 
 
 def test_hinted_join_on_the_large_side(spark, sf001):
