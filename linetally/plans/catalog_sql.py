@@ -10,7 +10,6 @@ analyst would in a SQL shell.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.functions.fields import is_blank
 from linetally.operators.joins import fits_broadcast

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from linetally.functions.text import key_value_line
 from linetally.operators.ordering import file_for_initial
