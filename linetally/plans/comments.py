@@ -43,7 +43,30 @@ def _nonempty(col: str):
 
 def typed_comments(lines: DataFrame) -> DataFrame:
     """The typed comment table of a set of dump lines (see :func:`comment_dump_to_table`)."""
-    rows = rows_from_lines(lines, COMMENT_ATTRIBUTES)
+    return _typed(rows_from_lines(lines, COMMENT_ATTRIBUTES))
+
+
+def parse_comment_lines(lines: DataFrame) -> DataFrame:
+    """``file, offset, line, is_row, structure, attributes…``: every dump line parsed once.
+
+    One parse serves both the typed table (:func:`typed_from_parsed`) and the
+    quarantine (:func:`rejected_from_parsed`).
+    """
+    parsed = parse_xml_rows(lines, COMMENT_ATTRIBUTES, "line", ("file", "offset", "line"))
+    return parsed.withColumn("structure", is_structure("line"))
+
+
+def typed_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The typed comment rows of :func:`parse_comment_lines` output."""
+    return _typed(parsed.where(F.col("is_row")))
+
+
+def rejected_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The quarantined lines of :func:`parse_comment_lines` output."""
+    return parsed.where(~F.col("is_row") & ~F.col("structure")).select("file", "offset", "line")
+
+
+def _typed(rows: DataFrame) -> DataFrame:
     return rows.select(
         "file", "offset",
         _nonempty("Id").try_cast("bigint").alias("comment_id"),

@@ -2,9 +2,12 @@ import datetime as dt
 
 from linetally.plans.comments import (
     activity_per_month_from_lines,
+    parse_comment_lines,
     post_commenters_from_lines,
+    rejected_from_parsed,
     rejected_lines,
     typed_comments,
+    typed_from_parsed,
     user_activity_from_lines,
 )
 
@@ -91,3 +94,10 @@ def test_activity_per_month_of_a_small_dump(spark):
     # Rows with a valid time only; the empty UserId of row 8 is no user.
     assert got == {"2020-01": (1, 1, 0), "2020-02": (1, 0, 0), "2020-03": (1, 1, 0),
                    "2020-05": (1, 0, 0), "2021-06": (1, 1, 0)}
+
+
+def test_one_parse_gives_the_typed_table_and_the_quarantine(spark):
+    lines = _lines(spark)
+    parsed = parse_comment_lines(lines)
+    assert {tuple(r) for r in typed_from_parsed(parsed).collect()} == {tuple(r) for r in typed_comments(lines).collect()}
+    assert {tuple(r) for r in rejected_from_parsed(parsed).collect()} == {tuple(r) for r in rejected_lines(lines).collect()}
