@@ -38,3 +38,24 @@ def test_word_count_ignores_partitioning(spark, lines, parts):
     one = {r.token: r.n for r in word_count(df.coalesce(1)).collect()}
     many = {r.token: r.n for r in word_count(df.repartition(parts)).collect()}
     assert one == many
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batches=st.lists(st.lists(st.tuples(st.sampled_from("abcde"), st.integers(0, 99)), max_size=4),
+                        min_size=1, max_size=5),
+       compact_after=st.sets(st.integers(0, 4)))
+def test_compacted_keyed_table_reads_the_newest_row_per_key(spark, tmp_path_factory, batches, compact_after):
+    from linetally.streaming.tables import compact, read_latest_per_key, write_batch
+
+    path = str(tmp_path_factory.mktemp("keyed"))
+    schema = "k string, n bigint"
+    want = {}
+    for batch_id, rows in enumerate(batches):
+        latest = dict(rows)
+        write_batch(spark.createDataFrame(list(latest.items()), schema), path, batch_id)
+        want.update(latest)
+        if batch_id in compact_after:
+            compact(spark, path, ["k"], batch_id)
+            compact(spark, path, ["k"], batch_id)
+    got = {r.k: r.n for r in read_latest_per_key(spark, path, ["k"], schema).collect()}
+    assert got == want
