@@ -76,6 +76,7 @@ def test_commenters_per_post_of_a_small_dump(spark):
     got = {r.post_id: (r.comments, r.commenters) for r in post_commenters_from_lines(_lines(spark)).collect()}
     # Post 9's only row has user " 07 " (trimmed to "07"); the cut row of post 1 is no row.
     assert got == {"9": (1, 1)}
+    # Made-up rows for this test: a repeated line, empty and absent users, an empty post.
     extra = spark.createDataFrame(
         [("e.xml", i, line) for i, line in enumerate([
             '<row Id="1" PostId="5" UserId="2" />',
