@@ -47,6 +47,16 @@ def format_timestamp(ts: str | Column) -> Column:
     return F.when(micros.isNotNull(), F.concat(date_text, F.lit("T"), time_text))
 
 
+def utc_month(ts: str | Column) -> Column:
+    """The UTC calendar month of a time as ``yyyy-MM``; NULL stays NULL.
+
+    The month comes from the instant's day number since the epoch, so the
+    session time zone cannot move a time across a month boundary.
+    """
+    day = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+
+
 def format_summary(min_ts: str | Column, max_ts: str | Column, n: str | Column) -> Column:
     """``min<TAB>max<TAB>n``, with an empty field for a NULL time."""
     return F.concat_ws("\t", F.coalesce(format_timestamp(min_ts), F.lit("")),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.times import format_summary, format_timestamp, parse_timestamp
+from linetally.functions.times import format_summary, parse_timestamp, utc_month
 from linetally.functions.xmlrows import is_structure, parse_xml_rows, scan_xml_rows
 from linetally.operators.aggregates import min_max_count, top_k
 from linetally.sources.landed import COMMENT_DUMPS, read_landed, spread
@@ -223,7 +223,7 @@ def activity_per_month_from_lines(lines: DataFrame) -> DataFrame:
     dated = (rows.select(_nonempty("PostId").alias("post_id"), _nonempty("UserId").alias("user_id"),
                          parse_timestamp("CreationDate").alias("t"))
              .where(F.col("t").isNotNull())
-             .select(F.substring(format_timestamp("t"), 1, 7).alias("month"), "post_id", "user_id"))
+             .select(utc_month("t").alias("month"), "post_id", "user_id"))
     return dated.groupBy("month").agg(F.count(F.lit(1)).alias("comments"),
                                       F.count_distinct("user_id").alias("users"),
                                       F.count_distinct("post_id").alias("posts"))

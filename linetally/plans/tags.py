@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.times import format_timestamp
+from linetally.functions.times import utc_month
 from linetally.functions.tokens import explode_tokens, line_tokens, normalize_token
 from linetally.operators.aggregates import top_k, word_count
 from linetally.sources.landed import TAG_FILES, read_landed, spread
@@ -41,9 +41,7 @@ def write_tag_token_count(spark: SparkSession, source_dir: str, path: str) -> No
 def tag_token_count_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """``month, token, n``: token occurrences per landing month (UTC) of the tag files."""
     lines = spread(read_landed(spark, source_dir, TAG_FILES, ["line", "landed_at"]))
-    # The UTC rendering of the time, so the session time zone cannot move a file across months.
-    month = F.substring(format_timestamp("landed_at"), 1, 7)
-    tokens = explode_tokens(lines.withColumn("month", month), "line", keep=["month"])
+    tokens = explode_tokens(lines.withColumn("month", utc_month("landed_at")), "line", keep=["month"])
     return tokens.groupBy("month", "token").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -71,3 +71,17 @@ def test_format_summary_renders_utc_milliseconds(spark):
         assert df.select(format_summary("lo", "hi", "n")).first()[0] == "1969-12-31T23:59:59.500\t\t3"
     finally:
         spark.conf.set("spark.sql.session.timeZone", spark_tz)
+
+
+def test_utc_month_ignores_the_session_zone(spark):
+    from linetally.functions.times import utc_month
+
+    spark_tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "Pacific/Kiritimati", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.sql("""SELECT TIMESTAMP '2020-01-31 23:30:00 UTC' AS a,
+                                     TIMESTAMP '1969-12-31 23:59:59.999 UTC' AS b, CAST(NULL AS TIMESTAMP) AS c""")
+            assert tuple(df.select(utc_month("a"), utc_month("b"), utc_month("c")).first()) == ("2020-01", "1969-12", None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", spark_tz)
