@@ -100,3 +100,15 @@ def ngrams_inside(bounds: np.ndarray, n: int) -> np.ndarray:
     """Positions of the n-grams that end in the text they start in."""
     last = np.repeat(bounds[1:], np.diff(bounds)) - n
     return np.flatnonzero(np.arange(len(last)) <= last)
+
+
+def hash_texts(texts: pa.Array | pa.ChunkedArray, caseless: bool = False, slice_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all rows end to end, and where each row begins in them."""
+    hashes, bounds, total = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        for _, data, offsets in text_slices(part, slice_bytes):
+            words = Words(data, offsets, caseless)
+            hashes.append(words.hashes())
+            bounds.append(words.bounds[1:] + total)
+            total += len(words)
+    return np.concatenate(hashes), np.concatenate(bounds)
