@@ -28,12 +28,13 @@ def deal(docs: DataFrame, *more: str, block_bytes: int = BLOCK_BYTES) -> tuple[D
                        "doc_id", F.coalesce("text", F.lit("")).alias("text"), *more), blocks
 
 
-def ranges(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Each bucket that some of the ascending ``hashes`` fall in, and where they are."""
+def ranges(hashes: np.ndarray, buckets: int, empty: bool = False) -> Iterator[tuple[int, slice]]:
+    """Each bucket and where its range of the ascending ``hashes`` lies; with ``empty``, also buckets that get none."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    cuts = np.flatnonzero(np.append(True, np.diff(bucket) > 0)) if len(hashes) else []
-    for first, last in zip(cuts, [*cuts[1:], len(hashes)]):
-        yield int(bucket[first]), slice(int(first), int(last))
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)).tolist()
+    for i, (first, last) in enumerate(zip(cuts, cuts[1:])):
+        if empty or first < last:
+            yield i, slice(first, last)
 
 
 def pack(values: np.ndarray) -> bytes:
