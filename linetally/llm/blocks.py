@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +46,35 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def smallest(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in order, the smallest owner of each, and which of them each input is."""
+    distinct, which = np.unique(values, return_inverse=True)
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, owner)
+    return distinct, least, which
+
+
+def as_table(rows: list[tuple], names: list[str]) -> pa.Table:
+    """Rows of integers and byte strings as an Arrow table."""
+    columns = list(zip(*rows)) or [()] * len(names)
+    binary = {"hashes", "several", "docs"}
+    return pa.table({name: pa.array(column, pa.binary() if name in binary else pa.int32()) for name, column in zip(names, columns)})
+
+
+def all_hashes(answer: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(unpack(x.as_py(), np.uint64) for x in answer["hashes"])])
+
+
+def met_twice(table: pa.Table) -> pa.Table:
+    """Answers each block with those of its ``hashes`` that another block asks for too, or that are marked as ``several``."""
+    hashes = [unpack(x.as_py(), np.uint64) for x in table["hashes"]]
+    several = np.concatenate([unpack(x.as_py(), np.uint8) for x in table["several"]])
+    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    shared = np.bincount(which, 1 + several) > 1
+    rows, first = [], 0
+    for block, own in zip(table["block"].to_pylist(), hashes):
+        rows.append((block, pack(own[shared[which[first:first + len(own)]]])))
+        first += len(own)
+    return as_table(rows, ["block", "hashes"])

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from linetally.llm.blocks import deal, pack, ranges, unpack
+from linetally.llm.blocks import all_hashes, as_table, deal, met_twice, pack, ranges, smallest, unpack
 from linetally.llm.words import Words, hash_texts, ngram_hashes, ngrams_inside, text_slices
 
 WINDOW = 13
@@ -38,14 +38,6 @@ class Windows:
         self.anchor = anchor
 
 
-def smallest(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct values in order, the smallest owner of each, and which of them each input is."""
-    distinct, which = np.unique(values, return_inverse=True)
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(least, which, owner)
-    return distinct, least, which
-
-
 def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
     """doc_id, text and ``removed``: the word positions ``begin`` to ``end`` of passages that a smaller doc_id has.
 
@@ -65,17 +57,6 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
         rows = [(key[0].as_py(), bucket, pack(anchors[at]), pack(several[at])) for bucket, at in ranges(anchors, buckets)]
         return as_table(rows, ["block", "bucket", "hashes", "several"])
 
-    def shared_seeds(table: pa.Table) -> pa.Table:
-        hashes = [unpack(x.as_py(), np.uint64) for x in table["hashes"]]
-        several = np.concatenate([unpack(x.as_py(), np.uint8) for x in table["several"]])
-        distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
-        shared = np.bincount(which, 1 + several) > 1
-        rows, first = [], 0
-        for block, own in zip(table["block"].to_pylist(), hashes):
-            rows.append((block, pack(own[shared[which[first:first + len(own)]]])))
-            first += len(own)
-        return as_table(rows, ["block", "hashes"])
-
     def extend(key: tuple, table: pa.Table, answer: pa.Table) -> pa.Table:
         found = Windows(table["text"], window, seed)
         near = np.isin(found.anchor, all_hashes(answer))
@@ -111,24 +92,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) ->
 
     answer = "block int, hashes binary"
     seeded = by_block.applyInArrow(seeds, "block int, bucket int, hashes binary, several binary")
-    shared = seeded.groupBy("bucket").applyInArrow(shared_seeds, answer)
+    shared = seeded.groupBy("bucket").applyInArrow(met_twice, answer)
     extended = by_block.cogroup(shared.groupBy("block")).applyInArrow(extend, "block int, bucket int, hashes binary, docs binary")
     found = extended.groupBy("bucket").applyInArrow(earlier, answer)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
         mark, "doc_id long, text string, removed array<struct<begin: int, end: int>>")
 
 
-def as_table(rows: list[tuple], names: list[str]) -> pa.Table:
-    """Rows of integers and byte strings as an Arrow table."""
-    columns = list(zip(*rows)) or [()] * len(names)
-    binary = {"hashes", "several", "docs"}
-    return pa.table({name: pa.array(column, pa.binary() if name in binary else pa.int32()) for name, column in zip(names, columns)})
-
-
-def all_hashes(answer: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(unpack(x.as_py(), np.uint64) for x in answer["hashes"])])
-
-
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its words, those removed as repeated passages, and the SHA-256 of what is kept."""
 
