@@ -9,14 +9,13 @@ dictionaries have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE = 1000
@@ -25,6 +24,10 @@ LEVEL = 3
 #: Training uses at most so many documents of each label, and of each at most so many evenly spaced pieces.
 MAX_DOCUMENTS = 4000
 MAX_PIECES = 8
+#: Texts from this score on are kept.
+THRESHOLD = 0.3
+#: One fold of the labels in so many is held out from training.
+FOLDS = 5
 
 
 class QualityModel(NamedTuple):
@@ -108,29 +111,34 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel(trained[1], trained[0], slope, intercept + prior - drawn)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id and the probability, from 0 to 1, that the whole text is good.
+def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
+    """The probability, from 0 to 1, that the whole text is good.
 
-    Every row gives one row. A null or empty text has no evidence and gets the
-    value of the curve at no difference.
+    A null or empty text has no evidence and gets the value of the curve at no
+    difference.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         good, bad, slope, intercept = shared.value
-        for batch in batches:
-            x = np.array([size_difference(pieces((text.as_py() or "").encode()), good, bad) for text in batch["text"]], float)
-            p = 1 / (1 + np.exp(-np.clip(slope * x + intercept, -30, 30)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(p)})
+        x = np.array([size_difference(pieces((text.as_py() or "").encode()), good, bad) for text in texts], float)
+        return pa.array(1 / (1 + np.exp(-np.clip(slope * x + intercept, -30, 30))))
 
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return score(text)
 
 
-def document_quality(spark: SparkSession, source_dir: str, threshold: float = 0.3, folds: int = 5) -> DataFrame:
+def document_quality(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD, folds: int = FOLDS) -> DataFrame:
     """Quality of every document; labels of one fold in ``folds`` are held out from training."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
-    scores = score_quality(docs, fit_quality(docs, labels.where(~held_out)))
-    return scores.select("doc_id", held_out.alias("held_out"), "score",
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
+    score = quality_score(spark, fit_quality(docs, labels.where(~held_out)), F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).select(
+        "*",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, as they are."""
+    return docs.where(quality_score(docs.sparkSession, fit_quality(docs, labels), F.col("text")) >= threshold)
