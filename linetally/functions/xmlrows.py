@@ -18,9 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One element named row and nothing else: no second '<' may follow, because
-# '<' cannot occur unescaped inside attribute values or text.
-_ONE_ROW_ELEMENT = r"\A\s*<row(\s[^<]*)?(/>|>[^<]*</row\s*>)\s*\z"
+# One element named row, whatever it contains, and nothing after it.  Whether
+# its content is well formed is left to the parser.
+_ONE_ROW_ELEMENT = (r"""\A\s*<row(?:\s+[^\s=<>/"']+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*+\s*"""
+                    r"""(?:/>|>[^<]*+(?:<(?!/row\s*>)[^<]*+)*+</row\s*>)\s*\z""")
 # Lines that frame a dump rather than carry rows.
 _XML_DECLARATION = r"\A\s*<\?xml[^<]*\?>\s*\z"
 _BLANK = r"\A\s*\z"
@@ -62,6 +63,6 @@ def scan_xml_rows(lines: DataFrame, attributes: Sequence[str], line_col: str = "
 def is_structure(line: str | Column) -> Column:
     """True for lines that frame a dump: blank, the XML declaration, ``<comments>``, ``</comments>``."""
     text = _col(line)
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     return (text.rlike(_BLANK) | text.rlike(_XML_DECLARATION)
             | trimmed.isin("<comments>", "</comments>"))

@@ -4,16 +4,16 @@ A filter is one row: ``num_bits`` (m), ``num_hashes`` (k), ``hash`` (the
 family used) and ``bits``, ``ceil(m / 64)`` 64-bit words in which bit ``j``
 of word ``w`` is position ``64 w + j``.
 
-Positions use double hashing (Kirsch and Mitzenmacher, "Less Hashing, Same
-Performance", 2006): two hashes per key give all k positions, which keeps
-the probe cheap on every fact row.  Two families are offered:
+Two hash families are offered:
 
-- ``xxhash64`` (the default): with ``a = pmod(xxhash64(key), m)`` and
-  ``b = 1 + pmod(hash(key), max(m - 1, 1))`` the ``i``-th position is
-  ``pmod(a + i b, m)``.
+- ``xxhash64`` (the default): the ``i``-th position is
+  ``pmod(xxhash64(key, i), m)``.  The k hashes are independent, so a key that
+  is not in the filter passes with probability (set bits / m)^k.
 - ``md5``: ``h1`` and ``h2`` are the first and second eight hex digits of
   the key's MD5 digest read as unsigned integers, and the ``i``-th position
   is ``(h1 + i h2) mod m``.  Any system with MD5 can recompute these bits.
+  Two hashes give all positions, so in a filter with few bits set a stranger
+  can share all of a member's positions, with odds near (members / m^2).
 
 The filter row names its family, and a probe uses the family it was built with.
 
@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 
 # Names stored with a filter for each hash family.
 HASH_FAMILIES = {
-    "xxhash64": "xxhash64+murmur3 double hashing",
+    "xxhash64": "xxhash64 per position",
     "md5": "md5 double hashing",
 }
 HASH_FAMILY = HASH_FAMILIES["xxhash64"]
-# Largest filter kept in one row: 2^26 bits, that is 1 Mi words or 8 MiB.
-MAX_BITS = 1 << 26
+# Largest filter kept in one row: 2^28 bits, 32 MiB, for some 28 million keys at 1 %.
+MAX_BITS = 1 << 28
 
 FILTER_SCHEMA = "num_bits bigint, num_hashes int, hash string, bits array<bigint>"
 
@@ -52,7 +52,8 @@ def bloom_size(expected_items: int, fpp: float) -> tuple[int, int]:
     m = max(1, int(-expected_items * math.log(fpp) / (math.log(2) ** 2)))
     k = max(1, int(math.floor(m * math.log(2) / expected_items + 0.5)))
     if m > MAX_BITS:
-        raise ValueError(f"a filter of {m} bits exceeds the {MAX_BITS}-bit limit of a one-row filter")
+        raise ValueError(f"a filter of {m} bits exceeds the {MAX_BITS} bits that one row holds; "
+                         "join without a filter (repartition_join_count) or accept a higher fpp")
     return m, k
 
 
@@ -68,13 +69,12 @@ def _family(hash: str) -> str:
 def bloom_positions(key: Column, num_bits: int, num_hashes: int, hash: str = "xxhash64") -> list[Column]:
     """The ``k`` bit positions of a string key (NULL for a NULL key) in the given hash family."""
     m = F.lit(num_bits).cast("long")
-    if _family(hash) == HASH_FAMILIES["md5"]:
-        digest = F.md5(key)
-        a = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-        b = F.conv(F.substring(digest, 9, 8), 16, 10).cast("long")
-    else:
-        a = F.pmod(F.xxhash64(key), m)
-        b = F.pmod(F.hash(key).cast("long"), F.lit(max(num_bits - 1, 1)).cast("long")) + F.lit(1)
+    if _family(hash) == HASH_FAMILIES["xxhash64"]:
+        # A NULL key would hash to the seed, so it is kept NULL.
+        return [F.when(key.isNotNull(), F.pmod(F.xxhash64(key, F.lit(i)), m)) for i in range(num_hashes)]
+    digest = F.md5(key)
+    a = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    b = F.conv(F.substring(digest, 9, 8), 16, 10).cast("long")
     return [F.pmod(a + F.lit(i).cast("long") * b, m) for i in range(num_hashes)]
 
 
@@ -87,16 +87,13 @@ def bloom_build(keys: DataFrame, key: str, expected_items: int = 1000, fpp: floa
     key_col = F.col(key).cast("string")
     positions = (keys.select(key_col.alias("k")).where(F.col("k").isNotNull())
                  .select(F.explode(F.array(*bloom_positions(F.col("k"), m, k, family))).alias("pos")))
-    per_word = (positions
-                .select(F.shiftright("pos", 6).alias("word"),
-                        F.expr("shiftleft(1L, CAST(pos & 63 AS INT))").alias("bit"))
-                .groupBy("word").agg(F.bit_or("bit").alias("bits")))
-    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
-    dense = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(words - 1).cast("long")),
-                        lambda w: F.coalesce(F.element_at(F.col("by_word"), w), F.lit(0).cast("long")))
-    return (per_word.agg(by_word.alias("by_word"))
-            .select(F.lit(m).cast("long").alias("num_bits"), F.lit(k).cast("int").alias("num_hashes"),
-                    F.lit(family).alias("hash"), dense.alias("bits")))
+    set_bits = positions.select(F.shiftright("pos", 6).alias("word"),
+                                F.expr("shiftleft(1L, CAST(pos & 63 AS INT))").alias("bit"))
+    every_word = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bit"))
+    per_word = set_bits.union(every_word).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    dense = F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda word: word["bits"])
+    return per_word.agg(dense.alias("bits")).select(
+        F.lit(m).cast("long").alias("num_bits"), F.lit(k).cast("int").alias("num_hashes"), F.lit(family).alias("hash"), "bits")
 
 
 def materialize(bloom: DataFrame) -> DataFrame:
@@ -157,28 +154,14 @@ def bloom_filter_rows(df: DataFrame, key: str, bloom: DataFrame,
     return df.where(might_contain(key, bloom, shape))
 
 
-def check_covers(dim: DataFrame, key: str, bloom: DataFrame) -> None:
-    """Raise if some non-NULL dimension key does not pass the filter (a stale filter)."""
-    missing = dim.where(F.col(key).isNotNull() & ~might_contain(key, bloom)).select(key).limit(5)
-    rows = missing.collect()
-    if rows:
-        raise ValueError("the Bloom filter does not cover the dimension; missing keys include "
-                         + ", ".join(repr(r[0]) for r in rows))
-
-
-def fits_one_row(expected_items: int, fpp: float) -> bool:
-    """True if a filter for ``expected_items`` keys at rate ``fpp`` fits the one-row limit."""
-    return -expected_items * math.log(fpp) / (math.log(2) ** 2) <= MAX_BITS
-
-
 def bloom_join_count(facts: DataFrame, dim: DataFrame, key: str, bloom: DataFrame | None = None,
                      expected_items: int | None = None, fpp: float = 0.01) -> DataFrame:
     """``key, n``: facts per dimension key, zero included, with facts pruned by the filter first.
 
     Without a filter one is built from the dimension, sized for
     ``expected_items`` keys or, when that is not given, for the dimension's
-    distinct key count.  A dimension too large for a one-row filter is
-    joined without pruning.  The counts equal the unpruned join whatever
+    distinct key count; a dimension too large for a one-row filter is an
+    error that names the plain join.  The counts equal the unpruned join whatever
     false positives pass, because the join itself still matches keys exactly.
     """
     from linetally.operators.joins import dimension_keys, repartition_join_count
@@ -186,8 +169,6 @@ def bloom_join_count(facts: DataFrame, dim: DataFrame, key: str, bloom: DataFram
     if bloom is None:
         if expected_items is None:
             expected_items = max(1, dimension_keys(dim, key).count())
-        if not fits_one_row(expected_items, fpp):
-            return repartition_join_count(facts.select(key), dim, key)
         bloom = materialize(bloom_build(dim, key, expected_items, fpp))
     shape = _filter_shape(bloom)
     # A dimension key the filter rejects means a stale filter; fail in the

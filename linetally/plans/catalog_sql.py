@@ -9,6 +9,8 @@ analyst would in a SQL shell.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.functions.fields import is_blank
@@ -49,27 +51,25 @@ def squad_table_load(spark: SparkSession, source_dir: str, database: str | None
     return load_squad(spark, source_dir, database or fresh_name("linetally"))
 
 
-def default_external_location(spark: SparkSession) -> str:
-    """A fresh folder under the session's warehouse for an external table's files."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/linetally_external/{fresh_name('squad')}"
-
-
-def squad_external_table_load(spark: SparkSession, source_dir: str, location: str | None = None,
+def squad_external_table_load(spark: SparkSession, source_dir: str, location: str,
                               database: str | None = None, table: str = "squad_external") -> DataFrame:
-    """The squad lines loaded into an external table whose files live at ``location``.
-
-    Without a location, a fresh folder under the warehouse is used.
-    """
+    """The squad lines loaded into an external table whose files live at ``location``."""
     rows = _rows(squad_lines(spark, source_dir), SQUAD_COLUMNS)
     return load_external_table(spark, rows, database or fresh_name("linetally"), table,
-                               SQUAD_COLUMNS, location or default_external_location(spark))
+                               SQUAD_COLUMNS, location)
 
 
-def _loaded(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+def load_tables(spark: SparkSession, source_dir: str) -> str:
+    """Load champions and squad into a new database and return its name, for any number of the statements below."""
     database = fresh_name("linetally")
     load_champions(spark, source_dir, database)
     load_squad(spark, source_dir, database)
+    return database
+
+
+def _tables(spark: SparkSession, source_dir: str, database: str | None) -> tuple[str, str]:
+    """The loaded tables' names; they are loaded first only where no database is given."""
+    database = database or load_tables(spark, source_dir)
     return f"`{database}`.`champions`", f"`{database}`.`squad`"
 
 
@@ -85,50 +85,57 @@ GROUP BY c.country
 """
 
 
-def champion_players_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+def champion_players_sql(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """``country, n``: SQL inner join of the loaded tables, matching pairs per country."""
-    champions, squad = _loaded(spark, source_dir)
+    champions, squad = _tables(spark, source_dir, database)
     return spark.sql(CHAMPION_PLAYERS_SQL_TEMPLATE.format(hint="", champions=champions, squad=squad))
 
 
-def champion_players_sql_hinted(spark: SparkSession, source_dir: str, replicate: str = "champions") -> DataFrame:
+def champion_players_sql_hinted(spark: SparkSession, source_dir: str, replicate: str = "champions",
+                                database: str | None = None) -> DataFrame:
     """The same join with a ``BROADCAST`` hint on the table the caller names (``champions`` or ``squad``).
 
     The named side is replicated only if its rows and bytes are within the
-    broadcast limits; otherwise the hint is left out and the rows are the same.
+    broadcast limits; otherwise a warning says that the hint is left out, and
+    the rows are the same.
     """
     if replicate not in ("champions", "squad"):
         raise ValueError(f"replicate must be 'champions' or 'squad', got {replicate!r}")
-    champions, squad = _loaded(spark, source_dir)
+    champions, squad = _tables(spark, source_dir, database)
     alias = "c" if replicate == "champions" else "p"
     side = (spark.table(champions) if replicate == "champions"
             else spark.table(squad).select("nationality").distinct())
-    hint = f"/*+ BROADCAST({alias}) */ " if fits_broadcast(side) else ""
+    fits = fits_broadcast(side)
+    if not fits:
+        warnings.warn(f"{replicate} is too large to replicate; joined without the hint", stacklevel=2)
+    hint = f"/*+ BROADCAST({alias}) */ " if fits else ""
     return spark.sql(CHAMPION_PLAYERS_SQL_TEMPLATE.format(hint=hint, champions=champions, squad=squad))
 
 
-def champion_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``country, wins, name, club, nationality``: every matching (champion row, squad row) pair."""
-    champions, squad = _loaded(spark, source_dir)
+def champion_player_rows(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """``country, wins, name, club, nationality``: every matching (champion row, squad row) pair.
+
+    The champions are replicated if their size allows it, so a nationality
+    with a third of all players is joined where its rows are.
+    """
+    champions, squad = _tables(spark, source_dir, database)
+    hint = "/*+ BROADCAST(c) */ " if fits_broadcast(spark.table(champions)) else ""
     return spark.sql(f"""
-        SELECT c.country, c.wins, p.name, p.club, p.nationality
+        SELECT {hint}c.country, c.wins, p.name, p.club, p.nationality
         FROM {champions} c JOIN {squad} p ON c.country = p.nationality""")
 
 
-def nationality_counts_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+def nationality_counts_sql(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """``nationality, n``: SQL ``count(nationality)`` per value over the loaded squad table, NULL group included."""
-    database = fresh_name("linetally")
-    load_squad(spark, source_dir, database)
-    return spark.sql(f"""
-        SELECT nationality, COUNT(nationality) AS n
-        FROM `{database}`.`squad` GROUP BY nationality""")
+    _, squad = _tables(spark, source_dir, database)
+    return spark.sql(f"SELECT nationality, COUNT(nationality) AS n FROM {squad} GROUP BY nationality")
 
 
-def squad_preview(spark: SparkSession, source_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+def squad_preview(spark: SparkSession, source_dir: str, n: int = PREVIEW_ROWS,
+                  database: str | None = None) -> DataFrame:
     """A first handful of rows of the loaded squad table, in no promised order."""
-    database = fresh_name("linetally")
-    load_squad(spark, source_dir, database)
-    return spark.sql(f"SELECT * FROM `{database}`.`squad` LIMIT {int(n)}")
+    _, squad = _tables(spark, source_dir, database)
+    return spark.sql(f"SELECT * FROM {squad} LIMIT {int(n)}")
 
 
 # DuckDB statements of the same results over views named after the landed tables.

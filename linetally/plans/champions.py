@@ -113,9 +113,10 @@ def champion_bloom_build(spark: SparkSession, source_dir: str,
     return bloom_ops.bloom_build(keys, "country", expected_items, fpp, hash)
 
 
-def save_champion_bloom(spark: SparkSession, source_dir: str, path: str) -> None:
-    """Build the title-holder filter and save it as a one-row table at ``path``."""
-    bloom_ops.save_bloom(champion_bloom_build(spark, source_dir), path)
+def save_champion_bloom(spark: SparkSession, source_dir: str, path: str,
+                        expected_items: int = BLOOM_EXPECTED_ITEMS, fpp: float = BLOOM_FPP) -> None:
+    """Build the title-holder filter for so many keys at that error rate and save it as a one-row table at ``path``."""
+    bloom_ops.save_bloom(champion_bloom_build(spark, source_dir, expected_items, fpp), path)
 
 
 def _filter(spark: SparkSession, source_dir: str, bloom_path: str | None) -> DataFrame:

@@ -43,7 +43,8 @@ def facts_from_lines(lines: DataFrame, keep: tuple[str, ...] = (), strict: bool
         short = (field_count("line") <= NATIONALITY_FIELD) & ~is_blank("line")
         nationality = F.when(~short, nationality).otherwise(
             F.raise_error(F.concat(F.lit("short squad line: "), F.col("line"))).cast("string"))
-    return (lines.select(*keep, nationality.alias("nationality"))
+    # Behind the generator the field is a value: later filters read it instead of splitting the line again.
+    return (lines.select(*keep, F.explode(F.array(nationality)).alias("nationality"))
             .where(is_capitalized("nationality")))
 
 

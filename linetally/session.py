@@ -2,8 +2,8 @@
 
 Jobs that need somewhere to put state (streaming checkpoints, versioned
 summary tables, lineage cuts) use the folder the cluster names in
-``spark.checkpoint.dir``.  A session that has none gets one under its SQL
-warehouse folder, which is shared storage on a cluster as well.
+``spark.checkpoint.dir``.  A local session that has none gets one under its
+SQL warehouse folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -51,14 +51,16 @@ def build_session(master: str | None = None, app_name: str = "linetally",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state: ``spark.checkpoint.dir`` if set.
 
-    When the session names none, a folder under the warehouse is set as the
-    checkpoint folder and returned.
+    When a local session names none, a folder under the warehouse is set as
+    the checkpoint folder and returned.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share: jobs keep their state there")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

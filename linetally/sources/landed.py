@@ -49,28 +49,15 @@ def read_landed(spark: SparkSession, source_dir: str, table: str,
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cluster when a scan yields fewer tasks than cores.
-
-    A landed table stored as a few large row groups scans in a few tasks,
-    which leaves CPU-heavy per-line parsing on a handful of cores.  Inputs
-    that already split into at least as many tasks as the cluster has cores,
-    as any large table does, are returned unchanged, so no shuffle is added
-    at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own split.
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def landed_stream(spark: SparkSession, source_dir: str, table: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a stream: every new Parquet file is new lines."""
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream: every new Parquet file is new lines.
+
+    A micro-batch is bounded by files or by bytes, not by both.
+    """
     reader = spark.readStream.schema(LANDED_SCHEMAS[table])
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # The table may be one Parquet file or a folder of them.  A one-choice

@@ -98,3 +98,11 @@ def test_unknown_hash_family_is_refused(spark):
     df = spark.createDataFrame([("a",)], "country string")
     with pytest.raises(ValueError, match="unknown hash family"):
         bloom.bloom_build(df, "country", hash="crc32")
+
+
+def test_no_stranger_shares_all_positions_of_a_member(spark):
+    keys = spark.range(20).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"))
+    f = bloom.materialize(bloom.bloom_build(keys, "key", 1000, 0.01))
+    # (set bits / m)^k is below 1e-12 here; a rate of 1e-7 would pass two strangers on average.
+    others = spark.range(20_000_000).select(F.col("id").cast("string").alias("key"))
+    assert bloom.bloom_filter_rows(others, "key", f).count() == 0

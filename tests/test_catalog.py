@@ -42,3 +42,19 @@ def test_carriage_return_stays_inside_a_value(spark):
     rows = _rows(spark, ["a\rb,c", "d,e\r"], ["x", "y"])
     got = sorted(tuple(r) for r in load_managed_table(spark, rows, fresh_name("t"), "cr", ["x", "y"]).collect())
     assert got == [("a\rb", "c"), ("d", "e\r")]
+
+
+def test_statements_over_tables_loaded_once(spark, sf001):
+    from linetally.plans import catalog_sql
+
+    database = catalog_sql.load_tables(spark, sf001)
+    before = {row.namespace for row in spark.sql("SHOW DATABASES").collect()}
+    counts = {row.country: row.n for row in catalog_sql.champion_players_sql(spark, sf001, database=database).collect()}
+    hinted = catalog_sql.champion_players_sql_hinted(spark, sf001, database=database)
+    rows = catalog_sql.champion_player_rows(spark, sf001, database=database)
+    by_nationality = catalog_sql.nationality_counts_sql(spark, sf001, database=database)
+    assert {row.country: row.n for row in hinted.collect()} == counts
+    assert rows.count() == sum(counts.values())
+    assert {row.nationality for row in by_nationality.collect()} >= set(counts)
+    assert catalog_sql.squad_preview(spark, sf001, database=database).count() == catalog_sql.PREVIEW_ROWS
+    assert {row.namespace for row in spark.sql("SHOW DATABASES").collect()} == before

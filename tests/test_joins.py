@@ -45,14 +45,11 @@ def test_bloom_join_equals_outer_join(spark):
     assert got == {"Aa": 2, "Bb": 3, "Cc": 1, "Dd": 0, "ee": 0}
 
 
-def test_bloom_join_sizing_and_unpruned_fallback(spark):
+def test_bloom_join_sizing(spark):
     facts, dim = _inputs(spark)
     want = {"Aa": 2, "Bb": 3, "Cc": 1, "Dd": 0, "ee": 0}
-    assert bloom.fits_one_row(1000, 0.01)
-    assert not bloom.fits_one_row(10 ** 7, 0.01)
-    # Sized for more keys than a one-row filter holds: joined without pruning.
-    big = bloom.bloom_join_count(facts, dim, "country", expected_items=10 ** 7)
-    assert {r.country: r.n for r in big.collect()} == want
+    with pytest.raises(ValueError, match="repartition_join_count"):
+        bloom.bloom_join_count(facts, dim, "country", expected_items=10 ** 8)
     sized = bloom.bloom_join_count(facts, dim, "country", expected_items=5, fpp=0.001)
     assert {r.country: r.n for r in sized.collect()} == want
 
@@ -62,8 +59,6 @@ def test_stale_filter_raises(spark):
     stale = bloom.bloom_build(dim.where("country <> 'Aa'"), "country")
     with pytest.raises(Exception, match="does not cover"):
         bloom.bloom_join_count(facts, dim, "country", stale).collect()
-    with pytest.raises(ValueError, match="does not cover"):
-        bloom.check_covers(dim, "country", stale)
 
 
 def test_sql_style_inner_join_multiplies(spark):

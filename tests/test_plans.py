@@ -30,7 +30,9 @@ def _indent(line: str) -> int:
 def test_bloom_prunes_before_the_shuffle(spark, sf001):
     lines = _final_plan(champions.champion_players_bloom_join(spark, sf001)).splitlines()
     probe = next(i for i, line in enumerate(lines)
-                 if "Filter" in line and "getbit" in line and "-1)[11]" in line)
+                 if "Filter" in line and "getbit" in line and "nationality" in line)
+    # The key is taken from the line once, not once for each bit tested.
+    assert "split(" not in lines[probe]
     above = [i for i in range(probe) if "Exchange" in lines[i] and _indent(lines[i]) < _indent(lines[probe])]
     assert above, "the filter probe should feed an exchange"
     assert "hashpartitioning" in lines[above[-1]]
