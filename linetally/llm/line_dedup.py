@@ -130,7 +130,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     packed = docs.where("doc_id is not null").select("doc_id", "text", F.struct(F.lit(0).alias("_"), *kept).alias("more"))
     blocks, buckets = deal(packed, "more")
     by_block = blocks.groupBy("block")
-    texts = blocks.select("block", "doc_id", "text").groupBy("block")
 
     def seeds(key: tuple, table: pa.Table) -> pa.Table:
         lines = Lines(table["text"], min_words)
@@ -176,9 +175,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                          "n_removed": pa.array([len(gone.get(row, ())) for row in range(len(texts))], pa.int64())})
 
     answer = "block int, hashes binary"
-    seeded = texts.applyInArrow(seeds, "block int, bucket int, hashes binary, several binary")
+    # All three steps read the same shuffled blocks, so the texts move once.
+    seeded = by_block.applyInArrow(seeds, "block int, bucket int, hashes binary, several binary")
     shared = seeded.groupBy("bucket").applyInArrow(met_twice, answer)
-    sent = texts.cogroup(shared.groupBy("block")).applyInArrow(variants, "block int, bucket int, hashes binary, docs binary")
+    sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(variants, "block int, bucket int, hashes binary, docs binary")
     found = sent.groupBy("bucket").applyInArrow(earlier, answer)
     answers = shared.withColumn("step", F.lit(1)).union(found.withColumn("step", F.lit(2)))
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), packed.schema["more"],
