@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.blocks import pack, unpack
@@ -29,7 +31,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: First id of the grammar's own symbols, above every token id.
 FIRST_SYMBOL = 1 << 24
-SHARD_TOKENS = 1 << 20
+#: Text in a shard, about; a longer document makes a longer shard.
+SHARD_BYTES = 3 << 20
 TEXT_BYTES_PER_TASK = 16 << 20
 #: A pair gets a rule from so many occurrences on; rounds end once one shortens the sequence by less than this share.
 MIN_COUNT, MIN_GAIN = 16, 0.03
@@ -98,22 +101,35 @@ def compress(ids: np.ndarray) -> Grammar:
 class WordEncoder(dict):
     """Ids of texts by a tokenizer that never joins text across a space; as a dict, it holds the ids of recent words."""
 
-    def __init__(self, tokenizer: str, max_words: int = 500_000):
+    def __init__(self, tokenizer: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        super().__init__({"": []})
+        super().__init__({"": b""})
         self.tokenizer, self.max_words = Tokenizer.from_str(tokenizer), max_words
         self.tokenizer.encode_special_tokens = True
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for own in words for word in own if word not in self})
-        if len(self) + len(new) > self.max_words:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one sequence, with an end id after each text, and the number of ids of each text."""
+        # The tokenizer splits before a full stop or comma anyway; a space there leaves fewer different words.
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts.fill_null(""), "\n", " "), "([A-Za-z0-9])([.,])", r"\1 \2")
+        split = pc.split_pattern(spaced, " ")
+        words = split.flatten().dictionary_encode()
+        # Case makes no difference to the tokenizer; other letters are left to it.
+        distinct = [word.lower() if word.isascii() else word for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        if len(self) > self.max_words:
             self.clear()
-            new = list({word for own in words for word in own})
+        new = list({word for word in distinct if word not in self})
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = found.ids
-        return [np.fromiter(chain(chain.from_iterable(map(self.__getitem__, own)), (END_ID,)), np.uint32) for own in words]
+            self[word] = array("I", found.ids).tobytes()
+        found = [self[word] for word in distinct]
+        ids, size = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = words.indices.to_numpy()
+        length = size[which]
+        # Place of every id: where its word begins among the distinct ones, and how far into the word it is.
+        edge = np.append(0, np.cumsum(length))
+        place = np.repeat((np.cumsum(size) - size)[which] - edge[:-1], length) + np.arange(edge[-1])
+        ends = edge[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(ids[place], ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
 @lru_cache(2)
@@ -138,32 +154,23 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def shard(part: int, number: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
-        grammar = compress(np.concatenate(ids))
-        sizes = np.array([len(own) for own in ids], np.int64)
-        return pa.record_batch({
-            "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()), "tokens": pa.array([int(sizes.sum())], pa.int64()),
-            **{name: pa.array([pack(values)], pa.binary()) for name, values in (
-                ("docs", np.array(docs, np.int64)), ("sizes", sizes), ("rules", grammar.rules.ravel()),
-                ("lengths", grammar.lengths), ("symbols", grammar.symbols))}})
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, docs, ids, total = TaskContext.get().partitionId(), 0, [], [], 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows = batch.slice(first, 256)
-                for doc, own in zip(rows["doc_id"].to_pylist(), encoder(shared.value).encode([text or "" for text in rows["text"].to_pylist()])):
-                    docs.append(doc)
-                    ids.append(own)
-                    total += len(own)
-                    if total >= SHARD_TOKENS:
-                        yield shard(part, number, docs, ids)
-                        number, docs, ids, total = number + 1, [], [], 0
-        if docs:
-            yield shard(part, number, docs, ids)
+            end = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(end // SHARD_BYTES, prepend=-1)).tolist()
+            for first, last in pairwise([*cuts, batch.num_rows]):
+                ids, sizes = encoder(shared.value).encode(batch["text"][first:last])
+                grammar = compress(ids)
+                values = {"docs": batch["doc_id"][first:last].to_numpy().astype(np.int64), "sizes": sizes, "rules": grammar.rules.ravel(),
+                          "lengths": grammar.lengths, "symbols": grammar.symbols}
+                yield pa.record_batch({
+                    "part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()), "tokens": pa.array([len(ids)], pa.int64()),
+                    **{name: pa.array([pack(own)], pa.binary()) for name, own in values.items()}})
+                before += len(ids)
 
     (docs.repartitionByRange(max(1, size // TEXT_BYTES_PER_TASK), "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, "part int, number int, tokens long, docs binary, sizes binary, rules binary, lengths binary, symbols binary")
+     .mapInArrow(encode, "part int, before long, tokens long, docs binary, sizes binary, rules binary, lengths binary, symbols binary")
      .write.option("compression", "zstd").parquet(path))
 
 
@@ -174,11 +181,9 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     its decoded ids as little-endian unsigned 32-bit integers.
     """
     shards = spark.read.parquet(path)
-    # One number for each part of the writing job; the shards of a part are summed where they are.
+    # One number for each part of the writing job; a shard knows how many ids of its part come before it.
     totals = sorted(shards.groupBy("part").agg(F.sum("tokens").alias("tokens")).collect())
     begin = dict(zip((row["part"] for row in totals), np.append(0, np.cumsum([row["tokens"] for row in totals])).tolist()))
-    earlier = F.coalesce(F.sum("tokens").over(Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = shards.select("part", "number", "tokens").select("part", "number", earlier.alias("earlier"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,11 +194,11 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                 edge = np.append(0, np.cumsum(sizes))
                 data = memoryview(ids.astype("<u4").tobytes())
                 yield pa.record_batch({
-                    "doc_id": pa.array(unpack(value["docs"], np.int64)), "start": pa.array(edge[:-1] + begin[value["part"]] + value["earlier"]),
+                    "doc_id": pa.array(unpack(value["docs"], np.int64)), "start": pa.array(edge[:-1] + begin[value["part"]] + value["before"]),
                     "n_tokens": pa.array(sizes),
                     "ids_crc32": pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(edge.tolist(), edge[1:].tolist())], pa.int64())})
 
-    return shards.join(starts, ["part", "number"]).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
