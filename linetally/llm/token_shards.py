@@ -9,6 +9,7 @@ decoded without the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -66,6 +67,11 @@ class Grammar(NamedTuple):
         return part[begin - int(edge[first]):][:max(end - begin, 0)]
 
 
+def slots(pairs: np.ndarray) -> np.ndarray:
+    """20 bits of hash for each pair."""
+    return pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """Replace pairs of neighbours that occur ``MIN_COUNT`` times or more by new symbols, until that gains little."""
     sequence = ids.astype(np.uint32)
@@ -78,12 +84,16 @@ def compress(ids: np.ndarray) -> Grammar:
         chosen = ordered[first[often]]
         if not len(chosen):
             break
-        which = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        # Looked up by hash; of two pairs in one slot, the other waits for the next round.
+        slot = np.zeros(1 << 20, np.int32)
+        slot[slots(chosen)] = np.arange(len(chosen))
+        which = slot[slots(pairs)]
         at = np.flatnonzero(chosen[which] == pairs)
         # Of neighbouring places only every second one can be replaced.
         run = np.flatnonzero(np.append(True, np.diff(at) > 1))
         at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
-        used, symbol = np.unique(which[at], return_inverse=True)
+        replaced = np.bincount(which[at], minlength=len(chosen)) > 0
+        used, symbol = np.flatnonzero(replaced), (np.cumsum(replaced) - 1)[which[at]]
         new = np.column_stack([chosen[used] >> np.uint64(32), chosen[used] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
         parts = np.where(new >= FIRST_SYMBOL, np.append(lengths, 0)[np.where(new >= FIRST_SYMBOL, new - np.uint32(FIRST_SYMBOL), 0)], 1)
         rules.append(new)
@@ -107,6 +117,8 @@ class WordEncoder(dict):
         super().__init__({"": b""})
         self.tokenizer, self.max_words = Tokenizer.from_str(tokenizer), max_words
         self.tokenizer.encode_special_tokens = True
+        # Words of a to z have nothing to normalise or split.
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one sequence, with an end id after each text, and the number of ids of each text."""
@@ -118,9 +130,11 @@ class WordEncoder(dict):
         distinct = [word.lower() if word.isascii() else word for word in words.dictionary.to_numpy(zero_copy_only=False)]
         if len(self) > self.max_words:
             self.clear()
-        new = list({word for word in distinct if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
+        new = {word for word in distinct if word not in self}
+        plain = {word for word in new if word.isascii() and word.isalpha()}
+        for tokenizer, own in (self.plain, list(plain)), (self.tokenizer, list(new - plain)):
+            for word, found in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
         found = [self[word] for word in distinct]
         ids, size = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
         which = words.indices.to_numpy()
