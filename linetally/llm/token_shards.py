@@ -30,6 +30,8 @@ from linetally.session import fresh_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: Letters before this one are Latin, and each is a character of its own.
+LATIN_END = "\u0250"
 #: First id of the grammar's own symbols, above every token id.
 FIRST_SYMBOL = 1 << 24
 #: Text in a shard, about; a longer document makes a longer shard.
@@ -57,14 +59,28 @@ class Grammar(NamedTuple):
         """The ids from ``begin`` to ``end``; only the symbols that cover them are expanded."""
         edge = np.append(0, np.cumsum(self.sizes()))
         end = int(edge[-1]) if end is None else end
-        first = int(np.searchsorted(edge, begin, "right")) - 1
-        part = self.symbols[first:np.searchsorted(edge, end)]
-        while (new := part >= FIRST_SYMBOL).any():
-            out = np.repeat(part, 1 + new)
-            at = (np.arange(len(part)) + np.cumsum(new) - new)[new]
-            out[at], out[at + 1] = self.rules[part[new] - FIRST_SYMBOL].T
-            part = out
-        return part[begin - int(edge[first]):][:max(end - begin, 0)]
+        first, last = int(np.searchsorted(edge, begin, "right")) - 1, int(np.searchsorted(edge, end))
+        part, edge = self.symbols[first:last], edge[first:last + 1]
+        # Every rule that occurs is expanded once; then all ids are copied to their places together.
+        new = part >= FIRST_SYMBOL
+        rule = part[new] - np.uint32(FIRST_SYMBOL)
+        used = np.flatnonzero(np.bincount(rule, minlength=len(self.rules)))
+        expanded = self.expand((used + FIRST_SYMBOL).astype(np.uint32))
+        place = np.zeros(len(self.rules), np.int64)
+        place[used] = np.cumsum(self.lengths[used]) - self.lengths[used]
+        start = np.arange(len(expanded), len(expanded) + len(part))
+        start[new] = place[rule]
+        ids = np.concatenate([expanded, part])[np.repeat(start - edge[:-1], np.diff(edge)) + np.arange(edge[0], edge[-1])]
+        return ids[begin - int(edge[0]):][:max(end - begin, 0)]
+
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that ``symbols`` stand for, one after the other."""
+        while (new := symbols >= FIRST_SYMBOL).any():
+            longer = np.repeat(symbols, 1 + new)
+            at = (np.arange(len(symbols)) + np.cumsum(new) - new)[new]
+            longer[at], longer[at + 1] = self.rules[symbols[new] - FIRST_SYMBOL].T
+            symbols = longer
+        return symbols
 
 
 def slots(pairs: np.ndarray) -> np.ndarray:
@@ -117,8 +133,10 @@ class WordEncoder(dict):
         super().__init__({"": b""})
         self.tokenizer, self.max_words = Tokenizer.from_str(tokenizer), max_words
         self.tokenizer.encode_special_tokens = True
-        # Words of a to z have nothing to normalise or split.
-        self.plain = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+        # Words of small Latin letters have nothing to normalise or split.
+        parts = json.loads(tokenizer)
+        to_bytes = parts["pre_tokenizer"]["pretokenizers"][-1]
+        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": to_bytes, "added_tokens": []}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one sequence, with an end id after each text, and the number of ids of each text."""
@@ -131,7 +149,7 @@ class WordEncoder(dict):
         if len(self) > self.max_words:
             self.clear()
         new = {word for word in distinct if word not in self}
-        plain = {word for word in new if word.isascii() and word.isalpha()}
+        plain = {word for word in new if word.isalpha() and (word.isascii() or word.islower() and max(word) < LATIN_END)}
         for tokenizer, own in (self.plain, list(plain)), (self.tokenizer, list(new - plain)):
             for word, found in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
