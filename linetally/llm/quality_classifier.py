@@ -135,8 +135,7 @@ def document_quality(spark: SparkSession, source_dir: str, threshold: float = TH
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
     score = quality_score(spark, fit_quality(docs, labels.where(~held_out)), F.col("text"))
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).select(
-        "*",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+        "*", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
