@@ -3,7 +3,8 @@
 Passages of documents and items are TF-IDF vectors over the items' words, with
 frequencies counted in all documents. A randomised SVD of the items' vectors
 gives a latent space for each group of items; passages are projected into it
-and those at a high cosine to an item are candidates. A candidate is a leak if
+and those that hold enough of an item's weight are candidates, whatever else
+they say. A candidate is a leak if
 the longest common subsequence of words covers most of the item, or covers half
 of it and the item's answer is there too.
 """
@@ -24,9 +25,10 @@ from linetally.llm.words import Words, hash_texts, text_slices
 STRETCH = 32
 #: Items that share one latent space. A space has up to as many dimensions, so no item is lost in it.
 GROUP_ITEMS = 256
-#: Words in more than this share of the documents say nothing about an item.
-COMMON = 0.1
-COSINE = 0.35
+#: Weight of a word that every document has.
+LEAST_WEIGHT = 0.1
+#: Share of an item's squared weights that a passage must hold to be compared word by word.
+SHARE = 0.12
 #: Share of an item's words, in order, that makes a leak: alone, and together with the answer.
 COPIED, REWORDED = 0.7, 0.5
 SLICE_BYTES = 2 << 20
@@ -40,6 +42,7 @@ class ItemGroup(NamedTuple):
     weights: np.ndarray
     projection: np.ndarray
     latent: np.ndarray
+    least: np.ndarray
 
 
 def positions(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,25 +115,28 @@ def prepare_items(docs: DataFrame, items: DataFrame) -> list[ItemGroup]:
     answers = [last[first:stop - 1] for first, stop in zip(bounds, bounds[1:])]
     vocabulary = np.unique(words)
     frequency, documents = document_frequencies(docs, vocabulary)
-    weight = np.where(frequency <= COMMON * documents, np.log((documents + 1) / (frequency + 1)) + 1e-3, 0.0)
+    # No document can match a word that none has, so such words do not count against an item.
+    weight = np.where(frequency > 0, np.log((documents + 1) / (frequency + 1)) + LEAST_WEIGHT, 0.0)
+    known = [np.count_nonzero(weight[np.searchsorted(vocabulary, text)]) for text in texts]
     groups = []
     for first in range(0, len(rows), GROUP_ITEMS):
-        own = [i for i in range(first, min(first + GROUP_ITEMS, len(rows))) if len(texts[i])]
+        own = [i for i in range(first, min(first + GROUP_ITEMS, len(rows))) if len(texts[i]) and known[i] >= REWORDED * len(texts[i])]
         if not own:
             continue
         local = np.unique(np.concatenate([texts[i] for i in own]))
         weights = weight[np.searchsorted(vocabulary, local)]
         local, weights = local[weights > 0], weights[weights > 0]
-        if not len(local):
-            continue
         vectors = np.zeros((len(own), len(local)))
         for row, i in enumerate(own):
             _, at = positions(local, texts[i])
             np.add.at(vectors[row], at, weights[at])
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        norms = np.linalg.norm(vectors, axis=1)
+        vectors /= norms[:, None]
+        # A passage can hold only a part of a longer item.
+        least = SHARE * norms * np.minimum(1, [2 * STRETCH / len(texts[i]) for i in own])
         space = randomised_svd(docs.sparkSession, vectors, min(len(own), len(local)))
         groups.append(ItemGroup([rows[i]["item_id"] for i in own], [texts[i] for i in own], [answers[i] for i in own], local,
-                                weights, (space * weights[:, None]).astype(np.float32), (vectors @ space).astype(np.float32)))
+                                weights, (space * weights[:, None]).astype(np.float32), (vectors @ space).astype(np.float32), least))
     return groups
 
 
@@ -170,11 +176,11 @@ def candidates(words: np.ndarray, bounds: np.ndarray, group: ItemGroup) -> Itera
         joined = np.flatnonzero(np.diff(numbers) == 1)
         latent[joined] += latent[joined + 1].copy()
         length[joined] += length[joined + 1].copy()
-        cosine = latent @ group.latent.T / np.sqrt(length)[:, None]
-        for row, item in zip(*np.nonzero(cosine >= COSINE)):
+        shared = latent @ group.latent.T
+        for row, item in zip(*np.nonzero(shared >= group.least)):
             if row < 4096:
                 of = int(text[part[row]])
-                yield of, int(bounds[of] + (numbers[row] - base[of]) * STRETCH), int(item), min(float(cosine[row, item]), 1.0)
+                yield of, int(bounds[of] + (numbers[row] - base[of]) * STRETCH), int(item), min(float(shared[row, item] / np.sqrt(length[row])), 1.0)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -66,6 +66,16 @@ def test_leaks_word_for_word_and_reworded(spark):
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(11, 1), (12, 2), (13, 1)}
 
 
+def test_leaks_that_many_documents_share(spark):
+    items = spark.createDataFrame([(i, prose(i, 30, 5000)) for i in range(1, 80)], "item_id int, text string")
+    # Copies stand among words of other items, which are rarer.
+    parts = {i: [prose(i % 70 + more, 12, 5000) for more in (5, 9)] for i in range(60)}
+    docs = spark.createDataFrame([(i, (" " + prose(1, 30, 5000) + " " if i % 3 == 0 else " ").join(ends)) for i, ends in parts.items()], "doc_id long, text string")
+    assert {(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(docs, items).collect()} == {(i, 1) for i in parts if i % 3 == 0}
+    alone = spark.createDataFrame([(7, prose(1, 30, 5000))], "doc_id long, text string")
+    assert [(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(alone, items).collect()] == [(7, 1)]
+
+
 def test_leaks_without_items_or_documents(spark):
     docs, items = table(spark, odd_texts()), spark.createDataFrame([], "item_id int, text string")
     assert decontamination.find_leaks(docs, items).count() == 0
