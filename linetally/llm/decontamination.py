@@ -32,12 +32,14 @@ SHARE = 0.12
 #: Share of an item's words, in order, that makes a leak: alone, and together with the answer.
 COPIED, REWORDED = 0.7, 0.5
 SLICE_BYTES = 2 << 20
+#: Marks that may follow a word of an answer.
+MARKS = ".,;:!?…\"')]}”’»。，！？"
 
 
 class ItemGroup(NamedTuple):
     ids: list
     words: list[np.ndarray]
-    answers: list[np.ndarray]
+    answers: list[list[str]]
     vocabulary: np.ndarray
     weights: np.ndarray
     projection: np.ndarray
@@ -52,6 +54,11 @@ def positions(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np
     return found, at[found]
 
 
+def bare_words(text: bytes) -> list[str]:
+    """The words without the marks at their ends; A-Z count as a-z."""
+    return [word.rstrip(MARKS) or word for word in map(bytes.decode, text.lower().split())]
+
+
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -110,9 +117,7 @@ def prepare_items(docs: DataFrame, items: DataFrame) -> list[ItemGroup]:
     texts = [words[first:last] for first, last in zip(bounds, bounds[1:])]
     # The answer of an item is its last sentence.
     ends = [row["text"].rstrip(" \t\n.!?") for row in rows]
-    last, bounds = hash_texts(pa.array([end[max(end.rfind(mark) for mark in (". ", "! ", "? ", ".\n", "\n")) + 1:] for end in ends], pa.string()), caseless=True)
-    # Its last word may have lost its full stop.
-    answers = [last[first:stop - 1] for first, stop in zip(bounds, bounds[1:])]
+    answers = [bare_words(end[max(end.rfind(mark) for mark in (". ", "! ", "? ", ".\n", "\n")) + 1:].encode()) for end in ends]
     vocabulary = np.unique(words)
     frequency, documents = document_frequencies(docs, vocabulary)
     # No document can match a word that none has, so such words do not count against an item.
@@ -207,7 +212,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                         covered = common_subsequence(wanted, words[near]) / len(wanted)
                         if covered < REWORDED:
                             continue
-                        answered = common_subsequence(answer, words[near]) == len(answer) > 0
+                        passage = iter(bare_words(data[found.start[near.start]:found.end[near.stop - 1]].tobytes()))
+                        answered = bool(answer) and all(word in passage for word in answer)
                         if covered >= COPIED or answered:
                             key = first + text, group.ids[item]
                             best[key] = max(best.get(key, (0.0, 0.0, False)), (covered, cosine, answered))

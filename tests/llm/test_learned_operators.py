@@ -76,6 +76,17 @@ def test_leaks_that_many_documents_share(spark):
     assert [(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(alone, items).collect()] == [(7, 1)]
 
 
+def test_leaks_by_the_whole_answer(spark):
+    # Invented questions, answered in one word and in three.
+    asked = [prose(i, 40, 5000).rstrip(".,") for i in (1, 2)]
+    items = spark.createDataFrame([(1, asked[0] + "? Lisbon."), (2, asked[1] + "? Seven blue lamps.")], "item_id int, text string")
+    reworded = [" ".join("otherwise" if i % 5 in (1, 3) else word for i, word in enumerate(text.split(" "))) for text in asked]
+    texts = [reworded[0] + " (so Lisbon, they say)", reworded[0] + " so Madrid", reworded[1] + " seven blue lamps!", reworded[1] + " seven blue birds"]
+    docs = spark.createDataFrame([*enumerate(texts), *((100 + i, prose(100 + i, 80, 5000)) for i in range(40))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(row["doc_id"], row["item_id"], row["has_answer"]) for row in found} == {(0, 1, True), (2, 2, True)}
+
+
 def test_leaks_without_items_or_documents(spark):
     docs, items = table(spark, odd_texts()), spark.createDataFrame([], "item_id int, text string")
     assert decontamination.find_leaks(docs, items).count() == 0
