@@ -1,10 +1,8 @@
 """Find documents that contain benchmark items, word for word or reworded.
 
 Passages of documents and items are TF-IDF vectors over the items' words, with
-frequencies counted in all documents. A randomised SVD of the items' vectors
-gives a latent space for each group of items; passages are projected into it
-and those that hold enough of an item's weight are candidates, whatever else
-they say. A candidate is a leak if
+frequencies counted in all documents. Passages that hold enough of an item's
+weight are candidates, whatever else they say. A candidate is a leak if
 the longest common subsequence of words covers most of the item, or covers half
 of it and the item's answer is there too.
 """
@@ -23,7 +21,7 @@ from linetally.llm.words import Words, hash_texts, text_slices
 
 #: A passage is two neighbouring stretches of so many words.
 STRETCH = 32
-#: Items that share one latent space. A space has up to as many dimensions, so no item is lost in it.
+#: Items that passages are held against at once.
 GROUP_ITEMS = 256
 #: Weight of a word that every document has.
 LEAST_WEIGHT = 0.1
@@ -32,6 +30,8 @@ SHARE = 0.12
 #: Share of an item's words, in order, that makes a leak: alone, and together with the answer.
 COPIED, REWORDED = 0.7, 0.5
 SLICE_BYTES = 2 << 20
+#: Stretches that are compared at once.
+PART = 1024
 #: Marks that may follow a word of an answer.
 MARKS = ".,;:!?…\"')]}”’»。，！？"
 
@@ -42,8 +42,7 @@ class ItemGroup(NamedTuple):
     answers: list[list[str]]
     vocabulary: np.ndarray
     weights: np.ndarray
-    projection: np.ndarray
-    latent: np.ndarray
+    products: np.ndarray
     least: np.ndarray
 
 
@@ -83,30 +82,8 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
     return frequency, rows
 
 
-def randomised_svd(spark: SparkSession, vectors: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """The leading right singular vectors, as columns; the products with the rows of ``vectors`` are made on the executors."""
-    rows = spark.createDataFrame(pa.table({"row": pa.array([row.tobytes() for row in vectors], pa.binary())}))
-
-    def squared(basis: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast(basis)
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                own = np.frombuffer(b"".join(batch["row"].to_pylist()), np.float64).reshape(batch.num_rows, -1)
-                yield pa.record_batch({"part": pa.array([(own.T @ (own @ shared.value)).tobytes()], pa.binary())})
-
-        parts = rows.mapInArrow(multiply, "part binary").toLocalIterator()
-        return sum((np.frombuffer(part["part"], np.float64).reshape(basis.shape) for part in parts), np.zeros(basis.shape))
-
-    basis = np.random.default_rng(3).standard_normal((vectors.shape[1], rank))
-    for _ in range(rounds):
-        basis, _ = np.linalg.qr(squared(basis))
-    _, turn = np.linalg.eigh(basis.T @ squared(basis))
-    return basis @ turn[:, ::-1]
-
-
 def prepare_items(docs: DataFrame, items: DataFrame) -> list[ItemGroup]:
-    """Latent spaces of the benchmark's items; items without text or id are left out.
+    """The benchmark's items as vectors; items without text or id are left out.
 
     The benchmark is the stated query set. It is read in groups of
     ``GROUP_ITEMS``, and every document is held against every group.
@@ -139,9 +116,8 @@ def prepare_items(docs: DataFrame, items: DataFrame) -> list[ItemGroup]:
         vectors /= norms[:, None]
         # A passage can hold only a part of a longer item.
         least = SHARE * norms * np.minimum(1, [2 * STRETCH / len(texts[i]) for i in own])
-        space = randomised_svd(docs.sparkSession, vectors, min(len(own), len(local)))
         groups.append(ItemGroup([rows[i]["item_id"] for i in own], [texts[i] for i in own], [answers[i] for i in own], local,
-                                weights, (space * weights[:, None]).astype(np.float32), (vectors @ space).astype(np.float32), least))
+                                weights, (vectors * weights).T.astype(np.float32, order="C"), least))
     return groups
 
 
@@ -170,20 +146,19 @@ def candidates(words: np.ndarray, bounds: np.ndarray, group: ItemGroup) -> Itera
     stretch = base[text] + (found - bounds[text]) // STRETCH
     cut = np.flatnonzero(np.append(True, np.diff(stretch) > 0))
     number = stretch[cut]
-    for first in range(0, len(cut), 4096):
+    for first in range(0, len(cut), PART):
         # One stretch more, as the last passage reaches into it.
-        part = cut[first:first + 4097]
-        stop = cut[first + 4097] if first + 4097 < len(cut) else len(found)
+        part = cut[first:first + PART + 1]
+        stop = cut[first + PART + 1] if first + PART + 1 < len(cut) else len(found)
         own = at[part[0]:stop]
-        latent = np.add.reduceat(group.projection[own], part - part[0])
+        shared = np.add.reduceat(group.products[own], part - part[0])
         length = np.add.reduceat(group.weights[own] ** 2, part - part[0])
-        numbers = number[first:first + 4097]
+        numbers = number[first:first + PART + 1]
         joined = np.flatnonzero(np.diff(numbers) == 1)
-        latent[joined] += latent[joined + 1].copy()
+        shared[joined] += shared[joined + 1].copy()
         length[joined] += length[joined + 1].copy()
-        shared = latent @ group.latent.T
         for row, item in zip(*np.nonzero(shared >= group.least)):
-            if row < 4096:
+            if row < PART:
                 of = int(text[part[row]])
                 yield of, int(bounds[of] + (numbers[row] - base[of]) * STRETCH), int(item), min(float(shared[row, item] / np.sqrt(length[row])), 1.0)
 
@@ -200,12 +175,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spaces = [ItemGroup(*group) for group in shared.value]
+        prepared = [ItemGroup(*group) for group in shared.value]
         for batch in batches:
             for first, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 found = Words(data, offsets, caseless=True)
                 words, best = found.hashes(), {}
-                for group in spaces:
+                for group in prepared:
                     for text, begin, item, cosine in candidates(words, found.bounds, group):
                         wanted, answer = group.words[item], group.answers[item]
                         near = slice(max(begin - len(wanted), found.bounds[text]), min(begin + 2 * STRETCH + len(wanted), found.bounds[text + 1]))
