@@ -7,8 +7,9 @@ most one word apart, and equal hashes verify the edit distance. A line whose
 halves occur nowhere else has no such neighbour; only the other lines send
 their variants.
 
-Lines of fewer than ``MIN_WORDS`` words are headings, list items and the like:
-they are never removed.
+In lines of fewer than ``MIN_WORDS`` words one word makes a different heading
+or list item, so they go only if repeated word for word. Lines without words
+stay.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _INVERSE = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 
 
 class Lines:
-    """The lines of some texts that have ``min_words`` words or more.
+    """The lines of some texts that have words; those with ``min_words`` or more are ``long``.
 
     ``row`` is the text of a line and ``number`` its place among the text's
     lines, from 0; ``first`` to ``last`` are its words in one long sequence.
@@ -48,15 +49,17 @@ class Lines:
         words, row, number = map(np.concatenate, (hashes, rows, numbers))
         first = np.flatnonzero(np.append(True, (np.diff(row) > 0) | (np.diff(number) > 0))[:len(row)])
         last = np.append(first[1:], len(words))[:len(first)]
-        long = last - first >= min_words
-        self.first, self.last = first[long], last[long]
-        self.row, self.number, self.size = row[self.first], number[self.first], self.last - self.first
+        self.first, self.last = first, last
+        self.row, self.number, self.size = row[first], number[first], last - first
+        self.long = self.size >= min_words
         power, self.inverse = np.full(len(words) + 1, _BASE), np.full(len(words) + 2, _INVERSE)
         power[0] = self.inverse[0] = 1
         np.cumprod(power, out=power)
         np.cumprod(self.inverse, out=self.inverse)
         self.sums = np.append(np.uint64(0), np.cumsum(words * power[:-1]))
-        self.hash = self.span(self.first, self.last)
+        whole = self.span(first, last)
+        # A short line is not the neighbour of a long one that has one word more.
+        self.hash = np.where(self.long, whole, self.salted(whole, 4))
 
     def span(self, first: np.ndarray, last: np.ndarray, *salt: np.ndarray | int) -> np.ndarray:
         """Hash of the words ``first`` to ``last`` and of the numbers ``salt``."""
@@ -68,27 +71,29 @@ class Lines:
             value = mix(value) + np.asarray(extra).astype(np.uint64)
         return mix(value)
 
-    def halves(self) -> np.ndarray:
-        """Four hashes for each line, of which lines one word apart share one.
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        """(line, hash), four for each long line, of which lines one word apart share one; a short line has its own hash.
 
         A change leaves the first or the second half as it is. Halves are taken
         at the line's own length and at one word less, for a shorter neighbour.
         """
-        keys = []
-        for size in (self.size, self.size - 1):
+        long, short = np.flatnonzero(self.long), np.flatnonzero(~self.long)
+        first, last, keys = self.first[long], self.last[long], [self.hash[short]]
+        for size in (self.size[long], self.size[long] - 1):
             half = size // 2
-            keys += [self.span(self.first, self.first + half, size, 1), self.span(self.last - (size - half), self.last, size, 2)]
-        return np.column_stack(keys)
+            keys += [self.span(first, first + half, size, 1), self.span(last - (size - half), last, size, 2)]
+        return np.concatenate([short, long, long, long, long]), np.concatenate(keys)
 
     def neighbourhood(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(line, hash) of the variants of the lines ``which``.
+        """(line, hash) of the lines ``which`` and of the variants of the long ones.
 
         Lines with an equal even hash are the same or differ in one word. An
         odd hash stands for a line that is one word longer than the line with
         the even hash next to it.
         """
-        size = self.size[which]
-        line = np.repeat(which, size)
+        long = which[self.long[which]]
+        size = self.size[long]
+        line = np.repeat(long, size)
         place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
         first, last = self.first[line], self.last[line]
         out = first + place
@@ -99,11 +104,11 @@ class Lines:
 
 
 def nearby(lines: Lines, answer: pa.Table) -> np.ndarray:
-    """Lines that may have a neighbour: a half occurs elsewhere, or twice here."""
-    keys = lines.halves()
+    """Lines that may have a neighbour: a half, or a short line, occurs elsewhere, or twice here."""
+    line, keys = lines.halves()
     distinct, which, count = np.unique(keys, return_inverse=True, return_counts=True)
     shared = (count > 1) | np.isin(distinct, all_hashes(answer))
-    return np.flatnonzero(shared[which.reshape(keys.shape)].any(1))
+    return np.unique(line[shared[which]])
 
 
 def matches(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +126,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """The documents without their repeated lines, with ``n_lines`` and ``n_removed`` added.
 
     A line goes if a document with a smaller doc_id, or an earlier line of its
-    own, has a line at most one word apart; this is judged on the input, not on
+    own, has a line at most one word apart, or the same line if it has fewer than
+    ``min_words`` words; this is judged on the input, not on
     what is left. Other columns stay as they are. Null texts become empty;
     rows with a null doc_id are left out, as they have no place in the order.
     """
@@ -133,8 +139,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     def seeds(key: tuple, table: pa.Table) -> pa.Table:
         lines = Lines(table["text"], min_words)
-        _, once = np.unique(lines.hash, return_index=True)
-        keys, count = np.unique(lines.halves()[once], return_counts=True)
+        once = np.zeros(len(lines.hash), bool)
+        once[np.unique(lines.hash, return_index=True)[1]] = True
+        line, keys = lines.halves()
+        keys, count = np.unique(keys[once[line]], return_counts=True)
         several = (count > 1).astype(np.uint8)
         return as_table([(key[0].as_py(), bucket, pack(keys[at]), pack(several[at])) for bucket, at in ranges(keys, buckets)],
                         ["block", "bucket", "hashes", "several"])

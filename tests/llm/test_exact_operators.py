@@ -101,9 +101,11 @@ def test_repeated_lines_go(docs, texts):
         left = []
         for line in (text or "").split("\n"):
             own = words(line)
-            repeated = len(own) >= line_dedup.MIN_WORDS and any(near(own, other) for other in earlier)
             if len(own) >= line_dedup.MIN_WORDS:
-                earlier.append(own)
+                repeated = any(near(own, other) for other in earlier if len(other) >= line_dedup.MIN_WORDS)
+            else:
+                repeated = bool(own) and own in earlier
+            earlier.append(own)
             if not repeated:
                 left.append(line)
         assert found[doc]["text"] == "\n".join(left)
@@ -116,6 +118,15 @@ def test_word_added_or_left_out_is_a_repeated_line(spark):
     assert {row["doc_id"]: row["n_removed"] for row in line_dedup.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
+def test_short_lines_go_if_repeated_word_for_word(spark):
+    # Invented boilerplate; the second line has no spaces.
+    texts = ["All rights reserved.\n版权所有未经许可不得转载本站内容\n\none two three four five six seven", "All  rights reserved.\n\nAll rights waived.",
+             "版权所有未经许可不得转载本站内容\none two three four five six seven eight"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row["doc_id"]: row["text"] for row in line_dedup.drop_repeated_lines(docs).collect()} == {
+        0: texts[0], 1: "\nAll rights waived.", 2: "one two three four five six seven eight"}
+
+
 def test_counts_of_quality_rules(docs, texts):
     for row in quality_rules.judge(quality_rules.document_counts(docs), quality_rules.default_rules()).collect():
         text = texts[row["doc_id"]] or ""
