@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from linetally.llm.blocks import all_hashes, as_table, deal, met_twice, pack, ranges, smallest, unpack
+from linetally.llm.blocks import BLOCK_BYTES, all_hashes, as_table, deal, met_twice, pack, ranges, smallest, unpack
 from linetally.llm.words import Words, mix, text_slices
 
 MIN_WORDS = 8
@@ -122,7 +122,7 @@ def matches(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(odd, least[0][which], least.min(0)[which])
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents without their repeated lines, with ``n_lines`` and ``n_removed`` added.
 
     A line goes if a document with a smaller doc_id, or an earlier line of its
@@ -134,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     kept = [name for name in docs.columns if name not in ("doc_id", "text")]
     # Other columns travel as one, so their names can be anything.
     packed = docs.where("doc_id is not null").select("doc_id", "text", F.struct(F.lit(0).alias("_"), *kept).alias("more"))
-    blocks, buckets = deal(packed, "more")
+    blocks, buckets = deal(packed, "more", block_bytes=block_bytes)
     by_block = blocks.groupBy("block")
 
     def seeds(key: tuple, table: pa.Table) -> pa.Table:
@@ -157,10 +157,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     def earlier(table: pa.Table) -> pa.Table:
         hashes = [unpack(x.as_py(), np.uint64) for x in table["hashes"]]
         docs = np.concatenate([unpack(x.as_py(), np.int64) for x in table["docs"]])
-        again = matches(np.concatenate(hashes), docs) < docs
+        every = np.concatenate(hashes)
+        nearest = matches(every, docs)
+        # Owners of an odd hash need not be neighbours of each other: each of them is held against the answer.
+        again = (nearest < docs) | ((every & np.uint64(1) == 1) & (nearest < np.iinfo(np.int64).max))
         cuts = np.cumsum([0, *map(len, hashes)])
-        return as_table([(block, pack(own[again[first:last]])) for block, own, first, last in
-                         zip(table["block"].to_pylist(), hashes, cuts, cuts[1:])], ["block", "hashes"])
+        return as_table([(block, pack(own[again[first:last]]), pack(nearest[first:last][again[first:last]])) for block, own, first, last in
+                         zip(table["block"].to_pylist(), hashes, cuts, cuts[1:])], ["block", "hashes", "docs"])
 
     def remove(table: pa.Table, answer: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -168,7 +171,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         found = pa.compute.equal(answer["step"], 2)
         line, hashes = lines.neighbourhood(nearby(lines, answer.filter(pa.compute.invert(found))))
         # Rows are in doc_id order and so are lines: the smallest line is the earliest.
-        again = (matches(hashes, line) < line) | np.isin(hashes, all_hashes(answer.filter(found)))
+        again = matches(hashes, line) < line
+        other = answer.filter(found)
+        told, least, _ = smallest(all_hashes(other), np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), np.int64) for x in other["docs"])]))
+        known = np.flatnonzero(np.isin(hashes, told))
+        again[known] |= least[np.searchsorted(told, hashes[known])] < table["doc_id"].to_numpy()[lines.row[line[known]]]
         gone: dict[int, set[int]] = {}
         for at in np.unique(line[again]).tolist():
             gone.setdefault(int(lines.row[at]), set()).add(int(lines.number[at]))
@@ -187,8 +194,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     seeded = by_block.applyInArrow(seeds, "block int, bucket int, hashes binary, several binary")
     shared = seeded.groupBy("bucket").applyInArrow(met_twice, answer)
     sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(variants, "block int, bucket int, hashes binary, docs binary")
-    found = sent.groupBy("bucket").applyInArrow(earlier, answer)
-    answers = shared.withColumn("step", F.lit(1)).union(found.withColumn("step", F.lit(2)))
+    found = sent.groupBy("bucket").applyInArrow(earlier, f"{answer}, docs binary")
+    answers = shared.withColumns({"docs": F.lit(None).cast("binary"), "step": F.lit(1)}).union(found.withColumn("step", F.lit(2)))
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), packed.schema["more"],
                          StructField("n_lines", LongType()), StructField("n_removed", LongType())])
     result = by_block.cogroup(answers.groupBy("block")).applyInArrow(remove, schema)

@@ -83,8 +83,9 @@ def test_passages_of_earlier_documents_are_marked(docs, texts):
     assert any(found.values())
 
 
-def test_repeated_lines_go(docs, texts):
-    result = line_dedup.drop_repeated_lines(docs)
+@pytest.mark.parametrize("block_bytes", [line_dedup.BLOCK_BYTES, 5000])
+def test_repeated_lines_go(docs, texts, block_bytes):
+    result = line_dedup.drop_repeated_lines(docs, block_bytes=block_bytes)
     assert result.columns == ["doc_id", "text", "score", "block", "n_lines", "n_removed"]
     found = {row["doc_id"]: row for row in result.collect()}
 
@@ -118,6 +119,16 @@ def test_word_added_or_left_out_is_a_repeated_line(spark):
     assert {row["doc_id"]: row["n_removed"] for row in line_dedup.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
+@pytest.mark.parametrize("block_bytes", [line_dedup.BLOCK_BYTES, 500])
+def test_neighbours_of_one_line_in_any_block(spark, block_bytes):
+    # The first and the third are two words apart, the second is one word from both.
+    lines = [f"one{i} two{i} three{i} four five six seven eight" for i in range(100)]
+    texts = [text for line in lines for text in (f"zero {line}", line, f"{line} nine")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row["doc_id"]: row["n_removed"] for row in line_dedup.drop_repeated_lines(docs, block_bytes=block_bytes).collect()} == {
+        i: int(i % 3 > 0) for i in range(len(texts))}
+
+
 def test_short_lines_go_if_repeated_word_for_word(spark):
     # Invented boilerplate; the second line has no spaces.
     texts = ["All rights reserved.\n版权所有未经许可不得转载本站内容\n\none two three four five six seven", "All  rights reserved.\n\nAll rights waived.",
