@@ -34,7 +34,7 @@ BUCKETS = 1 << 16
 SCRIPT_SHARE = 0.02
 #: Cost of changing the language between two words, in nats.
 SWITCH_PENALTY = 12.0
-#: The model learns from about so many documents at most, chosen by a hash of doc_id.
+#: The model learns from about so many documents of each language at most, chosen by a hash of doc_id.
 MAX_DOCUMENTS = 20_000
 SLICE_BYTES = 8 << 20
 
@@ -93,8 +93,9 @@ def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Langua
     one number for each language, bucket and script.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = min(1.0, max_documents / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    chosen = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30)) < F.lit(max_documents * float(1 << 30)) / F.col("size")
+    known = known.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

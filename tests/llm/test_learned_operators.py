@@ -33,6 +33,13 @@ def test_spans_of_mixed_text(spark):
     assert [(found[i]["lang_pred"], found[i]["score"], len(found[i]["spans"])) for i in (2, 3, 4)] == [("und", 0, 0), ("und", 0, 0), ("el", 1, 1)]
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented texts under invented language codes.
+    rows = [(i, prose(i, 5), "common") for i in range(2000)] + [(2000 + i, prose(i, 5), f"rare{i % 6}") for i in range(12)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit_languages(known, max_documents=50).languages == ["common", *(f"rare{i}" for i in range(6))]
+
+
 def test_best_path_equals_all_paths():
     rng = np.random.default_rng(5)
     score = rng.normal(size=(14, 3))
