@@ -52,11 +52,11 @@ class Words:
     """Where the words of some texts lie, and a 64-bit hash of each.
 
     ``start`` and ``end`` are byte positions; the words of text ``i`` are
-    ``bounds[i]`` to ``bounds[i + 1]``.
+    ``bounds[i]`` to ``bounds[i + 1]``. ``between`` marks the bytes that part words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, caseless: bool = False):
-        inside = ~SPACE[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, caseless: bool = False, between: np.ndarray = SPACE):
+        inside = ~between[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         edge[1:-1] |= inside[1:] != inside[:-1]
