@@ -47,3 +47,9 @@ def explode_tokens(df: DataFrame, col: str = "line", sep: str = ",",
     exploded = df.select(*keep, F.posexplode(line_tokens(col, sep)).alias("position", "raw"))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"),
                            normalize_token("raw").alias("token"))
+
+
+def words(text: str | Column) -> Column:
+    """The upper-case pieces of a text between characters up to U+0020, as an array; NULL gives none."""
+    pieces = F.split(F.upper(F.coalesce(_col(text), F.lit(""))), r"[\x00-\x20]+", -1)
+    return F.array_remove(pieces, "")
