@@ -18,10 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One element named row, whatever it contains, and nothing after it.  Whether
-# its content is well formed is left to the parser.
-_ONE_ROW_ELEMENT = (r"""\A\s*<row(?:\s+[^\s=<>/"']+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*+\s*"""
-                    r"""(?:/>|>[^<]*+(?:<(?!/row\s*>)[^<]*+)*+</row\s*>)\s*\z""")
+# A row without content or a bracket in its values, as nearly all are.
+_PLAIN_ROW = r"\A\s*<row(?:\s[^<>]*)?/>\s*\z"
+_ATTRIBUTES = r"""(?:\s+[^\s=<>/"']+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*+\s*"""
+# One element named row and nothing after it.  Whether its content is well
+# formed is left to the parser.
+_ONE_ROW_ELEMENT = rf"\A\s*<row{_ATTRIBUTES}(?:/>|>[^<]*+(?:<(?!/row\s*>)[^<]*+)*+</row\s*>)\s*\z"
+# A row that holds another end of a row: one inside it, or several rows on a line.
+_FROM_ROW_TO_ROW = rf"(?s)\A\s*<row{_ATTRIBUTES}>.*</row\s*>\s*\z"
+# Name of an element put around a line; a line that names it itself could end it early.
+_ROOT = "around-the-line"
 # Lines that frame a dump rather than carry rows.
 _XML_DECLARATION = r"\A\s*<\?xml[^<]*\?>\s*\z"
 _BLANK = r"\A\s*\z"
@@ -33,6 +39,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _one_row(line: Column) -> Column:
+    """True for lines that are one element named row; content that is not well formed may pass."""
+    # Under a root of their own, rows that follow each other are several, and rows inside a row are not.
+    rooted = F.from_xml(F.concat(F.lit(f"<{_ROOT}>"), line, F.lit(f"</{_ROOT}>")), "row array<string>", {"mode": "PERMISSIVE"})
+    single = ~line.contains(_ROOT) & F.coalesce(F.size(rooted["row"]) == 1, F.lit(False))
+    # The costlier tests only run where the ones before them fail.
+    return line.rlike(_PLAIN_ROW) | line.rlike(_ONE_ROW_ELEMENT) | (line.rlike(_FROM_ROW_TO_ROW) & single)
+
+
 def parse_xml_rows(lines: DataFrame, attributes: Sequence[str], line_col: str = "line",
                    keep: Sequence[str] = ()) -> DataFrame:
     """``keep…, is_row, attributes…`` for every line.
@@ -43,7 +58,7 @@ def parse_xml_rows(lines: DataFrame, attributes: Sequence[str], line_col: str =
     schema = ", ".join([f"`_{a}` string" for a in attributes] + [f"`{_MALFORMED}` string"])
     options = {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"}
     shaped = lines.select(*keep, F.col(line_col).alias("_line"),
-                          F.col(line_col).rlike(_ONE_ROW_ELEMENT).alias("_shaped"))
+                          _one_row(F.col(line_col)).alias("_shaped"))
     parse = F.when(F.col("_shaped"), F.from_xml(F.col("_line"), schema, options))
     parsed = shaped.select(*keep, "_shaped", F.explode(F.array(parse)).alias("_x"))
     # from_xml gives NULL for a row with none of the requested attributes,

@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text whose marked words are looked up together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Bytes of words that a worker remembers, about; beyond them it starts anew.
-MEMORY_BYTES = 8 << 20
+MEMORY_BYTES = 2 << 20
+WORDS_AT_ONCE = 1 << 14
 
 
 def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -65,7 +66,7 @@ class MarkedWords:
 
 
 class Remembered(dict):
-    """What ``work`` finds for words; all new ones of a call are worked on together."""
+    """What ``work`` finds for words; new ones are worked on many at a time."""
 
     def __init__(self, work: Callable[[list[bytes]], list]):
         super().__init__()
@@ -76,9 +77,10 @@ class Remembered(dict):
             self.clear()
             self.size = 0
         new = [word for word in words if word not in self]
-        if new:
-            self.update(zip(new, self.work(new)))
-            self.size += sum(map(len, new))
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            part = new[first:first + WORDS_AT_ONCE]
+            self.update(zip(part, self.work(part)))
+            self.size += sum(map(len, part))
         return [self[word] for word in words]
 
 

@@ -151,7 +151,7 @@ def read_tokenizer(tokenizer_dir: str | None = None) -> str:
         return file.read()
 
 
-def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, block_bytes: int = BLOCK_BYTES // 2) -> DataFrame:
     """Align the tokens of each whole text, with a space put before it, and weigh its links.
 
     Gives doc_id; ``n_a``, ``n_b``, ``n_groups`` and ``n_links``; ``groups`` as

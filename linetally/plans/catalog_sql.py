@@ -10,8 +10,10 @@ analyst would in a SQL shell.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.functions.fields import is_blank
 from linetally.operators.joins import fits_broadcast
@@ -59,16 +61,32 @@ def squad_external_table_load(spark: SparkSession, source_dir: str, location: st
                                SQUAD_COLUMNS, location)
 
 
-def load_tables(spark: SparkSession, source_dir: str) -> str:
-    """Load champions and squad into a new database and return its name, for any number of the statements below."""
-    database = fresh_name("linetally")
-    load_champions(spark, source_dir, database)
-    load_squad(spark, source_dir, database)
+LOADERS = {"champions": load_champions, "squad": load_squad}
+
+
+def load_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> str:
+    """Load champions and squad into a database and return its name, for any number of the statements below.
+
+    Without a name the database is a new one. A table that the database has
+    already is left as it is.
+    """
+    database = database or fresh_name("linetally")
+    for table, load in LOADERS.items():
+        if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
+            load(spark, source_dir, database)
     return database
 
 
+def _table(spark: SparkSession, source_dir: str, table: str, database: str | None) -> str:
+    """The name of one loaded table; it alone is loaded first where no database is given."""
+    if not database:
+        database = fresh_name("linetally")
+        LOADERS[table](spark, source_dir, database)
+    return f"`{database}`.`{table}`"
+
+
 def _tables(spark: SparkSession, source_dir: str, database: str | None) -> tuple[str, str]:
-    """The loaded tables' names; they are loaded first only where no database is given."""
+    """The names of both loaded tables; they are loaded first only where no database is given."""
     database = database or load_tables(spark, source_dir)
     return f"`{database}`.`champions`", f"`{database}`.`squad`"
 
@@ -127,17 +145,35 @@ def champion_player_rows(spark: SparkSession, source_dir: str, database: str | N
 
 def nationality_counts_sql(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """``nationality, n``: SQL ``count(nationality)`` per value over the loaded squad table, NULL group included."""
-    _, squad = _tables(spark, source_dir, database)
+    squad = _table(spark, source_dir, "squad", database)
     return spark.sql(f"SELECT nationality, COUNT(nationality) AS n FROM {squad} GROUP BY nationality")
 
 
 def squad_preview(spark: SparkSession, source_dir: str, n: int = PREVIEW_ROWS,
                   database: str | None = None) -> DataFrame:
     """A first handful of rows of the loaded squad table, in no promised order."""
-    _, squad = _tables(spark, source_dir, database)
+    squad = _table(spark, source_dir, "squad", database)
     return spark.sql(f"SELECT * FROM {squad} LIMIT {int(n)}")
 
 
+def loaded_tables_sql_session(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """``statement, item, n``: four SQL statements answered from tables that are loaded once.
+
+    ``rows`` counts each table's rows, ``nationalities`` the squad rows per
+    nationality, ``join`` and ``join_hinted`` the matching pairs per country.
+    With a database whose tables are loaded already nothing is loaded or
+    written.
+    """
+    database = load_tables(spark, source_dir, database)
+    champions, squad = _tables(spark, source_dir, database)
+    rows = spark.sql(f"SELECT 'champions' AS item, COUNT(*) AS n FROM {champions} UNION ALL SELECT 'squad', COUNT(*) FROM {squad}")
+    answers = {"rows": rows, "nationalities": nationality_counts_sql(spark, source_dir, database),
+               "join": champion_players_sql(spark, source_dir, database),
+               "join_hinted": champion_players_sql_hinted(spark, source_dir, database=database)}
+    named = [answer.toDF("item", "n").select(F.lit(name).alias("statement"), "item", "n") for name, answer in answers.items()]
+    return reduce(DataFrame.unionAll, named)
+
+
 # DuckDB statements of the same results over views named after the landed tables.
 _CHAMPION_ROWS_SQL = """
 SELECT nullif(f[1], '') AS country, nullif(f[2], '') AS wins
@@ -166,3 +202,11 @@ FROM ({_CHAMPION_ROWS_SQL}) c JOIN ({_SQUAD_ROWS_SQL}) p ON c.country = p.nation
 NATIONALITY_COUNTS_SQL = f"""
 SELECT nationality, count(nationality) AS n FROM ({_SQUAD_ROWS_SQL}) GROUP BY nationality
 """
+
+LOADED_TABLES_SQL_SESSION_SQL = f"""
+SELECT 'rows' AS statement, 'champions' AS item, count(*) AS n FROM ({_CHAMPION_ROWS_SQL})
+UNION ALL SELECT 'rows', 'squad', count(*) FROM ({_SQUAD_ROWS_SQL})
+UNION ALL SELECT 'nationalities', nationality, n FROM ({NATIONALITY_COUNTS_SQL})
+UNION ALL SELECT 'join', country, n FROM ({CHAMPION_PLAYERS_SQL})
+UNION ALL SELECT 'join_hinted', country, n FROM ({CHAMPION_PLAYERS_SQL})
+"""

@@ -12,7 +12,9 @@ pruned by a saved Bloom filter first; all give the same counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.fields import field_count, fields, parse_int
@@ -34,6 +36,8 @@ from linetally.sources.sinks import write_key_values, write_lines
 # Sizing of the title-holder filter: expected keys and false-positive rate.
 BLOOM_EXPECTED_ITEMS = 1000
 BLOOM_FPP = 0.01
+# Filters compared by default, as expected keys and false-positive rate.
+FILTER_SETTINGS = ((20, 0.1), (100, 0.01), (1000, 0.001))
 
 
 def champion_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,6 +154,42 @@ def join_pruning_report(spark: SparkSession, source_dir: str, bloom_path: str |
     return bloom_ops.join_pruning_report(facts, dim, "country", bloom)
 
 
+def champion_filter_settings(spark: SparkSession, source_dir: str, folder: str,
+                             settings: Sequence[tuple[int, float]] = FILTER_SETTINGS) -> DataFrame:
+    """Save a title-holder filter for each ``(expected items, false-positive rate)`` and report how well it prunes the facts.
+
+    Filters are saved in ``folder``, the i-th one as ``filter_i``; that fails
+    if it exists.  One row per filter: its settings and size; ``member_rows``,
+    the facts whose key is a filter key; ``passed_rows``, those that pass; and
+    ``false_keys`` and ``false_rows``, the keys and facts that pass without
+    being filter keys.  Facts are read and counted once, then every filter is
+    tested on the distinct keys.
+    """
+    sizes = [bloom_ops.bloom_size(items, fpp) for items, fpp in settings]  # refuses bad settings before any is saved
+    filters = []
+    for i, (items, fpp) in enumerate(settings):
+        save_champion_bloom(spark, source_dir, f"{folder}/filter_{i}", items, fpp)
+        filters.append(bloom_ops.load_bloom(spark, f"{folder}/filter_{i}"))
+    facts = facts_from_lines(squad_lines(spark, source_dir)).groupBy("nationality").agg(F.count(F.lit(1)).alias("n"))
+    members = champion_lines(spark, source_dir).select(F.get(fields("line"), 0).alias("nationality")).distinct()
+    members, _ = bounded_broadcast(members.withColumn("member", F.lit(True)))
+    flagged = facts.join(members, "nationality", "left").select(
+        "n", F.coalesce("member", F.lit(False)).alias("member"),
+        *[bloom_ops.might_contain("nationality", bloom).alias(f"passed_{i}") for i, bloom in enumerate(filters)])
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    rows = []
+    for i, ((items, fpp), (bits, hashes)) in enumerate(zip(settings, sizes)):
+        passed = F.col(f"passed_{i}")
+        rows.append(F.struct(
+            F.lit(items).cast("int").alias("expected_items"), F.lit(float(fpp)).alias("fpp"), F.lit(bits).cast("long").alias("num_bits"),
+            F.lit(hashes).cast("int").alias("num_hashes"), total(F.col("member")).alias("member_rows"), total(passed).alias("passed_rows"),
+            F.count_if(passed & ~F.col("member")).cast("long").alias("false_keys"), total(passed & ~F.col("member")).alias("false_rows")))
+    return flagged.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def nationality_bloom_probe(spark: SparkSession, source_dir: str, bloom_path: str | None = None) -> DataFrame:
     """``file, offset, nationality`` of the facts that pass the title-holder filter."""
     bloom = _filter(spark, source_dir, bloom_path)

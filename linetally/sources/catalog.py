@@ -24,10 +24,13 @@ TEXT_TABLE_OPTIONS = {
 }
 
 
+def _text_sql(value: str) -> str:
+    """The value as a SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
 def _options_sql() -> str:
-    def lit(v: str) -> str:
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
-    return ", ".join(f"{lit(k)} {lit(v)}" for k, v in TEXT_TABLE_OPTIONS.items())
+    return ", ".join(f"{_text_sql(k)} {_text_sql(v)}" for k, v in TEXT_TABLE_OPTIONS.items())
 
 
 def _columns_sql(columns: Sequence[str]) -> str:
@@ -46,7 +49,7 @@ def create_text_table(spark: SparkSession, database: str, table: str, columns: S
     Returns the qualified table name.
     """
     name = f"`{database}`.`{table}`"
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {_text_sql(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_columns_sql(columns)}) "
               f"USING csv OPTIONS ({_options_sql()}){where}")
     return name

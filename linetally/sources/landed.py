@@ -66,8 +66,12 @@ def landed_stream(spark: SparkSession, source_dir: str, table: str,
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text files, one row per line (blank lines included), column ``value``."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths))
+    """Read text files or folders of them, one row per line in the column ``line``, blank lines included.
+
+    Only a line feed ends a line; a carriage return before it belongs to the line.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths if isinstance(paths, str) else list(paths))
+    return text.select(F.col("value").alias("line"))
 
 
 def scan_delimited(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],

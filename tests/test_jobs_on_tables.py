@@ -45,6 +45,7 @@ CHECKS = [
     (catalog_sql.champion_players_sql_hinted, catalog_sql.CHAMPION_PLAYERS_SQL),
     (catalog_sql.champion_player_rows, catalog_sql.CHAMPION_PLAYER_ROWS_SQL),
     (catalog_sql.nationality_counts_sql, catalog_sql.NATIONALITY_COUNTS_SQL),
+    (catalog_sql.loaded_tables_sql_session, catalog_sql.LOADED_TABLES_SQL_SESSION_SQL),
 ]
 
 

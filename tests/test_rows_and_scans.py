@@ -48,7 +48,7 @@ def test_hinted_join_same_key_names(spark):
 def test_scan_lines_keeps_blank_lines(spark, tmp_path):
     path = tmp_path / "in.txt"
     path.write_text("a,b\n\n c \n", encoding="utf-8")
-    assert [r.value for r in scan_lines(spark, str(path)).collect()] == ["a,b", "", " c "]
+    assert [r.line for r in scan_lines(spark, str(path)).collect()] == ["a,b", "", " c "]
 
 
 def test_scan_delimited_plain_fields(spark, tmp_path):

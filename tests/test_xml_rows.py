@@ -26,3 +26,22 @@ def test_line_kinds(spark, line, row, structure):
     lines = spark.createDataFrame([(line,)], "line string")
     assert parse_xml_rows(lines, ["Id"]).first().is_row == row
     assert lines.select(is_structure("line")).first()[0] == structure
+
+
+@pytest.mark.parametrize("line,is_row", [
+    ('<row Id="1"><row Id="2"></row></row>', True),
+    ('<row Id="1"><![CDATA[</row>]]></row>', True),
+    ('<row Id="1"><a>x</a><row/></row>', True),
+    ('<row Id="1" Text="a > b" />', True),
+    ('<row Id="1"></row><row Id="2"></row>', False),
+    ('<row Id="1"></row><a/><row Id="2"></row>', False),
+    ('<row Id="1"><row Id="2"></row>', False),
+    ('<row Id="1"/> text />', False),
+    ('<row Id="1" / b />', False),
+    ('<rows Id="1"/>', False),
+    ('<row Id="1"></row></around-the-line><around-the-line><row></row>', False),
+])
+def test_one_element_named_row(spark, line, is_row):
+    # Invented lines, some malformed on purpose.
+    row = parse_xml_rows(spark.createDataFrame([(line,)], "line string"), ["Id"]).first()
+    assert (row["is_row"], row["Id"]) == (is_row, "1" if is_row else None)
