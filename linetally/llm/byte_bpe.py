@@ -1,28 +1,31 @@
 """Byte-level BPE: texts to token ids by a rank file, and ids back to bytes.
 
-A text is split by the vocabulary's pattern and each piece is merged by itself.
-The pieces met most often are kept with their ids, so a merge runs once per
-distinct piece of a task, not once per occurrence. Merging uses a queue of
-ranks held as a two-level bitmap: the first set bit names the next rank, its
-bucket holds the positions in the piece where a pair of that rank starts, and
-entries whose pair has changed since are skipped. A piece of n bytes takes
-about n log n steps, also where it is megabytes long.
+A text is split by the vocabulary's pattern and each match is merged by itself.
+Words and matches met most often are kept with their ids, so a merge runs once
+per distinct match of a task, not once per occurrence. New matches are laid end
+to end and merged by one queue of ranks, held as a two-level bitmap: the first
+set bit names the next rank, its bucket holds the positions where a pair of that
+rank starts, and entries whose pair has changed since are skipped. Matches of n
+bytes take about n log n steps, also where one is megabytes long.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linetally.llm.marked_words import MarkedWords, Remembered, places, row_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -31,42 +34,48 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: The split pattern of the vocabulary.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WHITE\p{L}\p{N}]+|[WHITE]+(?![^WHITE])|[WHITE]+"
            .replace("WHITE", WHITE))
-#: Cuts a text only where the split pattern cuts it too: a word with the space before it, or white space.
-COARSE = " ?[^WHITE]+|[WHITE]+(?![^WHITE])|[WHITE]+".replace("WHITE", WHITE)
-
 #: Ranks that share a word of the lower bitmap: 2 to the power SHIFT.
 SHIFT = 8
 MASK = (1 << SHIFT) - 1
 
 
-class ByteBPE(dict):
-    """Encoder and decoder of one rank file; as a dict, it holds the ids of recent pieces."""
+class ByteBPE:
+    """Encoder and decoder of one rank file."""
 
-    def __init__(self, rank_file: bytes, max_pieces: int = 500_000):
-        super().__init__()
+    def __init__(self, rank_file: bytes):
         rows = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.max_pieces = max_pieces
-        self.cut, self.split = re.compile(COARSE).findall, regex.compile(PATTERN).findall
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = [i for part in self.split(piece) for i in self.merge(part.encode())]
-        if len(self) >= self.max_pieces:
-            self.clear()
-        if len(piece) <= 100:
-            self[piece] = ids
-        return ids
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one match of the split pattern, merging the lowest-ranked leftmost pair first."""
+        tokens: list[bytes | None] = [None] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.large_binary())
+        self.split = regex.compile(PATTERN).findall
+        self.matches, self.words = Remembered(self.merge), Remembered(self.segment)
+
+    def segment(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, as 32-bit integers."""
+        parts = [self.split(word.decode()) for word in words]
+        found = iter(self.matches.look_up([part.encode() for own in parts for part in own]))
+        return [b"".join([next(found) for _ in own]) for own in parts]
+
+    def merge(self, matches: list[bytes]) -> list[bytes]:
+        """Ids of each match of the split pattern, merging its lowest-ranked leftmost pair first."""
         ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        find, end = ranks.get, len(piece)
+        whole = [ranks.get(match) for match in matches]
+        ids = iter(self.merge_parts([match for match, rank in zip(matches, whole) if rank is None]))
+        return [next(ids) if rank is None else array("i", [rank]).tobytes() for rank in whole]
+
+    def merge_parts(self, matches: list[bytes]) -> list[bytes]:
+        data, ranks = b"".join(matches), self.ranks
+        find, end = ranks.get, len(data)
+        # Marks where a match begins and the one before it ends: no pair crosses these places.
+        edge = bytearray(end + 1)
+        edge[0] = 1
+        ends = np.cumsum([len(match) for match in matches]).tolist()
+        for at in ends:
+            edge[at] = 1
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        pair = [find(piece[at:at + 2]) for at in range(end - 1)]
-        pair.append(None)
+        pair = [None if edge[at + 1] else find(data[at:at + 2]) for at in range(end)]
         buckets: dict[int, list[int]] = {}
         for at, rank in enumerate(pair):
             if rank in buckets:
@@ -95,13 +104,16 @@ class ByteBPE(dict):
             gone = after[at]
             after[at] = right = after[gone]
             pair[gone] = pair[at] = None
-            if right < end:
+            changed = []
+            if not edge[at]:
+                left = before[at]
+                pair[left] = find(data[left:right])
+                changed.append(left)
+            if not edge[right]:
                 before[right] = at
-                pair[at] = find(piece[at:after[right]])
-            left = before[at]
-            if left >= 0:
-                pair[left] = find(piece[left:right])
-            for at in (left, at) if left >= 0 else (at,):
+                pair[at] = find(data[at:after[right]])
+                changed.append(at)
+            for at in changed:
                 rank = pair[at]
                 if rank in buckets:
                     heapq.heappush(buckets[rank], at)
@@ -110,17 +122,28 @@ class ByteBPE(dict):
                     word = rank >> SHIFT
                     bits[word] = bits.get(word, 0) | 1 << (rank & MASK)
                     top |= 1 << word
-        ids, at = [], 0
-        while at < end:
-            ids.append(ranks[piece[at:after[at]]])
-            at = after[at]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.cut(text))))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        found, at = [], 0
+        for last in ends:
+            ids = array("i")
+            while at < last:
+                ids.append(ranks[data[at:after[at]]])
+                at = after[at]
+            found.append(ids.tobytes())
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text is empty."""
+        words = MarkedWords(texts, before="")
+        found = self.words.look_up(words.distinct)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), np.int32)[places(size, words.which)]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(words.per_text(size))).astype(np.int32)), pa.array(ids))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for; null gives none."""
+        size = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+        tokens = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(size, dtype=np.int64))), self.tokens.take(ids.flatten()))
+        return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
 
 
 @lru_cache(2)
@@ -139,25 +162,23 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(shared.value)
         for batch in batches:
-            ids = pa.array((bpe.encode(text.as_py() or "") for text in batch["text"]), pa.list_(pa.int32()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            for rows in row_slices(batch["text"]):
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": coder(shared.value).encode(batch["text"][rows])})
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """doc_id and the bytes that its ``ids`` stand for; null ids give no bytes."""
+    """The rows of ``tokens``, which have the columns doc_id and ids, with the bytes that the ids stand for as ``data``."""
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(shared.value)
         for batch in batches:
-            data = pa.array((bpe.decode(ids.as_py() or []) for ids in batch["ids"]), pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "data": data})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "data": coder(shared.value).decode(batch["ids"]).cast(pa.binary())})
 
-    return tokens.select("doc_id", "ids").mapInArrow(decode, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, data binary")
+    return tokens.select("doc_id", "ids").mapInArrow(
+        decode, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, ids array<int>, data binary")
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -167,24 +188,9 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     the round trip lost nothing. Every row gives one row, repeated ids too; a
     null text is empty; columns other than doc_id and text are not looked at.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(shared.value)
-        decimal = {i: str(i) for i in bpe.tokens}
-        for batch in batches:
-            counts, of_ids, of_bytes = [], [], []
-            for text in batch["text"]:
-                ids = bpe.encode(text.as_py() or "")
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                of_bytes.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": pa.array(counts, pa.int64()),
-                                   "ids_sha256": pa.array(of_ids, pa.string()),
-                                   "decoded_sha256": pa.array(of_bytes, pa.string())})
-
-    return docs.select("doc_id", "text").mapInArrow(
-        digest, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decode_ids(encode_texts(docs, ranks), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

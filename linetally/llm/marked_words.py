@@ -36,15 +36,17 @@ def after_white(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class MarkedWords:
-    """The marked words of some texts, each text with a space put before it; null and empty texts have none, nor have those marked in ``skip``.
+    """The marked words of some texts, by default each with a space put before the text.
+
+    Null and empty texts have none, nor have those marked in ``skip``.
 
     ``distinct`` holds the different ones, ``which`` of them stands at each
     place, and text ``i`` has the places ``bounds[i]`` to ``bounds[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array, skip: pa.Array | None = None):
+    def __init__(self, texts: pa.Array, skip: pa.Array | None = None, before: str = " "):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        space, nothing = pa.scalar(before, pa.large_string()), pa.scalar("", pa.large_string())
         none = pc.equal(texts, nothing)
         texts = pc.if_else(none if skip is None else pc.or_(none, skip), nothing, pc.binary_join_element_wise(space, texts, nothing))
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(docs, texts):
 def test_very_long_piece_merges_like_tiktoken():
     bpe = byte_bpe.ByteBPE(byte_bpe.read_ranks())
     piece = "a" * 5000 + "then" * 5000
-    assert bpe.encode(piece) == tiktoken.Encoding("test", pat_str=r"\p{L}+", mergeable_ranks=bpe.ranks, special_tokens={}).encode_ordinary(piece)
+    assert bpe.encode(pa.array([piece]))[0].as_py() == tiktoken.Encoding("test", pat_str=r"\p{L}+", mergeable_ranks=bpe.ranks, special_tokens={}).encode_ordinary(piece)
 
 
 def test_token_shards_hold_every_document_in_order(spark, docs, texts, tmp_path):
