@@ -122,18 +122,30 @@ def matches(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(odd, least[0][which], least.min(0)[which])
 
 
+def quoted(name: str) -> str:
+    """The column of exactly this name, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents without their repeated lines, with ``n_lines`` and ``n_removed`` added.
 
     A line goes if a document with a smaller doc_id, or an earlier line of its
     own, has a line at most one word apart, or the same line if it has fewer than
     ``min_words`` words; this is judged on the input, not on
-    what is left. Other columns stay as they are. Null texts become empty;
+    what is left. Other columns stay as they are; if one has the name of a
+    count, an underscore is added to the name of the count. Null texts become empty;
     rows with a null doc_id are left out, as they have no place in the order.
     """
     kept = [name for name in docs.columns if name not in ("doc_id", "text")]
-    # Other columns travel as one, so their names can be anything.
-    packed = docs.where("doc_id is not null").select("doc_id", "text", F.struct(F.lit(0).alias("_"), *kept).alias("more"))
+    counts = []
+    for name in ("n_lines", "n_removed"):
+        while name.lower() in map(str.lower, kept):
+            name += "_"
+        counts.append(name)
+    # Other columns travel as one under the numbers of their places, so their names can be anything.
+    others = [F.col(quoted(name)).alias(f"c{i}") for i, name in enumerate(kept)]
+    packed = docs.where("doc_id is not null").select("doc_id", "text", F.struct(F.lit(0).alias("none"), *others).alias("more"))
     blocks, buckets = deal(packed, "more", block_bytes=block_bytes)
     by_block = blocks.groupBy("block")
 
@@ -199,7 +211,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, block_bytes
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), packed.schema["more"],
                          StructField("n_lines", LongType()), StructField("n_removed", LongType())])
     result = by_block.cogroup(answers.groupBy("block")).applyInArrow(remove, schema)
-    return result.select("doc_id", "text", *(F.col("more")[name].alias(name) for name in kept), "n_lines", "n_removed")
+    return result.select("doc_id", "text", *(F.col("more")[f"c{i}"].alias(name) for i, name in enumerate(kept)),
+                         *(F.col(name).alias(free) for name, free in zip(("n_lines", "n_removed"), counts)))
 
 
 def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,3 +112,13 @@ def test_pipeline(spark, data_root, folder):
         docs = left
     tokens = corpus_pipeline.run(spark, source)
     assert sorted(row["doc_id"] for row in tokens.collect()) == sorted(row["doc_id"] for row in docs.collect())
+
+
+def test_stages_keep_columns_of_any_name(spark, sf0001):
+    names = ["_", "a.b", "n_lines", "n_removed", "component_id", "item_id", "quality", "block"]
+    docs = table(spark, odd_texts() + [prose(200, 90)] * 2).select("doc_id", "text", F.lit(7).alias("n_chars"), *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf0001)
+        assert left.columns == docs.columns, name
+        assert {tuple(row)[3:] for row in left.collect()} == {tuple(range(len(names)))}, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() == docs.count()
