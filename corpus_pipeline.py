@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality_classifier
+from linetally.llm.line_dedup import quoted
 from linetally.session import fresh_work_dir
 
 
+def same_columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows with the columns of ``docs``, whatever these are called."""
+    return rows.select([quoted(name) for name in docs.columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return quality_classifier.keep_good(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
@@ -20,20 +26,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the lines that earlier ones have; a document that loses all its text goes."""
-    left = line_dedup.drop_repeated_lines(docs).where(r"n_removed = 0 or text rlike '[^ \\t-\\r]'")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = line_dedup.drop_repeated_lines(docs)
+    n_removed = F.col(quoted(left.columns[-1]))
+    left = left.where((n_removed == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    return same_columns(left.withColumn("n_chars", F.length("text").cast("long")), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
     groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").transform(same_columns, docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").transform(same_columns, docs)
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
