@@ -6,11 +6,14 @@ time is valid; see :mod:`linetally.plans.comments`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.times import utc_month
-from linetally.plans.comments import activity_rows, comment_lines
+from linetally.functions.times import parse_timestamp, utc_month
+from linetally.plans.comments import activity_rows, comment_lines, rows_from_lines
+
+#: The longest time between two comments of a sitting.
+PAUSE_MINUTES = 30
 
 
 def cohorts_from_lines(lines: DataFrame) -> DataFrame:
@@ -33,3 +36,33 @@ def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     ``months_since`` 0 for the cohort's own month.
     """
     return cohorts_from_lines(comment_lines(spark, source_dir))
+
+
+def sessions_from_lines(lines: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """``user_id, start_ts, end_ts, comments, posts`` of a set of dump lines (see :func:`user_comment_sessions`).
+
+    Rows of one slot as long as the pause always belong together.  Sessions are
+    therefore told apart among a user's slots, whose number is bounded by the
+    time covered, and a busy user's rows are never ordered in one task.
+    """
+    pause = pause_minutes * 60_000_000
+    rows = rows_from_lines(lines, ["Id", "PostId", "UserId", "CreationDate"], keep=()).where(F.col("UserId") != "")
+    timed = (rows.select(F.col("UserId").alias("user_id"), F.nullif("Id", F.lit("")).alias("id"), F.nullif("PostId", F.lit("")).alias("post"),
+                         parse_timestamp("CreationDate").alias("t")).where(F.col("t").isNotNull())
+             .withColumn("slot", F.floor(F.unix_micros("t") / F.lit(pause))))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    slots = timed.groupBy("user_id", "slot").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opened = slots.withColumn("opened", F.when(waited.isNull() | (waited > pause), F.col("first")))
+    starts = opened.select("user_id", "slot", F.last("opened", ignorenulls=True).over(in_order).alias("start_ts"))
+    return timed.join(starts, ["user_id", "slot"]).groupBy("user_id", "start_ts").agg(
+        F.max("t").alias("end_ts"), F.count_distinct("id").alias("comments"), F.count_distinct("post").alias("posts"))
+
+
+def user_comment_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``user_id, start_ts, end_ts, comments, posts``: each user's comments split where none follows for over 30 minutes.
+
+    ``comments`` and ``posts`` count distinct non-empty comment and post Ids of
+    the sitting.
+    """
+    return sessions_from_lines(comment_lines(spark, source_dir))
