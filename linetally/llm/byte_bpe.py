@@ -12,7 +12,6 @@ bytes take about n log n steps, also where one is megabytes long.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from array import array
 from collections.abc import Iterator
@@ -34,6 +33,8 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: The split pattern of the vocabulary.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WHITE\p{L}\p{N}]+|[WHITE]+(?![^WHITE])|[WHITE]+"
            .replace("WHITE", WHITE))
+#: Matches that a worker remembers, in bytes; merging costs more than looking them up.
+MATCH_BYTES = 6 << 20
 #: Ranks that share a word of the lower bitmap: 2 to the power SHIFT.
 SHIFT = 8
 MASK = (1 << SHIFT) - 1
@@ -50,7 +51,7 @@ class ByteBPE:
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.large_binary())
         self.split = regex.compile(PATTERN).findall
-        self.matches, self.words = Remembered(self.merge), Remembered(self.segment)
+        self.matches, self.words = Remembered(self.merge, MATCH_BYTES), Remembered(self.segment)
 
     def segment(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, as 32-bit integers."""
@@ -91,37 +92,47 @@ class ByteBPE:
         while top:
             word = (top & -top).bit_length() - 1
             lowest = bits[word] & -bits[word]
-            rank = (word << SHIFT) + lowest.bit_length() - 1
-            bucket = buckets[rank]
-            at = heapq.heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                bits[word] ^= lowest
-                if not bits[word]:
-                    top ^= 1 << word
-            if pair[at] != rank:
-                continue
-            gone = after[at]
-            after[at] = right = after[gone]
-            pair[gone] = pair[at] = None
-            changed = []
-            if not edge[at]:
-                left = before[at]
-                pair[left] = find(data[left:right])
-                changed.append(left)
-            if not edge[right]:
-                before[right] = at
-                pair[at] = find(data[at:after[right]])
-                changed.append(at)
-            for at in changed:
-                rank = pair[at]
-                if rank in buckets:
-                    heapq.heappush(buckets[rank], at)
-                elif rank is not None:
-                    buckets[rank] = [at]
-                    word = rank >> SHIFT
-                    bits[word] = bits.get(word, 0) | 1 << (rank & MASK)
+            best = (word << SHIFT) + lowest.bit_length() - 1
+            bits[word] ^= lowest
+            if not bits[word]:
+                top ^= 1 << word
+            bucket = sorted(buckets.pop(best))
+            for place, at in enumerate(bucket):
+                if pair[at] != best:
+                    continue
+                gone = after[at]
+                after[at] = right = after[gone]
+                pair[gone] = pair[at] = None
+                sooner = False
+                if not edge[at]:
+                    left = before[at]
+                    pair[left] = rank = find(data[left:right])
+                    if rank in buckets:
+                        buckets[rank].append(left)
+                    elif rank is not None:
+                        buckets[rank] = [left]
+                        word = rank >> SHIFT
+                        bits[word] = bits.get(word, 0) | 1 << (rank & MASK)
+                        top |= 1 << word
+                    sooner = rank is not None and rank < best
+                if not edge[right]:
+                    before[right] = at
+                    pair[at] = rank = find(data[at:after[right]])
+                    if rank in buckets:
+                        buckets[rank].append(at)
+                    elif rank is not None:
+                        buckets[rank] = [at]
+                        word = rank >> SHIFT
+                        bits[word] = bits.get(word, 0) | 1 << (rank & MASK)
+                        top |= 1 << word
+                    sooner = sooner or rank is not None and rank < best
+                if sooner and place + 1 < len(bucket):
+                    # The new pair comes before the rest of the bucket, which waits for its turn again.
+                    buckets[best] = bucket[place + 1:]
+                    word = best >> SHIFT
+                    bits[word] = bits.get(word, 0) | 1 << (best & MASK)
                     top |= 1 << word
+                    break
         found, at = [], 0
         for last in ends:
             ids = array("i")

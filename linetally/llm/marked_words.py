@@ -70,12 +70,12 @@ class MarkedWords:
 class Remembered(dict):
     """What ``work`` finds for words; new ones are worked on many at a time."""
 
-    def __init__(self, work: Callable[[list[bytes]], list]):
+    def __init__(self, work: Callable[[list[bytes]], list], memory_bytes: int | None = None):
         super().__init__()
-        self.work, self.size = work, 0
+        self.work, self.size, self.room = work, 0, memory_bytes or MEMORY_BYTES
 
     def look_up(self, words: list[bytes]) -> list:
-        if self.size > MEMORY_BYTES:
+        if self.size > self.room:
             self.clear()
             self.size = 0
         new = [word for word in words if word not in self]
