@@ -10,7 +10,7 @@ from linetally.session import checkpoint_root
 #: Share of a node's rank that follows its links.
 DAMPING = 0.85
 #: Ranks are settled once a step changes none of them by more than this share.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 #: Steps planned together; each such run ends in a checkpoint, so plans don't grow with the number of steps.
 STEPS_PER_RUN = 4
 

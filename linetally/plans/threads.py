@@ -14,6 +14,7 @@ from linetally.functions.tokens import words
 from linetally.operators.ordering import number_lines
 from linetally.operators.ranking import rank_by_links
 from linetally.plans.comments import comment_lines, rows_from_lines
+from linetally.session import checkpoint_root
 
 KEYWORDS_PER_POST = 10
 
@@ -53,7 +54,9 @@ def user_reply_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keywords_from_lines(lines: DataFrame, k: int = KEYWORDS_PER_POST) -> DataFrame:
     """``post_id, rank, word, n, posts, score`` of a set of dump lines (see :func:`post_keywords`)."""
-    counts = post_word_counts(lines)
+    # Read three times below; parsing the dump again would cost more than keeping the counts.
+    checkpoint_root(lines.sparkSession)
+    counts = post_word_counts(lines).checkpoint()
     posts = counts.select("post_id").distinct().agg(F.count(F.lit(1)).alias("every"))
     per_word = counts.groupBy("word").agg(F.count(F.lit(1)).alias("posts"))
     score = F.col("n") * F.log(posts.scalar() / F.col("posts"))
