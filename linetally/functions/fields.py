@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A base-10 integer, optionally signed, with white space allowed around it.
 INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
+# A base-10 number without sign, white space allowed around it.
+AMOUNT_TEXT = r"\A\s*[0-9]+(?:\.[0-9]+)?\s*\z"
 # Blank means empty or only white space.
 BLANK = r"\A\s*\z"
 

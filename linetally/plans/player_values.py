@@ -8,11 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.fields import INTEGER_TEXT, fields
+from linetally.functions.fields import AMOUNT_TEXT, INTEGER_TEXT, fields
 from linetally.plans.squads import SQUAD_COLUMNS, squad_lines
 
-_AMOUNT_TEXT = r"\A\s*[0-9]+(?:\.[0-9]+)?\s*\z"
-
 
 def number(value: Column, pattern: str) -> Column:
     """The value as a double if its text matches, else NULL."""
@@ -47,7 +45,7 @@ def values_from_lines(lines: DataFrame) -> DataFrame:
     column = lambda name: F.col("f")[SQUAD_COLUMNS.index(name)]
     players = (parts.select("file", "offset", column("name").alias("name"), column("club").alias("club"),
                             *[number(column(name), INTEGER_TEXT).alias(name) for name in ("age", "page_views", "fpl_points")],
-                            number(column("market_value"), _AMOUNT_TEXT).alias("market_value"))
+                            number(column("market_value"), AMOUNT_TEXT).alias("market_value"))
                .where("market_value > 0 and page_views > 0").dropna(subset=["age", "fpl_points"])
                .withColumns({"log_value": F.log("market_value"), "log_views": F.log("page_views"), "age_squared": F.col("age") ** 2}))
     inputs = ["age", "age_squared", "log_views", "fpl_points"]

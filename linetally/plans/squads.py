@@ -25,6 +25,8 @@ SQUAD_COLUMNS = [
 ]
 SQUAD_HEADER = ",".join(SQUAD_COLUMNS)
 NATIONALITY_FIELD = 11
+#: The last folder of a path that is named after a season.
+SEASON_FOLDER = r"(?s)\A(?:.*/)?season-([0-9]{4})/"
 
 
 def squad_lines(spark: SparkSession, source_dir: str) -> DataFrame:

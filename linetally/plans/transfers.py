@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.fields import is_capitalized, project_field
-from linetally.plans.squads import squad_lines
-
-#: The last folder of a path that is named after a season.
-_SEASON_FOLDER = r"(?s)\A(?:.*/)?season-([0-9]{4})/"
+from linetally.plans.squads import SEASON_FOLDER, squad_lines
 
 
 def moves_from_lines(lines: DataFrame) -> DataFrame:
     """``name, season, previous_season, from_club, to_club`` of a set of squad lines (see :func:`player_club_moves`)."""
     listed = (lines.select(project_field("line", 0).alias("name"), project_field("line", 1).alias("club"),
-                           F.regexp_extract("file", _SEASON_FOLDER, 1).alias("season"))
+                           F.regexp_extract("file", SEASON_FOLDER, 1).alias("season"))
               .where((F.col("name") != "") & (F.col("season") != "") & is_capitalized("club")))
     # One row per player and season, with the clubs that list the player.
     seasons = listed.groupBy("name", "season").agg(F.collect_set("club").alias("clubs"))
