@@ -1,17 +1,18 @@
-"""Log probability of texts under a word bigram model of the collection.
+"""Log probability of texts under a word n-gram model of the collection.
 
-The model is a trie: contexts, and under each context the words that follow it.
-Each bucket of contexts is one trie, counted from all training texts. Its
-levels are ascending numbers in Elias-Fano form next to one byte of quantised
-probability each, written end to end to a file that is mapped into memory. A
-pair is looked up by finding the context, reading its pointers, and searching
-the successor within the context's own range.
+The model is a trie: contexts of one word and more, and under each context the
+words that follow it. Each bucket of contexts is one trie, counted from all
+training texts. Its levels are ascending numbers in Elias-Fano form next to one
+byte of quantised probability each, written end to end to a file that is mapped
+into memory and read as it lies. A word is looked up by finding the context,
+reading its pointers, and searching the successor within the context's own range.
 
 A word's probability after a context mixes what followed the context in
-training, less an absolute discount, with the word's own frequency, which takes
-the discounted share. Texts meet the model as hashes: every block of documents
-asks for its distinct pairs and adds up the answers itself, so no model is held
-whole in one place.
+training, less an absolute discount, with its probability after the context
+that is one word shorter, which takes the discounted share; after no context it
+is the word's own frequency. Texts meet the model as hashes: every block of
+documents asks for its distinct n-grams and adds up the answers itself, so no
+model is held whole in one place.
 """
 
 from __future__ import annotations
@@ -26,69 +27,109 @@ from pyspark.sql import functions as F
 
 from linetally.llm.blocks import deal, pack, ranges, unpack
 from linetally.llm.words import hash_texts, mix
+from linetally.session import fresh_work_dir
 
+#: Words of an n-gram: the scored one and those before it that count.
+ORDER = 3
 DISCOUNT = 0.75
 #: A probability p is stored as 1 + round(-log10(p) * STEPS), up to 255; 0 stands for none.
 STEPS = 32.0
 #: Stands before the first word and after the last one.
 EDGE = mix(np.array([0xED6E], np.uint64))[0]
+#: A context is known by the leading 47 bits of its hash and one that says whether it is a single word.
+CONTEXT_BITS, SINGLE = np.uint64(0xFFFFFFFFFFFE0000), np.uint64(0x10000)
 #: A successor is known by so many leading bits of its hash within its context.
-SUCCESSOR_BITS = 40
+SUCCESSOR_BITS = 32
+#: Bytes of text in a block; a text has more n-grams than words, so blocks are smaller than elsewhere.
+BLOCK_BYTES = 4 << 20
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
     return np.where(p > 0, 1 + np.minimum(np.rint(-np.log10(np.maximum(p, 1e-30)) * STEPS), 254), 0).astype(np.uint8)
 
 
-def restore(code: np.ndarray) -> np.ndarray:
-    return np.where(code > 0, 10 ** (-(code.astype(float) - 1) / STEPS), 0.0)
+#: The probability that each code stands for.
+RESTORED = np.append(0.0, 10 ** (-np.arange(255) / STEPS))
+
+
+def padded(*parts: np.ndarray) -> list[np.ndarray]:
+    """The parts as bytes, each filled up to whole 64-bit words."""
+    flat = [np.ascontiguousarray(part).view(np.uint8).ravel() for part in parts]
+    return [np.append(part, np.zeros(-len(part) % 8, np.uint8)) for part in flat]
+
+
+def select(words: np.ndarray, before: np.ndarray, i: np.ndarray) -> np.ndarray:
+    """Position of set bit number ``i`` in ``words``, given the number of set bits before each word."""
+    at = np.searchsorted(before, i, "right") - 1
+    left, word, place = i - before[at], words[at], at * 64
+    for half in (32, 16, 8, 4, 2, 1):
+        low = word & np.uint64((1 << half) - 1)
+        count = np.bitwise_count(low)
+        above = left >= count
+        left, place = left - count * above, place + half * above
+        word = np.where(above, word >> np.uint64(half), low)
+    return place
 
 
 class EliasFano:
-    """Ascending 64-bit numbers: low bytes as they are, high parts as a bitmap with a one for each number after as many zeros as its high part says."""
+    """Ascending 64-bit numbers: low bytes as they are, high parts as a bitmap with a one for each number after as many zeros as its high part says.
+
+    The bitmap stays as it is stored; counts of the ones and zeros before each
+    of its words lead to the place of any of them.
+    """
 
     @staticmethod
     def encode(values: np.ndarray) -> list[np.ndarray]:
         top = int(values[-1]) if len(values) else 0
         low = 0
-        while top >> 8 * low > 4 * len(values) + 64:
+        while low < 7 and top >> 8 * low > 4 * len(values) + 64:
             low += 1
-        high = (values >> np.uint64(8 * low)).astype(np.int64) if low < 8 else np.zeros(len(values), np.int64)
+        high = (values >> np.uint64(8 * low)).astype(np.int64)
         bits = np.zeros((int(high[-1]) if len(high) else 0) + len(values) + 1, np.uint8)
         bits[high + np.arange(len(values))] = 1
-        return [np.array([len(values), low, len(bits)], np.int64).view(np.uint8),
-                np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :low].ravel(), np.packbits(bits)]
+        bitmap = np.packbits(bits, bitorder="little")
+        return padded(np.array([len(values), low, (len(bitmap) + 7) // 8]), np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :low], bitmap)
 
     def __init__(self, data: np.ndarray, at: int):
-        self.size, self.low, bits = (int(x) for x in np.frombuffer(data[at:at + 24].tobytes(), np.int64))
+        self.size, self.low, words = data[at:at + 24].view(np.int64).tolist()
         at += 24
         self.lows = data[at:at + self.size * self.low].reshape(self.size, self.low)
-        at += self.size * self.low
-        self.end = at + (bits + 7) // 8
-        bitmap = np.unpackbits(data[at:self.end], count=bits)
-        self.highs = np.flatnonzero(bitmap) - np.arange(self.size)
-        zeros = np.flatnonzero(bitmap == 0)
-        #: Index of the first number whose high part is at least i.
-        self.first = np.append(0, zeros - np.arange(len(zeros)))
-
-    def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        value = self.highs[i].astype(np.uint64) << np.uint64(8 * self.low) if self.low < 8 else np.zeros(len(i), np.uint64)
+        at += (self.size * self.low + 7) // 8 * 8
+        self.end = at + 8 * words
+        self.bits = data[at:self.end].view(np.uint64)
+        ones = np.cumsum(np.bitwise_count(self.bits), dtype=np.int64)
+        self.ones = np.append(0, ones[:-1]).astype(np.int32)
+        self.zeros = np.arange(0, 64 * words, 64, dtype=np.int32) - self.ones
+        self.n_zeros = 64 * words - self.size
+
+    def low_part(self, i: np.ndarray) -> np.ndarray:
+        value = np.zeros(len(i), np.uint64)
         for byte in range(self.low):
-            value = value | self.lows[i, byte].astype(np.uint64) << np.uint64(8 * byte)
+            value |= self.lows[i, byte].astype(np.uint64) << np.uint64(8 * byte)
         return value
 
-    def successor(self, x: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Index of the first number >= x among those from ``begin`` to ``end``, or ``end``."""
-        high = (x >> np.uint64(8 * self.low)).astype(np.int64) if self.low < 8 else np.zeros(len(x), np.int64)
-        last = len(self.first) - 1
-        low = np.clip(self.first[np.minimum(high, last)], begin, end)
-        top = np.clip(np.where(high < last, self.first[np.minimum(high + 1, last)], self.size), begin, end)
-        while (open_ := np.flatnonzero(low < top)).size:
-            middle = (low[open_] + top[open_]) // 2
-            less = self[middle] < x[open_]
-            low[open_[less]] = middle[less] + 1
+    def __getitem__(self, i: np.ndarray) -> np.ndarray:
+        return (select(self.bits, self.ones, i) - i).astype(np.uint64) << np.uint64(8 * self.low) | self.low_part(i)
+
+    def first(self, high: np.ndarray) -> np.ndarray:
+        """Index of the first number whose high part is at least ``high``."""
+        zero = np.clip(high - 1, 0, self.n_zeros - 1)
+        return np.where(high > self.n_zeros, self.size, np.where(high > 0, select(~self.bits, self.zeros, zero) - zero, 0))
+
+    def find(self, x: np.ndarray, begin: np.ndarray | int, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first number >= x from ``begin`` on and before ``end``, among those with x's high part, and whether it is x."""
+        high = (x >> np.uint64(8 * self.low)).astype(np.int64)
+        x = x & np.uint64((1 << 8 * self.low) - 1)
+        at, last = np.clip(self.first(high), begin, end), np.clip(self.first(high + 1), begin, end)
+        top = last.copy()
+        while (open_ := np.flatnonzero(at < top)).size:
+            middle = (at[open_] + top[open_]) // 2
+            less = self.low_part(middle) < x[open_]
+            at[open_[less]] = middle[less] + 1
             top[open_[~less]] = middle[~less]
-        return low
+        there = at < last
+        there[there] = self.low_part(at[there]) == x[there]
+        return at, there
 
 
 def build_trie(context: np.ndarray, seen: np.ndarray, pair: np.ndarray, pair_seen: np.ndarray) -> bytes:
@@ -101,8 +142,7 @@ def build_trie(context: np.ndarray, seen: np.ndarray, pair: np.ndarray, pair_see
     pair = (owner.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | (pair & np.uint64((1 << SUCCESSOR_BITS) - 1))
     pointers = np.append(0, np.cumsum(fan)).astype(np.uint64)
     parts = [*EliasFano.encode(context), *EliasFano.encode(pointers), *EliasFano.encode(pair),
-             seen.astype(np.int64).view(np.uint8), quantise(DISCOUNT * fan / np.maximum(seen, 1)),
-             quantise((pair_seen - DISCOUNT) / seen[owner])]
+             *padded(quantise(DISCOUNT * fan / np.maximum(seen, 1)), quantise((pair_seen - DISCOUNT) / seen[owner]))]
     return b"".join(part.tobytes() for part in parts)
 
 
@@ -113,116 +153,132 @@ class Trie:
         self.contexts = EliasFano(data, 0)
         self.pointers = EliasFano(data, self.contexts.end)
         self.pairs = EliasFano(data, self.pointers.end)
-        at, n = self.pairs.end, self.contexts.size
-        self.seen = np.frombuffer(data[at:at + 8 * n].tobytes(), np.int64)
-        self.backoff, self.code = data[at + 8 * n:at + 9 * n], data[at + 9 * n:]
-
-    def find(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each context and whether it is there."""
-        at = self.contexts.successor(context, np.zeros(len(context), np.int64), np.full(len(context), self.contexts.size))
-        there = at < self.contexts.size
-        there[there] = self.contexts[at[there]] == context[there]
-        return at, there
-
-    def look_up(self, context_at: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Probability code of each successor after the context at that index; 0 where training never saw it."""
-        key = (context_at.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | successor
-        begin, end = (self.pointers[context_at + i].astype(np.int64) for i in (0, 1))
-        at = self.pairs.successor(key, begin, end)
-        there = at < end
-        there[there] = self.pairs[at[there]] == key[there]
-        code = np.zeros(len(key), np.uint8)
-        code[there] = self.code[at[there]]
-        return code
-
-
-class Pairs:
-    """The distinct words and pairs of neighbours of some texts, both in hash order."""
+        at = self.pairs.end
+        self.backoff, self.code = data[at:], data[at + (self.contexts.size + 7) // 8 * 8:]
+
+    def look_up(self, contexts: np.ndarray, fan: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of each context's discounted share and of its successors, ``fan`` each; 0 where training never saw them."""
+        at, there = self.contexts.find(contexts, 0, self.contexts.size)
+        backoff, code = np.zeros(len(contexts), np.uint8), np.zeros(len(successors), np.uint8)
+        at, own = at[there], fan[there]
+        backoff[there] = self.backoff[at]
+        known = np.flatnonzero(np.repeat(there, fan))
+        begin, end = (np.repeat(self.pointers[at + i].astype(np.int64), own) for i in (0, 1))
+        pair, found = self.pairs.find(np.repeat(at, own).astype(np.uint64) << np.uint64(SUCCESSOR_BITS) | successors[known], begin, end)
+        code[known[found]] = self.code[pair[found]]
+        return backoff, code
+
+
+class Ngrams:
+    """The distinct contexts of some texts and the distinct words after each, both in hash order.
+
+    ``context[k]`` is, for every token, the context of the ``k + 1`` tokens
+    before it, and ``pair[k]`` that context with the token.
+    """
 
-    def __init__(self, texts: pa.ChunkedArray):
+    def __init__(self, texts: pa.ChunkedArray, order: int):
         words, bounds = hash_texts(texts, caseless=True)
         tokens = np.insert(words, bounds[1:], EDGE)
         self.size = np.diff(bounds) + 1
         self.row = np.repeat(np.arange(len(self.size)), self.size)
-        self.words, self.token = np.unique(tokens, return_inverse=True)
-        # The text before ends with the edge that this one starts with.
-        self.before = np.append(self.token[-1:], self.token[:-1])
-        self.pairs, self.pair = np.unique(self.before.astype(np.int64) << 32 | self.token, return_inverse=True)
-        self.fan = np.bincount(self.pairs >> 32, minlength=len(self.words))
-
-
-def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
+        hashes, levels = np.zeros(len(tokens), np.uint64), []
+        for k in range(1, order):
+            # A text starts as if edges stood before it.
+            hashes = mix(hashes + np.where(place >= k, np.roll(tokens, k), EDGE))
+            levels.append(hashes & CONTEXT_BITS | (SINGLE if k == 1 else np.uint64(0)))
+        self.contexts, which = np.unique(np.concatenate(levels), return_inverse=True)
+        self.context = which.reshape(order - 1, -1)
+        # The text before ends with the edge that this one starts with, so each token is the next one's context.
+        self.token = np.roll(self.context[0], -1)
+        pairs, which = np.unique(self.context << 32 | self.token, return_inverse=True)
+        self.pair = which.reshape(order - 1, -1)
+        self.owner, self.follows = pairs >> 32, self.contexts[pairs & 0xFFFFFFFF] >> np.uint64(64 - SUCCESSOR_BITS)
+        self.fan = np.bincount(self.owner, minlength=len(self.contexts))
+
+    def count(self, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each context and each pair occurs in the texts marked in ``trains``."""
+        pairs = np.bincount(self.pair.ravel(), np.tile(trains[self.row].astype(float), len(self.pair)), len(self.owner))
+        return np.bincount(self.owner, pairs, len(self.contexts)).astype(np.int64), pairs.astype(np.int64)
+
+
+def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text by the model of those rows for which ``trains`` is true.
 
     Gives doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (add-one word frequencies) and score
-    (the bigram model), both log10. A null text is empty: its one token is the
-    end. Without training texts every token has probability 1. Every row gives
-    one row.
+    (the model of ``order`` words, two or more), both log10. A null text is
+    empty: its one token is the end. Without training texts every token has
+    probability 1. Every row gives one row.
+
+    The model's answers are written to the folder for job state, as the size
+    of the training texts has to be known before they can be added up.
     """
-    blocks, buckets = deal(docs.withColumn("trains", F.coalesce(trains, F.lit(False))), "trains")
+    spark = docs.sparkSession
+    blocks, buckets = deal(docs.withColumn("trains", F.coalesce(trains, F.lit(False))), "trains", block_bytes=block_bytes)
     by_block = blocks.groupBy("block")
-    parts = ("words", "seen", "fan", "next", "next_seen")
+    kinds = {"contexts": np.uint64, "seen": np.int64, "fan": np.int64, "follows": np.uint64, "pair_seen": np.int64}
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        found = Pairs(table["text"])
-        train = table["trains"].to_numpy()[found.row].astype(float)
-        seen = np.bincount(found.token, train, len(found.words)).astype(np.int64)
-        pair_seen = np.bincount(found.pair, train, len(found.pairs)).astype(np.int64)
-        following = found.words[found.pairs & 0xFFFFFFFF] >> np.uint64(64 - SUCCESSOR_BITS)
+        found = Ngrams(table["text"], order)
+        seen, pair_seen = found.count(table["trains"].to_numpy())
         first = np.append(0, np.cumsum(found.fan))
         rows = []
-        # Every bucket is asked, as each one's share of the collection's size is needed.
-        for bucket, at in ranges(found.words, buckets, empty=True):
+        for bucket, at in ranges(found.contexts, buckets):
             own = slice(first[at.start], first[at.stop])
-            rows.append((bucket, *map(pack, (found.words[at], seen[at], found.fan[at], following[own], pair_seen[own]))))
+            rows.append((bucket, *map(pack, (found.contexts[at], seen[at], found.fan[at], found.follows[own], pair_seen[own]))))
         columns = list(zip(*rows))
         return pa.table({"block": pa.array([key[0].as_py()] * len(rows), pa.int32()), "bucket": pa.array(columns[0], pa.int32()),
-                         **{name: pa.array(column, pa.binary()) for name, column in zip(parts, columns[1:])}})
+                         **{name: pa.array(column, pa.binary()) for name, column in zip(kinds, columns[1:])}})
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = {name: [unpack(x.as_py(), np.uint64 if name in ("words", "next") else np.int64) for x in table[name]] for name in parts}
-        context, which = np.unique(np.concatenate(asked["words"]), return_inverse=True)
+        asked = {name: [unpack(x.as_py(), kind) for x in table[name]] for name, kind in kinds.items()}
+        context, which = np.unique(np.concatenate(asked["contexts"]), return_inverse=True)
         seen = np.bincount(which, np.concatenate(asked["seen"]), len(context)).astype(np.int64)
         owner = np.repeat(which, np.concatenate(asked["fan"])).astype(np.uint64)
-        pair, of_pair = np.unique(owner << np.uint64(SUCCESSOR_BITS) | np.concatenate(asked["next"]), return_inverse=True)
-        pair_seen = np.bincount(of_pair, np.concatenate(asked["next_seen"]), len(pair)).astype(np.int64)
-        n, v = int(seen.sum()), int((seen > 0).sum())
-        rows = []
+        pair, of_pair = np.unique(owner << np.uint64(SUCCESSOR_BITS) | np.concatenate(asked["follows"]), return_inverse=True)
+        pair_seen = np.bincount(of_pair, np.concatenate(asked["pair_seen"]), len(pair)).astype(np.int64)
+        # Only words' own counts are of use to the blocks.
+        seen_words = np.where(context & SINGLE, seen, 0)
+        rows, first = [(None, int(seen_words.sum()), int(np.count_nonzero(seen_words)), None, None, None)], 0
         with tempfile.TemporaryFile() as file:  # gone from the disk once closed
             file.write(build_trie(context, seen, pair, pair_seen))
             file.flush()
+            del pair, of_pair, pair_seen, owner
             trie = Trie(np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint8))
-            for words, fan, following in zip(asked["words"], asked["fan"], asked["next"]):
-                at, there = trie.find(words)
-                count, backoff = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint8)
-                count[there], backoff[there] = trie.seen[at[there]], trie.backoff[at[there]]
-                code, known = np.zeros(len(following), np.uint8), np.repeat(there, fan)
-                code[known] = trie.look_up(np.repeat(at, fan)[known], following[known])
-                rows.append((pack(count), pack(backoff), pack(code)))
-        columns = list(zip(*rows))
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "n": pa.array([n] * len(rows)), "v": pa.array([v] * len(rows)),
-                         **{name: pa.array(column, pa.binary()) for name, column in zip(("count", "backoff", "code"), columns)}})
+            for block, contexts, fan, follows in zip(table["block"].to_pylist(), asked["contexts"], asked["fan"], asked["follows"]):
+                count = seen_words[which[first:first + len(contexts)]]
+                first += len(contexts)
+                rows.append((block, None, None, pack(count), *map(pack, trie.look_up(contexts, fan, follows))))
+        block, n, v, *values = zip(*rows)
+        return pa.table({"block": pa.array(block, pa.int32()), "bucket": pa.array([table["bucket"][0].as_py()] * len(rows), pa.int32()),
+                         "n": pa.array(n, pa.int64()), "v": pa.array(v, pa.int64()),
+                         **{name: pa.array(column, pa.binary()) for name, column in zip(("count", "backoff", "code"), values)}})
+
+    asked = by_block.applyInArrow(ask, "block int, bucket int, " + ", ".join(f"{name} binary" for name in kinds))
+    path = fresh_work_dir(spark, "language_model")
+    (asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, n long, v long, count binary, backoff binary, code binary")
+     .write.option("compression", "zstd").parquet(path))
+    answered = spark.read.parquet(path)
+    n, v = (total or 0 for total in answered.agg(F.sum("n"), F.sum("v")).first())
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = Pairs(table["text"])
+        found = Ngrams(table["text"], order)
         answers = answers.sort_by("bucket")
         count, backoff, code = (np.concatenate([unpack(x.as_py(), kind) for x in answers[name]])
                                 for name, kind in (("count", np.int64), ("backoff", np.uint8), ("code", np.uint8)))
-        n, v = (sum(answers[name].to_pylist()) for name in ("n", "v"))
         counted = count[found.token] + 1.0
         alone = np.log10(counted) - np.log10(n + v + 1.0)
-        share = np.where(count > 0, restore(backoff), 1.0)[found.before]
-        mixed = np.log10(np.minimum(restore(code)[found.pair] + share * 10 ** alone, 1.0))
+        p, share, own = 10 ** alone, np.where(backoff > 0, RESTORED[backoff], 1.0), RESTORED[code]
+        for context, pair in zip(found.context, found.pair):
+            p = np.minimum(own[pair] + share[context] * p, 1.0)
         total = lambda values: pa.array(np.bincount(found.row, values, table.num_rows))
         return pa.table({"doc_id": table["doc_id"], "trains": table["trains"], "n_tokens": pa.array(found.size.astype(np.int64)),
                          "n_known": total(counted > 1).cast(pa.int64()), "train_tokens": pa.array([n] * table.num_rows, pa.int64()),
-                         "base_score": total(alone), "score": total(mixed)})
+                         "base_score": total(alone), "score": total(np.log10(p))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    asked = by_block.applyInArrow(ask, "block int, bucket int, " + ", ".join(f"{name} binary" for name in parts))
-    answered = asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, n long, v long, count binary, backoff binary, code binary")
-    return by_block.cogroup(answered.groupBy("block")).applyInArrow(
+    return by_block.cogroup(answered.where("block is not null").groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

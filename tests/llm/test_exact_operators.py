@@ -178,27 +178,50 @@ def test_near_duplicate_groups(docs, texts, monkeypatch, task_shingles):
     assert found == {doc: (len(sets[doc]), group[doc]) for doc in texts}
 
 
-def test_language_model(docs, texts):
-    found = {row["doc_id"]: row for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+@pytest.mark.parametrize("order, block_bytes", [(2, 1 << 22), (3, 1 << 22), (3, 20_000), (4, 20_000)])
+def test_language_model(docs, texts, order, block_bytes):
+    found = {row["doc_id"]: row for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0, order, block_bytes).collect()}
     tokens = {doc: [*words(lowered(text)), None] for doc, text in texts.items()}
-    count, pairs, fan = Counter(), Counter(), Counter()
+
+    def ngrams(own):
+        """Every token with each of its contexts, the shortest first."""
+        whole = (None,) * (order - 1) + tuple(own)
+        return [[(whole[i - k:i], whole[i]) for k in range(1, order)] for i in range(order - 1, len(whole))]
+
+    count, pairs, seen = Counter(), Counter(), Counter()
     for doc, own in tokens.items():
         if doc % 3:
             count.update(own)
-            pairs.update(zip([None, *own], own))
-    fan.update(before for before, _ in pairs)
+            pairs.update(pair for levels in ngrams(own) for pair in levels)
+    fan = Counter(context for context, _ in pairs)
+    for (context, _), n in pairs.items():
+        seen[context] += n
     total, distinct = sum(count.values()), len(count)
     for doc, own in tokens.items():
         row, alone, model = found[doc], 0.0, 0.0
-        for before, word in zip([None, *own], own):
+        for word, levels in zip(own, ngrams(own)):
             p = (count[word] + 1) / (total + distinct + 1)
             alone += math.log10(p)
-            seen = count[before]
-            model += math.log10(max(pairs[before, word] - 0.75, 0) / seen + 0.75 * fan[before] / seen * p if seen else p)
+            for context, _ in levels:
+                if seen[context]:
+                    p = max(pairs[context, word] - 0.75, 0) / seen[context] + 0.75 * fan[context] / seen[context] * p
+            model += math.log10(p)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(count[word] > 0 for word in own), total)
         assert row["base_score"] == pytest.approx(alone)
-        # Each stored probability is rounded to a 32nd of a power of ten.
-        assert abs(row["score"] - model) <= len(own) / 32
+        # Each stored probability is rounded to a 32nd of a power of ten, up or down by half of it.
+        assert abs(row["score"] - model) <= len(own) * (order - 1) / 64
+
+
+def test_numbers_in_compact_form():
+    rng = np.random.default_rng(3)
+    for top, size in ((1 << 63, 5000), (300, 2000), (1 << 20, 1), (5, 0), (1 << 40, 70)):
+        values = np.sort(rng.integers(0, top, size, dtype=np.uint64))
+        stored = language_model.EliasFano(np.concatenate(language_model.EliasFano.encode(values)), 0)
+        assert (stored[np.arange(size)] == values).all()
+        asked = np.concatenate([values, rng.integers(0, top, 500, dtype=np.uint64), np.array([0, 1 << 63], np.uint64)])
+        at, there = stored.find(asked, 0, size)
+        assert (there == np.isin(asked, values)).all()
+        assert (at[there] == np.searchsorted(values, asked[there])).all()
 
 
 def test_empty_tables(spark):
