@@ -2,10 +2,11 @@
 
 The model is a trie: contexts of one word and more, and under each context the
 words that follow it. Each bucket of contexts is one trie, counted from all
-training texts. Its levels are ascending numbers in Elias-Fano form next to one
-byte of quantised probability each, written end to end to a file that is mapped
-into memory and read as it lies. A word is looked up by finding the context,
-reading its pointers, and searching the successor within the context's own range.
+training texts. Contexts and the pointers to their successors are ascending
+numbers in Elias-Fano form; every context and successor has one byte of quantised
+probability. The levels are written end to end to a file that is mapped into
+memory and read as it lies. A word is looked up by finding the context, reading
+its pointers, and searching the successor within the context's own range.
 
 A word's probability after a context mixes what followed the context in
 training, less an absolute discount, with its probability after the context
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import mmap
 import tempfile
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +73,34 @@ def select(words: np.ndarray, before: np.ndarray, i: np.ndarray) -> np.ndarray:
     return place
 
 
+def lower_bound(value: Callable[[np.ndarray], np.ndarray], x: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each x, the first index from ``begin`` on and before ``end`` with an ascending ``value`` >= x, or ``end``."""
+    at, top = begin.copy(), end.copy()
+    while (open_ := np.flatnonzero(at < top)).size:
+        middle = (at[open_] + top[open_]) // 2
+        less = value(middle) < x[open_]
+        at[open_[less]] = middle[less] + 1
+        top[open_[~less]] = middle[~less]
+    return at
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order and which of them each one is.
+
+    Sorts the values' leading bits together with their places, which is much
+    faster than sorting places by value; only where the bits left out matter is that done.
+    """
+    bits = np.uint64(len(values).bit_length())
+    order = (np.sort(values >> bits << bits | np.arange(len(values), dtype=np.uint64)) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    if (values[order[1:]] < values[order[:-1]]).any():
+        order = np.argsort(values)
+    ordered = values[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], which
+
+
 class EliasFano:
     """Ascending 64-bit numbers: low bytes as they are, high parts as a bitmap with a one for each number after as many zeros as its high part says.
 
@@ -93,7 +123,9 @@ class EliasFano:
     def __init__(self, data: np.ndarray, at: int):
         self.size, self.low, words = data[at:at + 24].view(np.int64).tolist()
         at += 24
-        self.lows = data[at:at + self.size * self.low].reshape(self.size, self.low)
+        # Eight bytes from each number's low part on; those of the next ones are masked away.
+        self.lows = np.ndarray(self.size, np.uint64, data, at, (self.low,))
+        self.mask = np.uint64((1 << 8 * self.low) - 1)
         at += (self.size * self.low + 7) // 8 * 8
         self.end = at + 8 * words
         self.bits = data[at:self.end].view(np.uint64)
@@ -102,33 +134,21 @@ class EliasFano:
         self.zeros = np.arange(0, 64 * words, 64, dtype=np.int32) - self.ones
         self.n_zeros = 64 * words - self.size
 
-    def low_part(self, i: np.ndarray) -> np.ndarray:
-        value = np.zeros(len(i), np.uint64)
-        for byte in range(self.low):
-            value |= self.lows[i, byte].astype(np.uint64) << np.uint64(8 * byte)
-        return value
-
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        return (select(self.bits, self.ones, i) - i).astype(np.uint64) << np.uint64(8 * self.low) | self.low_part(i)
+        return (select(self.bits, self.ones, i) - i).astype(np.uint64) << np.uint64(8 * self.low) | self.lows[i] & self.mask
 
     def first(self, high: np.ndarray) -> np.ndarray:
         """Index of the first number whose high part is at least ``high``."""
         zero = np.clip(high - 1, 0, self.n_zeros - 1)
         return np.where(high > self.n_zeros, self.size, np.where(high > 0, select(~self.bits, self.zeros, zero) - zero, 0))
 
-    def find(self, x: np.ndarray, begin: np.ndarray | int, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the first number >= x from ``begin`` on and before ``end``, among those with x's high part, and whether it is x."""
-        high = (x >> np.uint64(8 * self.low)).astype(np.int64)
-        x = x & np.uint64((1 << 8 * self.low) - 1)
-        at, last = np.clip(self.first(high), begin, end), np.clip(self.first(high + 1), begin, end)
-        top = last.copy()
-        while (open_ := np.flatnonzero(at < top)).size:
-            middle = (at[open_] + top[open_]) // 2
-            less = self.low_part(middle) < x[open_]
-            at[open_[less]] = middle[less] + 1
-            top[open_[~less]] = middle[~less]
+    def find(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first number >= x among those with x's high part, and whether it is x."""
+        high, low = (x >> np.uint64(8 * self.low)).astype(np.int64), x & self.mask
+        last = self.first(high + 1)
+        at = lower_bound(lambda i: self.lows[i] & self.mask, low, self.first(high), last)
         there = at < last
-        there[there] = self.low_part(at[there]) == x[there]
+        there[there] = self.lows[at[there]] & self.mask == low[there]
         return at, there
 
 
@@ -139,10 +159,8 @@ def build_trie(context: np.ndarray, seen: np.ndarray, pair: np.ndarray, pair_see
     context, seen, pair, pair_seen = context[keep], seen[keep], pair[keep_pair], pair_seen[keep_pair]
     owner = place[(pair >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)]
     fan = np.bincount(owner, minlength=len(context))
-    pair = (owner.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | (pair & np.uint64((1 << SUCCESSOR_BITS) - 1))
     pointers = np.append(0, np.cumsum(fan)).astype(np.uint64)
-    parts = [*EliasFano.encode(context), *EliasFano.encode(pointers), *EliasFano.encode(pair),
-             *padded(quantise(DISCOUNT * fan / np.maximum(seen, 1)), quantise((pair_seen - DISCOUNT) / seen[owner]))]
+    parts = [*EliasFano.encode(context), *EliasFano.encode(pointers), *padded(pair.astype(np.uint32), quantise(DISCOUNT * fan / np.maximum(seen, 1)), quantise((pair_seen - DISCOUNT) / seen[owner]))]
     return b"".join(part.tobytes() for part in parts)
 
 
@@ -152,19 +170,22 @@ class Trie:
     def __init__(self, data: np.ndarray):
         self.contexts = EliasFano(data, 0)
         self.pointers = EliasFano(data, self.contexts.end)
-        self.pairs = EliasFano(data, self.pointers.end)
-        at = self.pairs.end
-        self.backoff, self.code = data[at:], data[at + (self.contexts.size + 7) // 8 * 8:]
+        at, sizes = self.pointers.end, (4 * int(self.pointers[np.array([self.contexts.size])][0]), self.contexts.size)
+        successors, self.backoff, self.code = np.split(data[at:], np.cumsum([-(-size // 8) * 8 for size in sizes]))
+        self.successors = successors.view(np.uint32)
 
     def look_up(self, contexts: np.ndarray, fan: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of each context's discounted share and of its successors, ``fan`` each; 0 where training never saw them."""
-        at, there = self.contexts.find(contexts, 0, self.contexts.size)
+        at, there = self.contexts.find(contexts)
         backoff, code = np.zeros(len(contexts), np.uint8), np.zeros(len(successors), np.uint8)
         at, own = at[there], fan[there]
         backoff[there] = self.backoff[at]
         known = np.flatnonzero(np.repeat(there, fan))
         begin, end = (np.repeat(self.pointers[at + i].astype(np.int64), own) for i in (0, 1))
-        pair, found = self.pairs.find(np.repeat(at, own).astype(np.uint64) << np.uint64(SUCCESSOR_BITS) | successors[known], begin, end)
+        asked = successors[known].astype(np.uint32)
+        pair = lower_bound(self.successors.__getitem__, asked, begin, end)
+        found = np.flatnonzero(pair < end)
+        found = found[self.successors[pair[found]] == asked[found]]
         code[known[found]] = self.code[pair[found]]
         return backoff, code
 
@@ -187,19 +208,21 @@ class Ngrams:
             # A text starts as if edges stood before it.
             hashes = mix(hashes + np.where(place >= k, np.roll(tokens, k), EDGE))
             levels.append(hashes & CONTEXT_BITS | (SINGLE if k == 1 else np.uint64(0)))
-        self.contexts, which = np.unique(np.concatenate(levels), return_inverse=True)
+        self.contexts, which = distinct(np.concatenate(levels))
         self.context = which.reshape(order - 1, -1)
         # The text before ends with the edge that this one starts with, so each token is the next one's context.
         self.token = np.roll(self.context[0], -1)
-        pairs, which = np.unique(self.context << 32 | self.token, return_inverse=True)
+        # Both as leading bits, so that sorting has room for the places.
+        bits = len(self.contexts).bit_length()
+        pairs, which = distinct((self.context.ravel() << bits | np.tile(self.token, order - 1)).astype(np.uint64) << np.uint64(64 - 2 * bits))
+        pairs = (pairs >> np.uint64(64 - 2 * bits)).astype(np.int64)
         self.pair = which.reshape(order - 1, -1)
-        self.owner, self.follows = pairs >> 32, self.contexts[pairs & 0xFFFFFFFF] >> np.uint64(64 - SUCCESSOR_BITS)
+        self.owner, self.follows = pairs >> bits, self.contexts[pairs & (1 << bits) - 1] >> np.uint64(64 - SUCCESSOR_BITS)
         self.fan = np.bincount(self.owner, minlength=len(self.contexts))
 
-    def count(self, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each context and each pair occurs in the texts marked in ``trains``."""
-        pairs = np.bincount(self.pair.ravel(), np.tile(trains[self.row].astype(float), len(self.pair)), len(self.owner))
-        return np.bincount(self.owner, pairs, len(self.contexts)).astype(np.int64), pairs.astype(np.int64)
+    def count(self, trains: np.ndarray) -> np.ndarray:
+        """How often each pair occurs in the texts marked in ``trains``."""
+        return np.bincount(self.pair.ravel(), np.tile(trains[self.row].astype(float), len(self.pair)), len(self.owner)).astype(np.int64)
 
 
 def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -217,16 +240,16 @@ def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes
     spark = docs.sparkSession
     blocks, buckets = deal(docs.withColumn("trains", F.coalesce(trains, F.lit(False))), "trains", block_bytes=block_bytes)
     by_block = blocks.groupBy("block")
-    kinds = {"contexts": np.uint64, "seen": np.int64, "fan": np.int64, "follows": np.uint64, "pair_seen": np.int64}
+    kinds = {"contexts": np.uint64, "fan": np.int64, "follows": np.uint64, "seen": np.int64}
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         found = Ngrams(table["text"], order)
-        seen, pair_seen = found.count(table["trains"].to_numpy())
+        seen = found.count(table["trains"].to_numpy())
         first = np.append(0, np.cumsum(found.fan))
         rows = []
         for bucket, at in ranges(found.contexts, buckets):
             own = slice(first[at.start], first[at.stop])
-            rows.append((bucket, *map(pack, (found.contexts[at], seen[at], found.fan[at], found.follows[own], pair_seen[own]))))
+            rows.append((bucket, *map(pack, (found.contexts[at], found.fan[at], found.follows[own], seen[own]))))
         columns = list(zip(*rows))
         return pa.table({"block": pa.array([key[0].as_py()] * len(rows), pa.int32()), "bucket": pa.array(columns[0], pa.int32()),
                          **{name: pa.array(column, pa.binary()) for name, column in zip(kinds, columns[1:])}})
@@ -234,10 +257,10 @@ def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes
     def answer(table: pa.Table) -> pa.Table:
         asked = {name: [unpack(x.as_py(), kind) for x in table[name]] for name, kind in kinds.items()}
         context, which = np.unique(np.concatenate(asked["contexts"]), return_inverse=True)
-        seen = np.bincount(which, np.concatenate(asked["seen"]), len(context)).astype(np.int64)
         owner = np.repeat(which, np.concatenate(asked["fan"])).astype(np.uint64)
         pair, of_pair = np.unique(owner << np.uint64(SUCCESSOR_BITS) | np.concatenate(asked["follows"]), return_inverse=True)
-        pair_seen = np.bincount(of_pair, np.concatenate(asked["pair_seen"]), len(pair)).astype(np.int64)
+        pair_seen = np.bincount(of_pair, np.concatenate(asked["seen"]), len(pair)).astype(np.int64)
+        seen = np.bincount((pair >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), pair_seen, len(context)).astype(np.int64)
         # Only words' own counts are of use to the blocks.
         seen_words = np.where(context & SINGLE, seen, 0)
         rows, first = [(None, int(seen_words.sum()), int(np.count_nonzero(seen_words)), None, None, None)], 0

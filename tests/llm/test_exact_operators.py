@@ -219,7 +219,7 @@ def test_numbers_in_compact_form():
         stored = language_model.EliasFano(np.concatenate(language_model.EliasFano.encode(values)), 0)
         assert (stored[np.arange(size)] == values).all()
         asked = np.concatenate([values, rng.integers(0, top, 500, dtype=np.uint64), np.array([0, 1 << 63], np.uint64)])
-        at, there = stored.find(asked, 0, size)
+        at, there = stored.find(asked)
         assert (there == np.isin(asked, values)).all()
         assert (at[there] == np.searchsorted(values, asked[there])).all()
 
