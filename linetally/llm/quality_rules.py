@@ -2,14 +2,15 @@
 
 Every document gets the counts the rules are stated in. A document that passes
 the two base rules runs through a cascade of further rules that stops at the
-first one that rejects it. The order is found on a sample: each rule's share of
-rejected documents and its cost decide, most rejection per cost first. The
-order changes what is computed, never the verdict.
+first one that rejects it. The order is found on a sample: each rule's cost and
+what it rejects of the documents left to it decide, most rejection per cost
+first. The order changes what is computed, never the verdict.
 """
 
 from __future__ import annotations
 
 import time
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: About so many documents are used to order the rules.
 SAMPLE_DOCUMENTS = 1000
+#: A rule is timed in so many jobs that judge each sampled document so many times; less than the last figure can't be told from nothing.
+TIMED_RUNS, REPEATS, LEAST_SECONDS = 3, 20, 0.005
 
 
 class Rule(NamedTuple):
@@ -86,14 +89,40 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """The rules by share of rejected rows over running time on ``sample``, highest first."""
-    gain = []
-    for rule in rules:
+def rule_seconds(sample: DataFrame, rules: list[Rule]) -> list[float]:
+    """Running time of each rule on ``sample``, less that of a condition that costs nothing.
+
+    Every row is judged many times in a job, so that the work outweighs the
+    start of the job, and the median of several jobs counts.
+    """
+    many = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def run(condition: Column) -> float:
         began = time.perf_counter()
-        seen = sample.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("double"))).first()[0] or 0.0
-        gain.append(seen / (time.perf_counter() - began))
-    return [rule for _, rule in sorted(zip(gain, rules), key=lambda pair: -pair[0])]
+        many.agg(F.count_if(condition)).first()
+        return time.perf_counter() - began
+
+    nothing = F.col("n_words") < 0
+    run(nothing)  # starts the workers and reads the sample
+    idle, *own = (median(run(condition) for _ in range(TIMED_RUNS)) for condition in (nothing, *(rule.rejects for rule in rules)))
+    return [max(seconds - idle, LEAST_SECONDS) for seconds in own]
+
+
+def order_rules(sample: DataFrame, rules: list[Rule], seconds: list[float] | None = None) -> list[Rule]:
+    """The rules in the order to apply them: next is always the one that rejects most per second of those rows that the earlier ones let through.
+
+    ``seconds`` are the rules' costs, by default measured on ``sample``.
+    """
+    seconds = seconds or rule_seconds(sample, rules)
+    # One row for each combination of rules that reject the same document.
+    verdicts = sample.groupBy(*[F.coalesce(rule.rejects, F.lit(False)).alias(f"rule {i}") for i, rule in enumerate(rules)]).agg(F.count(F.lit(1))).collect()
+    order, left = [], list(range(len(rules)))
+    while left:
+        best = max(left, key=lambda i: (sum(row[-1] for row in verdicts if row[i]) / seconds[i], -seconds[i]))
+        order.append(rules[best])
+        left.remove(best)
+        verdicts = [row for row in verdicts if not row[best]]
+    return order
 
 
 def judge(counts: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linetally.llm import byte_bpe, jaccard_join, language_model, line_dedup, quality_rules, substring_dedup, token_shards
-from tests.llm.rows import copies, lowered, odd_texts, table, words
+from tests.llm.rows import copies, lowered, odd_texts, prose, table, words
 
 
 @pytest.fixture(scope="module")
@@ -155,7 +155,7 @@ def test_counts_of_quality_rules(docs, texts):
 def test_order_of_rules_does_not_change_the_verdict(docs):
     counts, rules = quality_rules.document_counts(docs), quality_rules.default_rules()
     verdicts = [{row["doc_id"]: row["kept"] for row in quality_rules.judge(counts, own).collect()}
-                for own in (rules, rules[::-1], quality_rules.order_rules(counts, rules))]
+                for own in (rules, rules[::-1], quality_rules.order_rules(counts, rules, [1.0] * len(rules)))]
     assert verdicts[0] == verdicts[1] == verdicts[2]
 
 
@@ -178,6 +178,37 @@ def test_near_duplicate_groups(docs, texts, monkeypatch, task_shingles):
     assert found == {doc: (len(sets[doc]), group[doc]) for doc in texts}
 
 
+def test_verdicts_of_quality_rules(spark):
+    # Invented documents, most of them bad in one way.
+    good = "\n".join(prose(i, 12, 5000) for i in range(8)).translate(str.maketrans("0123456789", "abcdefghij"))
+    own = good.split(" ")
+    texts = [good, good.upper(), good + " #" * 12, " ".join(word[:1] for word in own), " ".join(word * 6 for word in own), "\n".join([good, *["the same line"] * 9]),
+             " ".join(f"{i * i}" for i in range(80)), "short", "again " * 90, None, good.replace("w", "W"), good + "\n" * 40]
+    docs = table(spark, texts)
+    found = {row["doc_id"]: row["kept"] for row in quality_rules.judge(quality_rules.document_counts(docs), quality_rules.default_rules()).collect()}
+    for row in docs.collect():
+        text = row["text"] or ""
+        own, lines = words(text), [line for line in text.split("\n") if words(line)]
+        windows = Counter(zip(own, own[1:], own[2:]))
+        again = {i + j for i, window in enumerate(zip(own, own[1:], own[2:])) if windows[window] > 1 for j in range(3)}
+        chars = sum(map(len, own))
+        bad = (len(own) < 50 or 2 * len(again) > len(own) or 10 * sum(c in quality_rules.SYMBOLS for c in text) > len(own)
+               or not 2 * len(own) <= chars <= 15 * len(own) or 10 * (len(lines) - len(set(lines))) > 3 * len(text.split("\n"))
+               or 10 * sum("A" <= c <= "Z" for c in text) > 3 * chars or 10 * sum(map(str.isalpha, text)) < 7 * chars)
+        assert found[row["doc_id"]] == (not bad), text[:80]
+    assert 0 < sum(found.values()) < len(texts)
+
+
+def test_next_rule_is_judged_by_what_is_left(spark):
+    sample = spark.range(1, 11).selectExpr("id", "id as n_words")
+    most, same, other, never = (quality_rules.Rule(name, F.expr(rejects)) for name, rejects in
+                                [("most", "id <= 6"), ("same", "id <= 5"), ("other", "id in (7, 8)"), ("never", "id > 99")])
+    order = lambda *seconds: [rule.name for rule in quality_rules.order_rules(sample, [never, same, other, most], list(seconds))]
+    assert order(1, 1, 1, 1) == ["most", "other", "never", "same"]
+    assert order(1, 1, 1, 10) == ["same", "other", "most", "never"]
+    assert {rule.name for rule in quality_rules.order_rules(sample, [most, never])} == {"most", "never"}
+
+
 @pytest.mark.parametrize("order, block_bytes", [(2, 1 << 22), (3, 1 << 22), (3, 20_000), (4, 20_000)])
 def test_language_model(docs, texts, order, block_bytes):
     found = {row["doc_id"]: row for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0, order, block_bytes).collect()}
