@@ -2,7 +2,7 @@
 
 import pytest
 
-from linetally.functions.xmlrows import is_structure, parse_xml_rows
+from linetally.functions.xmlrows import is_plain_row, is_structure, parse_xml_rows
 
 
 @pytest.mark.parametrize("line,row,structure", [
@@ -45,3 +45,14 @@ def test_one_element_named_row(spark, line, is_row):
     # Invented lines, some malformed on purpose.
     row = parse_xml_rows(spark.createDataFrame([(line,)], "line string"), ["Id"]).first()
     assert (row["is_row"], row["Id"]) == (is_row, "1" if is_row else None)
+
+
+def test_rows_at_first_sight_are_well_formed(spark):
+    # Lines made up for the test.
+    values = ["a", "", "a > b", "it's", "&lt;&amp;&#xA;", "é \U0001F600", "a\tb", "&#0;", "&no;", "a & b", "a < b", "\x01", "￾", "\x85", "x" * 100_000]
+    lines = [f'<row Id="{value}" Text="b" />' for value in values]
+    lines += ['<row/>', ' <row Text="b"/>\r', '<row Id="1" Id="2" />', '<row Text="b" Id="1" />', '<row Id="1"Text="b" />', '<row\x0bId="1" />', '<row Id="1" /><row />', '<rowId="1" />', "<row Id='1' />"]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    parsed = parse_xml_rows(rows, [], "line", ("line",)).withColumn("plain", is_plain_row("line", ["Id", "Text"])).collect()
+    assert [row["line"][:60] for row in parsed if row["plain"] and not row["is_row"]] == []
+    assert {row["line"] for row in parsed if row["plain"]} == {lines[i] for i in (0, 1, 2, 3, 4, 5, 6, 14, 15, 16)}
