@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.blocks import pack, unpack
+from linetally.llm.marked_words import row_slices
 from linetally.session import fresh_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -37,6 +38,10 @@ FIRST_SYMBOL = 1 << 24
 #: Text in a shard, about; a longer document makes a longer shard.
 SHARD_BYTES = 3 << 20
 TEXT_BYTES_PER_TASK = 16 << 20
+#: Text whose words are looked up together, about; several shards, as they share most of their words.
+LOOKUP_BYTES = 24 << 20
+#: Words encoded as one text.
+WORDS_AT_ONCE = 100
 #: A pair gets a rule from so many occurrences on; rounds end once one shortens the sequence by less than this share.
 MIN_COUNT, MIN_GAIN = 16, 0.03
 
@@ -133,35 +138,65 @@ class WordEncoder(dict):
         super().__init__({"": b""})
         self.tokenizer, self.max_words = Tokenizer.from_str(tokenizer), max_words
         self.tokenizer.encode_special_tokens = True
-        # Words of small Latin letters have nothing to normalise or split.
+        # Words of small Latin letters have nothing to normalise or split, so many of them are encoded as one text.
         parts = json.loads(tokenizer)
-        to_bytes = parts["pre_tokenizer"]["pretokenizers"][-1]
-        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": to_bytes, "added_tokens": []}))
+        by_word = {"type": "Sequence", "pretokenizers": [{"type": "CharDelimiterSplit", "delimiter": " "}, parts["pre_tokenizer"]["pretokenizers"][-1]]}
+        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": by_word, "added_tokens": []}))
+        vocabulary, suffix = self.plain.get_vocab(), parts["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def add(self, words: list[str]) -> None:
+        """Remember the ids of each word, found one by one."""
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
+
+    def add_plain(self, words: list[str]) -> None:
+        """Remember the ids of words of small Latin letters."""
+        parts = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for part, found in zip(parts, self.plain.encode_batch_fast([" ".join(part) for part in parts], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            # No word has more than one such id, its last one; a word without any leaves the others' places open.
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                self.update(zip(part, [data[first:last] for first, last in pairwise([0, *ends])]))
+            else:
+                self.add(part)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one sequence, with an end id after each text, and the number of ids of each text."""
-        # The tokenizer splits before a full stop or comma anyway; a space there leaves fewer different words.
-        spaced = pc.replace_substring_regex(pc.replace_substring(texts.fill_null(""), "\n", " "), "([A-Za-z0-9])([.,])", r"\1 \2")
+        return next(self.encode_parts(texts, [0, len(texts)]))
+
+    def encode_parts(self, texts: pa.Array, cuts: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``encode`` gives for the texts between each two of the ``cuts``; a word of several parts is looked up once."""
+        # The tokenizer splits between a letter or digit and a sign anyway, except an apostrophe; a space there leaves fewer different words.
+        texts = texts.fill_null("").cast(pa.large_string())
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"([\p{L}\p{N}])([!-&(-/:-@\[-`{-~])", r"\1 \2")
         split = pc.split_pattern(spaced, " ")
         words = split.flatten().dictionary_encode()
-        # Case makes no difference to the tokenizer; other letters are left to it.
-        distinct = [word.lower() if word.isascii() else word for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        # Case makes no difference to the tokenizer; words with other letters are left to it.
+        lower = pc.if_else(pc.string_is_ascii(words.dictionary), pc.ascii_lower(words.dictionary), words.dictionary).dictionary_encode()
+        distinct, which = lower.dictionary.to_pylist(), lower.indices.to_numpy()[words.indices.to_numpy()]
+        bounds = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64))
+        del spaced, split, words, lower
         if len(self) > self.max_words:
             self.clear()
         new = {word for word in distinct if word not in self}
         plain = {word for word in new if word.isalpha() and (word.isascii() or word.islower() and max(word) < LATIN_END)}
-        for tokenizer, own in (self.plain, list(plain)), (self.tokenizer, list(new - plain)):
-            for word, found in zip(own, tokenizer.encode_batch_fast(own, add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
+        self.add_plain(list(plain))
+        self.add(list(new - plain))
         found = [self[word] for word in distinct]
         ids, size = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-        which = words.indices.to_numpy()
-        length = size[which]
-        # Place of every id: where its word begins among the distinct ones, and how far into the word it is.
-        edge = np.append(0, np.cumsum(length))
-        place = np.repeat((np.cumsum(size) - size)[which] - edge[:-1], length) + np.arange(edge[-1])
-        ends = edge[np.cumsum(pc.list_value_length(split).to_numpy())]
-        return np.insert(ids[place], ends, END_ID), np.diff(ends, prepend=0) + 1
+        begin = np.cumsum(size) - size
+        for first, last in pairwise(cuts):
+            own = which[bounds[first]:bounds[last]]
+            length = size[own]
+            # Place of every id: where its word begins among the distinct ones, and how far into the word it is.
+            edge = np.append(0, np.cumsum(length))
+            place = np.repeat(begin[own] - edge[:-1], length) + np.arange(edge[-1])
+            ends = edge[bounds[first + 1:last + 1] - bounds[first]]
+            yield np.insert(ids[place], ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
 @lru_cache(2)
@@ -188,13 +223,11 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            end = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(end // SHARD_BYTES, prepend=-1)).tolist()
-            for first, last in pairwise([*cuts, batch.num_rows]):
-                ids, sizes = encoder(shared.value).encode(batch["text"][first:last])
+        for rows in (batch.slice(own.start, own.stop - own.start) for batch in batches for own in row_slices(batch["text"], LOOKUP_BYTES)):
+            cuts = [own.start for own in row_slices(rows["text"], SHARD_BYTES)] + [rows.num_rows]
+            for (first, last), (ids, sizes) in zip(pairwise(cuts), encoder(shared.value).encode_parts(rows["text"], cuts)):
                 grammar = compress(ids)
-                values = {"docs": batch["doc_id"][first:last].to_numpy().astype(np.int64), "sizes": sizes, "rules": grammar.rules.ravel(),
+                values = {"docs": rows["doc_id"][first:last].to_numpy().astype(np.int64), "sizes": sizes, "rules": grammar.rules.ravel(),
                           "lengths": grammar.lengths, "symbols": grammar.symbols}
                 yield pa.record_batch({
                     "part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()), "tokens": pa.array([len(ids)], pa.int64()),
