@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from linetally.llm.sentence_pieces import MARKER, coder, read_model
 from linetally.session import fresh_work_dir
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Words encoded as one text.
+WORDS_AT_ONCE = 100
 
 
 def byte_values() -> dict[str, int]:
@@ -79,13 +81,26 @@ class Aligner:
         self.decimal = pa.array(map(str, range(max(len(self.size_a), len(self.size_b)))), pa.large_string())
         self.words = Remembered(self.align)
 
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The A ids of the words, end to end, and the number of each word's."""
+        texts, ends = [word.decode() for word in words], np.cumsum([len(word) for word in words])
+        # No token crosses the start of a marked word, so many are encoded as one text; white space at the end of one would join the next.
+        cuts = [0, *(i for i in range(1, len(texts)) if i % WORDS_AT_ONCE == 0 or texts[i - 1][-1:].isspace()), len(texts)]
+        found = self.tokenizer.encode_batch_fast(["".join(texts[i:j]) for i, j in pairwise(cuts)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(own.ids for own in found), np.int64)
+        reach = np.cumsum(self.size_a[ids])
+        last = np.searchsorted(reach, ends)
+        if len(reach) and reach[-1] == ends[-1] and (reach[last] == ends).all():
+            return ids, np.diff(last, prepend=-1)
+        # Tokens that do not cover the words byte for byte tell nothing about where a word ends.
+        of_word = [own.ids for own in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(of_word), np.int64), np.array([len(own) for own in of_word])
+
     def align(self, words: list[bytes]) -> list[tuple[int, int, int, bytes, bytes]]:
         """For each word: its A tokens, B tokens and groups, its links as 64-bit pairs of ids, and its groups as text."""
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        of_a = [own.ids for own in found]
+        a, n_a = self.encode(words)
         of_b = self.pieces.segment(words)
-        n_a, n_b = np.array([len(own) for own in of_a]), np.array([len(own) // 4 for own in of_b])
-        a, b = np.fromiter(chain.from_iterable(of_a), np.int64, n_a.sum()), np.frombuffer(b"".join(of_b), np.int32).astype(np.int64)
+        n_b, b = np.array([len(own) // 4 for own in of_b]), np.frombuffer(b"".join(of_b), np.int32).astype(np.int64)
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         # All words lie end to end; both sides end where a word does.
         left, right = overlaps(end_a, end_b)

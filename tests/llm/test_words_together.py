@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from linetally.llm import token_shards
+from linetally.llm import token_alignment, token_shards
 
 
 class Counted:
@@ -16,6 +16,17 @@ class Counted:
         return self.tokenizer.encode_batch_fast(texts, **options)
 
 
+def test_aligned_words_are_encoded_together():
+    own = token_alignment.Aligner(token_alignment.read_tokenizer(), token_alignment.read_model())
+    odd = [" a", "\n\n  b", " it's", "  ", " é ", " <|endoftext|>", " x's\t", "\n", " 'll", " 12.5", " \U0001F600", " last"]
+    words = [word.encode() for word in [*odd, *(f" wo{i}rd" for i in range(500))]]
+    want = [own.tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words]
+    own.tokenizer = Counted(own.tokenizer)
+    ids, size = own.encode(words)
+    assert (ids.tolist(), size.tolist()) == ([i for one in want for i in one], [len(one) for one in want])
+    assert own.tokenizer.texts < 20
+
+
 def test_plain_words_are_encoded_together():
     own = token_shards.WordEncoder(token_shards.read_tokenizer())
     letters = "abcdefghij"
