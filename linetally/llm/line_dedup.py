@@ -127,7 +127,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES // 2) -> DataFrame:
     """The documents without their repeated lines, with ``n_lines`` and ``n_removed`` added.
 
     A line goes if a document with a smaller doc_id, or an earlier line of its

@@ -114,6 +114,14 @@ def test_repeated_lines_go(docs, texts, block_bytes):
     assert sum(row["n_removed"] for row in found.values()) > 12
 
 
+def test_blocks_of_lines_leave_room_for_their_hashes(docs, monkeypatch):
+    """A worker needs about 32 bytes for each byte of a block."""
+    sizes, deal = [], line_dedup.deal
+    monkeypatch.setattr(line_dedup, "deal", lambda *columns, block_bytes: sizes.append(block_bytes) or deal(*columns, block_bytes=block_bytes))
+    line_dedup.drop_repeated_lines(docs)
+    assert 32 * max(sizes) <= 128 << 20
+
+
 def test_word_added_or_left_out_is_a_repeated_line(spark):
     line = "one two three four five six seven eight nine"
     docs = spark.createDataFrame([(1, line), (2, "zero " + line), (3, line[4:]), (4, "zero two three four five six seven eight nine ten")], "doc_id long, text string")
