@@ -12,6 +12,7 @@ bytes take about n log n steps, also where one is megabytes long.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from array import array
 from collections.abc import Iterator
@@ -22,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.llm.marked_words import MarkedWords, Remembered, places, row_slices
 
@@ -35,6 +35,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WHITE\p{L}\p{N}]+|[WH
            .replace("WHITE", WHITE))
 #: Matches that a worker remembers, in bytes; merging costs more than looking them up.
 MATCH_BYTES = 6 << 20
+#: Ids decoded together.
+IDS_AT_ONCE = 1 << 19
 #: Ranks that share a word of the lower bitmap: 2 to the power SHIFT.
 SHIFT = 8
 MASK = (1 << SHIFT) - 1
@@ -168,28 +170,44 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
+def encoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """doc_id and ids of rows with a doc_id and a text."""
+    for batch in batches:
+        for rows in row_slices(batch["text"]):
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": coder(ranks).encode(batch["text"][rows])})
+
+
+def decoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """The rows with the bytes that their ids stand for."""
+    for batch in batches:
+        for rows in row_slices(batch["ids"], IDS_AT_ONCE):
+            ids = batch["ids"][rows]
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, "data": coder(ranks).decode(ids).cast(pa.binary())})
+
+
+def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of ids and digests of the ids and the bytes of each row."""
+    sha256 = lambda values: pa.array([hashlib.sha256(value.as_buffer() or b"").hexdigest() for value in values], pa.string())
+    for batch in batches:
+        ids = batch["ids"]
+        size = pc.list_value_length(ids)
+        offsets = pa.array(np.append(0, np.cumsum(size.to_numpy(), dtype=np.int64)))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, ids.flatten().cast(pa.large_string())), pa.scalar(" ", pa.large_string()))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": size.cast(pa.int64()), "ids_sha256": sha256(joined), "decoded_sha256": sha256(batch["data"])})
+
+
 def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id and the token ids of each whole text; a null text is empty and has no ids."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_slices(batch["text"]):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": coder(shared.value).encode(batch["text"][rows])})
-
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encoded(batches, shared.value), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """The rows of ``tokens``, which have the columns doc_id and ids, with the bytes that the ids stand for as ``data``."""
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "data": coder(shared.value).decode(batch["ids"]).cast(pa.binary())})
-
     return tokens.select("doc_id", "ids").mapInArrow(
-        decode, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, ids array<int>, data binary")
+        lambda batches: decoded(batches, shared.value), f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, ids array<int>, data binary")
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -198,10 +216,14 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     ``decoded_sha256`` equals the SHA-256 of the text's UTF-8 bytes exactly if
     the round trip lost nothing. Every row gives one row, repeated ids too; a
     null text is empty; columns other than doc_id and text are not looked at.
+
+    Texts are encoded, decoded and digested in one pass, so a task needs one
+    Python worker and one table of remembered words, and no ids go through the JVM.
     """
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: digests(decoded(encoded(batches, shared.value), shared.value)),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

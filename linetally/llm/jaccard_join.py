@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
-from linetally.llm.words import hash_texts, mix, ngram_hashes
+from linetally.llm.words import Words, mix, ngram_hashes, text_slices
 from linetally.session import checkpoint_root
 
 SHINGLE = 5
@@ -32,6 +33,8 @@ BITMAP_BYTES = 512
 LEAF = 8
 #: Shingles compared in one task; larger neighbourhoods are dealt into parts, and each pair of parts is a task.
 TASK_SHINGLES = 4_000_000
+#: Bytes of text hashed at once; hashing takes some forty times as much memory.
+SLICE_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(11)
 _FACTOR = _RNG.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,15 +42,18 @@ _FACTOR = _RNG.integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uin
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     """Ascending distinct hashes of each text's 5-word shingles, A-Z as a-z; of fewer words, one for them all."""
-    words, bounds = hash_texts(texts, caseless=True)
-    grams = ngram_hashes(words, SHINGLE)
-    for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
-        if last - first >= SHINGLE:
-            yield np.unique(grams[first:last - SHINGLE + 1])
-        elif last > first:
-            yield ngram_hashes(np.append(words[first:last], np.uint64(last - first)), last - first + 1)
-        else:
-            yield np.zeros(0, np.uint64)
+    for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        for _, data, offsets in text_slices(part, SLICE_BYTES):
+            found = Words(data, offsets, caseless=True)
+            words, bounds = found.hashes(), found.bounds.tolist()
+            grams = ngram_hashes(words, SHINGLE)
+            for first, last in zip(bounds, bounds[1:]):
+                if last - first >= SHINGLE:
+                    yield np.unique(grams[first:last - SHINGLE + 1])
+                elif last > first:
+                    yield ngram_hashes(np.append(words[first:last], np.uint64(last - first)), last - first + 1)
+                else:
+                    yield np.zeros(0, np.uint64)
 
 
 def bands(shingles: np.ndarray) -> np.ndarray:
@@ -94,10 +100,12 @@ class SignatureTree:
 
     def __init__(self, sets: list[np.ndarray], part: np.ndarray):
         self.sets, self.part = sets, part
-        bit = np.zeros((len(sets), BITMAP_BYTES * 8), bool)
+        bitmap, size = np.zeros((len(sets), BITMAP_BYTES), np.uint8), np.array([len(s) for s in sets])
         for row, shingles in enumerate(sets):
-            bit[row, (shingles % np.uint64(BITMAP_BYTES * 8)).astype(np.int64)] = True
-        bitmap, size = np.packbits(bit, axis=1).view(np.uint64), np.array([len(s) for s in sets])
+            bit = np.zeros(BITMAP_BYTES * 8, bool)
+            bit[(shingles % np.uint64(BITMAP_BYTES * 8)).astype(np.int64)] = True
+            bitmap[row] = np.packbits(bit)
+        bitmap = bitmap.view(np.uint64)
         spare = size - np.bitwise_count(bitmap).sum(1, dtype=np.int64)
         #: Of each level: bitmaps, smallest and largest size, most shingles without a bit of their own.
         self.levels = [(bitmap, size, size, spare)]
@@ -154,10 +162,11 @@ def exact_links(members: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
 
     def join(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("first_band", "ascending"), ("doc_id", "ascending")])
-        part = table["part"].to_numpy()
-        docs = table["doc_id"].to_numpy()
-        found = list(SignatureTree(list(shingle_sets(table["text"])), part).links(cross=len(set(part.tolist())) > 1))
+        # The sets are put in order, not the texts, which would be copied.
+        order = pc.sort_indices(table, [("first_band", "ascending"), ("doc_id", "ascending")]).to_numpy()
+        part, docs = table["part"].to_numpy()[order], table["doc_id"].to_numpy()[order]
+        sets = list(shingle_sets(table["text"]))
+        found = list(SignatureTree([sets[i] for i in order], part).links(cross=len(set(part.tolist())) > 1))
         ends = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": docs[ends[:, 0]], "b": docs[ends[:, 1]]})
 

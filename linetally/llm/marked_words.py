@@ -20,10 +20,11 @@ MEMORY_BYTES = 2 << 20
 WORDS_AT_ONCE = 1 << 14
 
 
-def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows of about ``max_bytes`` of text; a longer text stands alone or ends its slice."""
-    size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = [*np.flatnonzero(np.diff(size // max_bytes, prepend=-1)).tolist(), len(texts)]
+def row_slices(rows: pa.Array, most: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive rows of about ``most`` bytes of text, or list entries; a longer row stands alone or ends its slice."""
+    length = pc.list_value_length if pa.types.is_list(rows.type) else pc.binary_length
+    size = np.cumsum(length(rows).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [*np.flatnonzero(np.diff(size // most, prepend=-1)).tolist(), len(rows)]
     return map(slice, cuts, cuts[1:])
 
 
