@@ -48,6 +48,18 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def squeeze(*columns: np.ndarray) -> bytes:
+    """The columns as ``pack`` lays them out, compressed together, after the bytes that each one fills."""
+    data = [pack(column) for column in columns]
+    return np.array([len(x) for x in data], np.uint32).tobytes() + pa.compress(b"".join(data), "zstd", asbytes=True)
+
+
+def expand(data: bytes, *kinds: type) -> list[np.ndarray]:
+    ends = np.append(0, np.cumsum(np.frombuffer(data, np.uint32, len(kinds)), dtype=np.int64)).tolist()
+    flat = pa.decompress(data[4 * len(kinds):], ends[-1], "zstd", asbytes=True)
+    return [unpack(flat[first:last], kind) for kind, first, last in zip(kinds, ends, ends[1:])]
+
+
 def smallest(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct values in order, the smallest owner of each, and which of them each input is."""
     distinct, which = np.unique(values, return_inverse=True)

@@ -13,23 +13,25 @@ training, less an absolute discount, with its probability after the context
 that is one word shorter, which takes the discounted share; after no context it
 is the word's own frequency. Texts meet the model as hashes: every block of
 documents asks for its distinct n-grams and adds up the answers itself, so no
-model is held whole in one place.
+model is held whole in one place. On the way, contexts are sent as the gaps
+between them, and frequent words, also those of the texts themselves, as their
+place in a list that all blocks share.
 """
 
 from __future__ import annotations
 
 import mmap
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.blocks import deal, pack, ranges, unpack
+from linetally.llm.blocks import deal, expand, ranges, squeeze
 from linetally.llm.words import hash_texts, mix
-from linetally.session import fresh_work_dir
 
 #: Words of an n-gram: the scored one and those before it that count.
 ORDER = 3
@@ -42,6 +44,8 @@ EDGE = mix(np.array([0xED6E], np.uint64))[0]
 CONTEXT_BITS, SINGLE = np.uint64(0xFFFFFFFFFFFE0000), np.uint64(0x10000)
 #: A successor is known by so many leading bits of its hash within its context.
 SUCCESSOR_BITS = 32
+#: Words that have a place in the list of frequent ones; this number itself stands for any other word.
+FREQUENT = (1 << 16) - 1
 #: Bytes of text in a block; a text has more n-grams than words, so blocks are smaller than elsewhere.
 BLOCK_BYTES = 4 << 20
 
@@ -197,8 +201,7 @@ class Ngrams:
     before it, and ``pair[k]`` that context with the token.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, order: int):
-        words, bounds = hash_texts(texts, caseless=True)
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, order: int):
         tokens = np.insert(words, bounds[1:], EDGE)
         self.size = np.diff(bounds) + 1
         self.row = np.repeat(np.arange(len(self.size)), self.size)
@@ -217,7 +220,8 @@ class Ngrams:
         pairs, which = distinct((self.context.ravel() << bits | np.tile(self.token, order - 1)).astype(np.uint64) << np.uint64(64 - 2 * bits))
         pairs = (pairs >> np.uint64(64 - 2 * bits)).astype(np.int64)
         self.pair = which.reshape(order - 1, -1)
-        self.owner, self.follows = pairs >> bits, self.contexts[pairs & (1 << bits) - 1] >> np.uint64(64 - SUCCESSOR_BITS)
+        #: The context of each pair and, as the context that it is itself, the word after it.
+        self.owner, self.next = pairs >> bits, pairs & (1 << bits) - 1
         self.fan = np.bincount(self.owner, minlength=len(self.contexts))
 
     def count(self, trains: np.ndarray) -> np.ndarray:
@@ -225,6 +229,53 @@ class Ngrams:
         return np.bincount(self.pair.ravel(), np.tile(trains[self.row].astype(float), len(self.pair)), len(self.owner)).astype(np.int64)
 
 
+class FrequentWords:
+    """Hashes of words in short: frequent ones as two bytes, their place in a list, and the others in full.
+
+    The list only settles how much room words take, never which they are.
+    """
+
+    def __init__(self, listed: np.ndarray):
+        self.listed, self.order = listed, np.argsort(listed)
+        self.ordered = listed[self.order]
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Each one's place in the list, or FREQUENT."""
+        if not len(self.listed):
+            return np.full(len(words), FREQUENT, np.uint16)
+        at = np.minimum(np.searchsorted(self.ordered, words), len(self.ordered) - 1)
+        return np.where(self.ordered[at] == words, self.order[at], FREQUENT).astype(np.uint16)
+
+    def restore(self, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The words again; ``others`` are those without a place, in their order."""
+        found, other = np.zeros(len(places), np.uint64), places == FREQUENT
+        found[~other], found[other] = self.listed[places[~other]], others
+        return found
+
+
+def frequent_words(docs: DataFrame, least: float) -> FrequentWords:
+    """The words that occur most in all texts, ``least`` times or more; each batch of texts names its own most frequent ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, times = np.unique(hash_texts(batch["text"], caseless=True)[0], return_counts=True)
+            most = np.argsort(-times, kind="stable")[:FREQUENT]
+            yield pa.record_batch({"word": pa.array(word[most].view(np.int64)), "times": pa.array(times[most])})
+
+    counted = docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    return FrequentWords(counted.where(F.col("times") >= least).orderBy(F.desc("times"), "word").limit(FREQUENT).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two ``bounds``."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def from_binary(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows end to end, and where each row begins in them."""
+    size = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), kind), np.append(0, np.cumsum(size, dtype=np.int64))
+
+
 def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text by the model of those rows for which ``trains`` is true.
 
@@ -233,64 +284,93 @@ def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes
     (the model of ``order`` words, two or more), both log10. A null text is
     empty: its one token is the end. Without training texts every token has
     probability 1. Every row gives one row.
-
-    The model's answers are written to the folder for job state, as the size
-    of the training texts has to be known before they can be added up.
     """
-    spark = docs.sparkSession
     blocks, buckets = deal(docs.withColumn("trains", F.coalesce(trains, F.lit(False))), "trains", block_bytes=block_bytes)
-    by_block = blocks.groupBy("block")
-    kinds = {"contexts": np.uint64, "fan": np.int64, "follows": np.uint64, "seen": np.int64}
+    # Once in two blocks: as many words as a few blocks hold can be that frequent, whatever the size of the collection.
+    frequent = frequent_words(docs, buckets / 2)
+    successors = FrequentWords(mix(frequent.listed) >> np.uint64(64 - SUCCESSOR_BITS))
+    doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text as the places of its words and the hashes of those without one."""
+        for batch in batches:
+            words, bounds = hash_texts(batch["text"], caseless=True)
+            places = frequent.places(words)
+            other = places == FREQUENT
+            yield pa.record_batch({**{name: batch[name] for name in ("block", "doc_id", "trains")}, "places": as_binary(places, bounds),
+                                   "others": as_binary(words[other], np.append(0, np.cumsum(other))[bounds])})
+
+    def ngrams(table: pa.Table) -> Ngrams:
+        places, bounds = from_binary(table["places"], np.uint16)
+        return Ngrams(frequent.restore(places, from_binary(table["others"], np.uint64)[0]), bounds, order)
+
+    by_block = blocks.mapInArrow(shorten, f"block int, {doc_id}, trains boolean, places binary, others binary").groupBy("block")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        found = Ngrams(table["text"], order)
+        found = ngrams(table)
         seen = found.count(table["trains"].to_numpy())
         first = np.append(0, np.cumsum(found.fan))
+        word = found.contexts >> np.uint64(64 - SUCCESSOR_BITS)
+        places = successors.places(word)
         rows = []
         for bucket, at in ranges(found.contexts, buckets):
             own = slice(first[at.start], first[at.stop])
-            rows.append((bucket, *map(pack, (found.contexts[at], found.fan[at], found.follows[own], seen[own]))))
-        columns = list(zip(*rows))
-        return pa.table({"block": pa.array([key[0].as_py()] * len(rows), pa.int32()), "bucket": pa.array(columns[0], pa.int32()),
-                         **{name: pa.array(column, pa.binary()) for name, column in zip(kinds, columns[1:])}})
+            follows = found.next[own]
+            others = word[follows[places[follows] == FREQUENT]].astype(np.uint32)
+            rows.append((bucket, squeeze(np.diff(found.contexts[at], prepend=np.uint64(0)), found.fan[at], places[follows], others, seen[own])))
+        bucket, asked = zip(*rows)
+        return pa.table({"block": pa.array([key[0].as_py()] * len(rows), pa.int32()), "bucket": pa.array(bucket, pa.int32()), "asked": pa.array(asked, pa.binary())})
+
+    def read(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Of each block: contexts, number of successors of each, successors as places and others, how often training saw them."""
+        for asked in table["asked"]:
+            gaps, *more = expand(asked.as_py(), np.uint64, np.int64, np.uint16, np.uint32, np.int64)
+            yield np.cumsum(gaps, dtype=np.uint64), *more
+
+    def measure(table: pa.Table) -> pa.Table:
+        """Tokens and distinct words in training, of the bucket's single words."""
+        context, fan, seen = map(np.concatenate, zip(*((context, fan, seen) for context, fan, _, _, seen in read(table))))
+        seen = np.add.reduceat(seen, np.cumsum(fan) - fan)
+        trained = (context & SINGLE > 0) & (seen > 0)
+        return pa.table({"n": pa.array([int(seen[trained].sum())], pa.int64()), "v": pa.array([len(np.unique(context[trained]))], pa.int64())})
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = {name: [unpack(x.as_py(), kind) for x in table[name]] for name, kind in kinds.items()}
-        context, which = np.unique(np.concatenate(asked["contexts"]), return_inverse=True)
-        owner = np.repeat(which, np.concatenate(asked["fan"])).astype(np.uint64)
-        pair, of_pair = np.unique(owner << np.uint64(SUCCESSOR_BITS) | np.concatenate(asked["follows"]), return_inverse=True)
-        pair_seen = np.bincount(of_pair, np.concatenate(asked["seen"]), len(pair)).astype(np.int64)
-        seen = np.bincount((pair >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), pair_seen, len(context)).astype(np.int64)
-        # Only words' own counts are of use to the blocks.
-        seen_words = np.where(context & SINGLE, seen, 0)
-        rows, first = [(None, int(seen_words.sum()), int(np.count_nonzero(seen_words)), None, None, None)], 0
+        contexts, fans, places, others, seen = zip(*read(table))
+        follows = np.concatenate([successors.restore(*both) for both in zip(places, others)])
+        context, which = np.unique(np.concatenate(contexts), return_inverse=True)
+        owner = np.repeat(which, np.concatenate(fans)).astype(np.uint64)
+        pair, of_pair = np.unique(owner << np.uint64(SUCCESSOR_BITS) | follows, return_inverse=True)
+        pair_seen = np.bincount(of_pair, np.concatenate(seen), len(pair)).astype(np.int64)
+        owner = (pair >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)
+        seen = np.bincount(owner, pair_seen, len(context)).astype(np.int64)
         with tempfile.TemporaryFile() as file:  # gone from the disk once closed
             file.write(build_trie(context, seen, pair, pair_seen))
             file.flush()
-            del pair, of_pair, pair_seen, owner
             trie = Trie(np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint8))
-            for block, contexts, fan, follows in zip(table["block"].to_pylist(), asked["contexts"], asked["fan"], asked["follows"]):
-                count = seen_words[which[first:first + len(contexts)]]
-                first += len(contexts)
-                rows.append((block, None, None, pack(count), *map(pack, trie.look_up(contexts, fan, follows))))
-        block, n, v, *values = zip(*rows)
-        return pa.table({"block": pa.array(block, pa.int32()), "bucket": pa.array([table["bucket"][0].as_py()] * len(rows), pa.int32()),
-                         "n": pa.array(n, pa.int64()), "v": pa.array(v, pa.int64()),
-                         **{name: pa.array(column, pa.binary()) for name, column in zip(("count", "backoff", "code"), values)}})
-
-    asked = by_block.applyInArrow(ask, "block int, bucket int, " + ", ".join(f"{name} binary" for name in kinds))
-    path = fresh_work_dir(spark, "language_model")
-    (asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, n long, v long, count binary, backoff binary, code binary")
-     .write.option("compression", "zstd").parquet(path))
-    answered = spark.read.parquet(path)
-    n, v = (total or 0 for total in answered.agg(F.sum("n"), F.sum("v")).first())
+            # Each n-gram is looked up once, however many blocks ask for it.
+            backoff, code = trie.look_up(context, np.bincount(owner, minlength=len(context)), pair & np.uint64((1 << SUCCESSOR_BITS) - 1))
+        rows, first, first_pair = [], 0, 0
+        for block, own, fan in zip(table["block"].to_pylist(), contexts, fans):
+            at, pairs = which[first:first + len(own)], of_pair[first_pair:first_pair + int(fan.sum())]
+            first, first_pair = first + len(at), first_pair + len(pairs)
+            # Only words' own counts are of use to the blocks.
+            rows.append((block, squeeze(seen[at[own & SINGLE > 0]], backoff[at], code[pairs])))
+        block, answers = zip(*rows)
+        return pa.table({"block": pa.array(block, pa.int32()), "bucket": table["bucket"], "answers": pa.array(answers, pa.binary())})
+
+    # Texts and questions are shuffled once each, though both are read twice.
+    by_bucket = by_block.applyInArrow(ask, "block int, bucket int, asked binary").groupBy("bucket")
+    size = by_bucket.applyInArrow(measure, "n long, v long").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    answered = by_bucket.applyInArrow(answer, "block int, bucket int, answers binary").crossJoin(F.broadcast(size))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = Ngrams(table["text"], order)
+        found = ngrams(table)
         answers = answers.sort_by("bucket")
-        count, backoff, code = (np.concatenate([unpack(x.as_py(), kind) for x in answers[name]])
-                                for name, kind in (("count", np.int64), ("backoff", np.uint8), ("code", np.uint8)))
-        counted = count[found.token] + 1.0
+        n, v = (answers[name][0].as_py() for name in ("n", "v"))
+        count, backoff, code = map(np.concatenate, zip(*(expand(x.as_py(), np.int64, np.uint8, np.uint8) for x in answers["answers"])))
+        counted = np.zeros(len(found.contexts))
+        counted[found.contexts & SINGLE > 0] = count
+        counted = counted[found.token] + 1.0
         alone = np.log10(counted) - np.log10(n + v + 1.0)
         p, share, own = 10 ** alone, np.where(backoff > 0, RESTORED[backoff], 1.0), RESTORED[code]
         for context, pair in zip(found.context, found.pair):
@@ -300,9 +380,8 @@ def score_texts(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes
                          "n_known": total(counted > 1).cast(pa.int64()), "train_tokens": pa.array([n] * table.num_rows, pa.int64()),
                          "base_score": total(alone), "score": total(np.log10(p))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return by_block.cogroup(answered.where("block is not null").groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return by_block.cogroup(answered.groupBy("block")).applyInArrow(
+        score, f"{doc_id}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -251,6 +251,24 @@ def test_language_model(docs, texts, order, block_bytes):
         assert abs(row["score"] - model) <= len(own) * (order - 1) / 64
 
 
+def test_language_model_shuffles_texts_and_ngrams_once(spark):
+    # Invented texts of which no word order comes twice, as it takes most room.
+    scores = language_model.score_texts(table(spark, [prose(i, 2000, 20_000) for i in range(60)]), F.lit(True), block_bytes=100_000)
+    assert len(scores.collect()) == 60
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") >= 2
+
+
+def test_frequent_words_take_two_bytes():
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    for listed in (values[:200], values[:0]):
+        words = language_model.FrequentWords(listed)
+        places = words.places(values)
+        assert places.dtype == np.uint16 and (places != language_model.FREQUENT).sum() == len(listed)
+        assert (words.restore(places, values[len(listed):]) == values).all()
+
+
 def test_numbers_in_compact_form():
     rng = np.random.default_rng(3)
     for top, size in ((1 << 63, 5000), (300, 2000), (1 << 20, 1), (5, 0), (1 << 40, 70)):
